@@ -1,8 +1,9 @@
 """The light transit refresh: clean the timetable, rank the stops, and append the results to the serving tables."""
 
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopline.operators.transit.chain import chain_links, stop_chain
@@ -14,6 +15,7 @@ from hopline.sources.sinks import ServingStore, write_csv_tables, write_parquet
 from hopline.sources.tables import read_optional
 
 log = logging.getLogger(__name__)
+Reader = Callable[[], DataFrame | None]
 
 PREDICTIONS_TABLE, RANKS_TABLE = "route_predictions", "route_analysis"
 
@@ -62,14 +64,16 @@ def stored_results(store: ServingStore) -> DataFrame:
     return content
 
 
-def refresh(timetable: DataFrame, stops: DataFrame, forecasts: DataFrame | None, output: str) -> DataFrame:
-    """Run the three jobs in order, going on after a failure. One row per output tells how many rows it holds."""
-    spark, logs = timetable.sparkSession, f"{output}/logs"
-    store = ServingStore(spark, f"{output}/serving")
-    cleaning = attempt(spark, "timetable_dedup_job", lambda: deduplicate(timetable, f"{output}/cleaned_data"), logs)
-    ranking = attempt(spark, "stop_chain_job", lambda: rank_stop_chain(stops, output), logs)
+def refresh(spark: SparkSession, timetable: Reader, stops: Reader, forecasts: Reader, output: str) -> DataFrame:
+    """Run the three jobs in order, going on after a failure. One row per output tells how many rows it holds.
+
+    Each job opens its own input, so that an unreadable one fails only that job.
+    """
+    logs, store = f"{output}/logs", ServingStore(spark, f"{output}/serving")
+    cleaning = attempt(spark, "timetable_dedup_job", lambda: deduplicate(timetable(), f"{output}/cleaned_data"), logs)
+    ranking = attempt(spark, "stop_chain_job", lambda: rank_stop_chain(stops(), output), logs)
     ranks_path = f"{output}/pagerank" if ranking.succeeded else None
-    storing = attempt(spark, "results_store_job", lambda: store_results(store, forecasts, ranks_path), logs)
+    storing = attempt(spark, "results_store_job", lambda: store_results(store, forecasts(), ranks_path), logs)
     write_status(spark, [cleaning, ranking, storing], f"{output}/status")
 
     outputs = [

@@ -7,3 +7,25 @@ files puts them in a fresh folder under ``spark.checkpoint.dir`` and logs where;
 Beside each module stands a ``*_sql`` module that states the same results in DuckDB SQL, where SQL
 can state them. The tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def find_queries() -> dict[str, Query]:
+    """Every query by name: the public functions of this package's modules that return a DataFrame."""
+    modules = [importlib.import_module(found.name) for found in pkgutil.iter_modules(__path__, f"{__name__}.")]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and function.__annotations__.get("return") is DataFrame
+    }

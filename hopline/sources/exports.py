@@ -1,6 +1,8 @@
 """The kinds of files in the CSV landing folder: tracker exports, departure boards and demand forecasts."""
 
-from pyspark.sql import Column, DataFrame
+import contextlib
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopline.functions.buses import clean_bus_id
@@ -9,7 +11,7 @@ from hopline.functions.numbers import parse_decimal
 from hopline.functions.text import SPACE, route_name, strip
 from hopline.functions.times import parse_timestamp
 from hopline.operators.ordering import numbered
-from hopline.sources.csv_folder import csv_files, leftmost, pick_columns, rightmost
+from hopline.sources.csv_folder import csv_files, leftmost, pick_columns, read_csv_lines, rightmost
 
 # The headers under which trackers export each column, in lower case and without punctuation.
 TRACKER_HEADERS = {
@@ -55,6 +57,14 @@ def forecasts(lines: DataFrame) -> DataFrame:
     return rows.select(once(stop_label=F.col("stop"), prediction=parse_decimal(strip("prediction")))).dropna(subset="prediction")
 
 
+def read_forecasts(spark: SparkSession, *paths: str | None) -> DataFrame | None:
+    """The forecasts at the first of the paths that has CSV files, or None."""
+    for path in filter(None, paths):
+        with contextlib.suppress(FileNotFoundError):
+            return forecasts(read_csv_lines(spark, path))
+    return None
+
+
 def latest_forecasts(lines: DataFrame) -> DataFrame:
     """The forecasts of the landing folder's current forecast files or, if there are none, of the legacy ones."""
     current = csv_files(lines).where(F.col("file_path").startswith(CURRENT_FORECASTS))

@@ -84,8 +84,9 @@ def decode(messages: DataFrame, topic: Topic) -> DataFrame:
         .distinct()
         .select("*", once(items=F.from_json(sealed, f"array<struct<{keys}, _seal: variant>>", _STRICT_JSON)))
     )
-    complete = (F.size("items") == 2) & (F.get("items", 1)["_seal"].try_cast("bigint") == seal)
-    values = {name: _DECODERS[kind](F.get("items", 0)[key]) for name, (key, kind) in topic.columns.items()}
+    body, behind = F.get("items", 0), F.get("items", 1)
+    complete = body.isNotNull() & (behind["_seal"].try_cast("bigint") == seal)
+    values = {name: _DECODERS[kind](body[key]) for name, (key, kind) in topic.columns.items()}
     decoded = parsed.select("message_id", once(**values, complete=complete), "payload")
     reason = F.when(~F.col("complete").eqNullSafe(True), "no complete JSON object")
     for name in topic.required:

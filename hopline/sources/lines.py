@@ -7,14 +7,26 @@ from hopline.runtime import files
 from hopline.runtime.storage import materialize
 
 
+def _open(spark: SparkSession, file_format: str, path: str, glob: str) -> DataFrame:
+    if files.exists(spark, path):
+        content = spark.read.load(path, file_format, recursiveFileLookup=True, pathGlobFilter=glob)
+        # Counted in the JVM: fetching each name to Python would take minutes for a large folder.
+        if len(content._jdf.inputFiles()):
+            return content
+    raise FileNotFoundError(f"No files named {glob} at {path}")
+
+
+def matching_files(spark: SparkSession, path: str, glob: str) -> DataFrame:
+    """``(path, length)`` of the files at or below ``path`` that match ``glob``."""
+    return _open(spark, "binaryFile", path, glob).select("path", "length")
+
+
 def read_lines(spark: SparkSession, path: str, glob: str, name_column: str, numbered: bool = True) -> DataFrame:
     """``(<name_column>, line_no, line)`` for the plain or compressed files at or below ``path`` that match ``glob``.
 
     Names are relative to ``path``. Numbering stores the lines once, so leave it off where it isn't needed.
     """
-    text = spark.read.text(path, recursiveFileLookup=True, pathGlobFilter=glob) if files.exists(spark, path) else None
-    if text is None or not len(text._jdf.inputFiles()):
-        raise FileNotFoundError(f"No files named {glob} at {path}")
+    text = _open(spark, "text", path, glob)
     url_path = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(?://[^/]*)?", "")
     full_path = F.url_decode(F.replace(url_path, F.lit("+"), F.lit("%2B")))
     name = F.substr(full_path, F.lit(len(files.containing_folder(spark, path)) + 2)).alias(name_column)
