@@ -214,13 +214,14 @@ def _gazetteer(spark, timetable, folder, aliases, coordinates):
     "dashboard",
     "output",
     *("--timetable", "--place-aliases", "--city-coordinates", "--route-stops", "--bus-stops", "--gps-pings"),
-    *("--forecasts", "--legacy-forecasts", "--ranks", "--links"),
+    *("--forecasts", "--legacy-forecasts", "--ranks", "--links", "--journey"),
 )
-def _dashboard(spark, output, forecasts, legacy_forecasts, ranks, links, **paths):
+def _dashboard(spark, output, forecasts, legacy_forecasts, ranks, links, journey, **paths):
     """Prepare the dashboard's tables from whichever inputs are given."""
     tables = {name: read_optional(spark, path, schema=SCHEMAS[name]) for name, path in paths.items()}
     predicted = exports.read_forecasts(spark, forecasts, legacy_forecasts)
-    return prepare_dashboard(spark, DashboardInputs(**tables, forecasts=predicted, ranks_path=ranks, links_path=links), output)
+    given = DashboardInputs(**tables, forecasts=predicted, ranks_path=ranks, links_path=links, journey_path=journey)
+    return prepare_dashboard(spark, given, output)
 
 
 @job("gps-report", "folder", "output")

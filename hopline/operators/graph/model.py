@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hopline.functions.draws import shuffled_order
 from hopline.operators.ordering import first_rows, numbered
-from hopline.runtime.storage import materialize_counted, materialize_measured
+from hopline.runtime.storage import materialize, materialize_counted, materialize_measured
 
 
 class Graph:
@@ -63,8 +63,8 @@ class Graph:
         return at_both_ends(pairs, self.nodes, "degree")
 
     def sample_nodes(self, count: int, seed: int) -> DataFrame:
-        """The ids of ``count`` nodes, drawn the same way on every run."""
-        return first_rows(self.nodes.select("id"), [shuffled_order(seed, "id")], count)
+        """``count`` of the nodes, drawn the same way on every run."""
+        return first_rows(self.nodes, [shuffled_order(seed, "id")], count)
 
     def sample_size(self, share: float) -> int:
         """``share`` of the number of nodes, rounded down, but at least 1."""
@@ -88,6 +88,11 @@ class Graph:
             return self._shared[name]
 
 
+def one_way_links(pairs: DataFrame) -> DataFrame:
+    """The distinct ``(src, dst)`` rows in their listed direction, without null ends and self-loops."""
+    return materialize(pairs.where("src <> dst").select("src", "dst").distinct())
+
+
 def at_both_ends(pairs: DataFrame, nodes: DataFrame, column: str, how: str = "inner") -> DataFrame:
     """Copy a node column onto pairs as ``src_<column>`` and ``dst_<column>``.
 

@@ -18,6 +18,8 @@ Order = Sequence[Column | str]
 MAX_TOP_K = 10_000
 # The largest group that a window may sort in one task.
 MAX_WINDOW_ROWS = 500_000
+# If more groups than this are too large, all are treated as if they were.
+_MAX_LISTED_KEYS = 1_000
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
 
@@ -80,12 +82,14 @@ def sequenced(rows: DataFrame, by: str, order: Order, carry: Sequence[str]) -> D
     the ends). Spark drops the work for those that the caller doesn't select.
     """
     item = F.struct(*carry)
-    oversized = rows.groupBy(by).count().where(F.col("count") > MAX_WINDOW_ROWS).select(by)
-    if oversized.isEmpty():
+    oversized = rows.groupBy(by).count().where(F.col("count") > MAX_WINDOW_ROWS)
+    keys = [row[by] for row in oversized.orderBy(by).limit(_MAX_LISTED_KEYS + 1).collect()]
+    if not keys:
         return _windowed(rows, [by], order, item)
-    oversized = materialize(oversized)
-    ordinary = _windowed(rows.join(oversized, by, "left_anti"), [by], order, item)
-    return ordinary.unionByName(_stitched(rows.join(oversized, by, "left_semi"), by, order, item))
+    if len(keys) > _MAX_LISTED_KEYS:
+        return _stitched(rows, by, order, item)
+    listed = F.col(by).isin(keys)
+    return _windowed(rows.where(~listed), [by], order, item).unionByName(_stitched(rows.where(listed), by, order, item))
 
 
 def _windowed(rows: DataFrame, keys: Sequence[str], order: Order, item: Column) -> DataFrame:

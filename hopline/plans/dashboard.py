@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopline.operators.fleet.readings import clean_fixes, speed_readings
+from hopline.operators.ordering import top_ranked
 from hopline.operators.transit import routes, stops, timetable
 from hopline.plans.gazetteer import update_gazetteer
 from hopline.runtime.parallel import run_together
 from hopline.runtime.storage import materialize, small_frame
-from hopline.sources.results import read_stop_links, read_stop_ranks, write_figures
+from hopline.sources.results import read_path_steps, read_stop_links, read_stop_ranks, write_figures
 from hopline.sources.sinks import write_parquet
 from hopline.sources.tables import SCHEMAS, or_empty
 
 log = logging.getLogger(__name__)
 
+PREVIEWED_LINKS = 12
 CATALOG_COLUMNS = [
     "route_id",
     "route_name",
@@ -46,6 +48,7 @@ class DashboardInputs:
     forecasts: DataFrame | None = None
     ranks_path: str | None = None
     links_path: str | None = None
+    journey_path: str | None = None
 
 
 def prepare_dashboard(spark: SparkSession, inputs: DashboardInputs, output: str) -> DataFrame:
@@ -54,6 +57,10 @@ def prepare_dashboard(spark: SparkSession, inputs: DashboardInputs, output: str)
     def store(name: str, rows: DataFrame) -> DataFrame:
         return write_parquet(rows, f"{output}/{name}")
 
+    def store_links() -> None:
+        links = store("links", read_stop_links(spark, inputs.links_path))
+        store("link_preview", top_ranked(links, links.columns, PREVIEWED_LINKS, "step"))
+
     pings = or_empty(spark, inputs.gps_pings, SCHEMAS["gps_pings"], ["bus_id", "lat", "lon"])
     forecasts = or_empty(spark, inputs.forecasts, "stop_label string, prediction double", ["stop_label", "prediction"])
     return run_together(
@@ -62,7 +69,7 @@ def prepare_dashboard(spark: SparkSession, inputs: DashboardInputs, output: str)
         lambda: store("readings", speed_readings(clean_fixes(pings))),
         partial(store, "forecasts", forecasts),
         lambda: store("ranks", read_stop_ranks(spark, inputs.ranks_path)),
-        lambda: store("links", read_stop_links(spark, inputs.links_path)),
+        store_links,
     )[0]
 
 
@@ -82,7 +89,8 @@ def _prepare_routes(spark: SparkSession, inputs: DashboardInputs, output: str) -
 
     def store_stops() -> None:
         stored = write_parquet(stops.stops_from_routes(points) if register.isEmpty() else register, f"{output}/stops")
-        write_parquet(stops.one_per_id(stored).select("stop_id", "stop_name"), f"{output}/stop_names")
+        names = write_parquet(stops.one_per_id(stored).select("stop_id", "stop_name"), f"{output}/stop_names")
+        write_parquet(stops.with_stop_names(read_path_steps(spark, inputs.journey_path), names), f"{output}/journey")
 
     catalog, _, skipped, located_count = run_together(
         spark,

@@ -93,8 +93,8 @@ _COMPARED = """
 """.split()
 
 GRAPH_COMPARISON_JOB = f"""
-SELECT metric, sort_order, if(sort_order <= 7, native_value, NULL) AS relational_value, native_value,
-       if(sort_order <= 7, 'matched', 'framework-specific') AS status
-FROM (SELECT unnest({_COMPARED}) AS metric, unnest(range(1, 11))::INT AS sort_order,
+SELECT metric, sort_order, if(sort_order <= if(nodes > 0, 7, 5), native_value, NULL) AS relational_value, native_value,
+       if(relational_value IS NULL, 'framework-specific', 'matched') AS status
+FROM (SELECT nodes, unnest({_COMPARED}) AS metric, unnest(range(1, 11))::INT AS sort_order,
              unnest([{", ".join(_COMPARED)}]) AS native_value
       FROM ({GRAPH_DEEP_ANALYTICS_JOB}))"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hopline.operators.graph import centrality, components, cores, degrees, pagerank, paths, triangles, views
 from hopline.operators.graph.betweenness import betweenness
-from hopline.operators.graph.model import Graph
+from hopline.operators.graph.model import Graph, one_way_links
 from hopline.operators.groups import with_group_size
 from hopline.plans import graph_studies
 from hopline.runtime.storage import new_output_folder
@@ -57,6 +57,19 @@ def landmark_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     return distances
 
 
+def directed_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank after five updates, reading each row as a one-way link from ``src`` to ``dst``."""
+    links = one_way_links(table(spark, data_dir, "social_edges"))
+    return pagerank.directed_pagerank(Graph.from_pairs(links), links)
+
+
+def directed_landmark_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hops to the three best-connected accounts, reading each row as a one-way link from ``src`` to ``dst``."""
+    links = one_way_links(table(spark, data_dir, "social_edges"))
+    graph = Graph.from_pairs(links)
+    return paths.landmark_distances(graph, paths.degree_landmarks(graph), links)
+
+
 def betweenness_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the traffic along shortest paths passes each account, judged from 5% of the accounts."""
     return betweenness(social_graph(spark, data_dir), sample_share=0.05)

@@ -25,13 +25,13 @@ def ranks_after(updates: int) -> str:
     ranks AS (SELECT id, pagerank FROM rank_history WHERE step = {updates})"""
 
 
-def distances_from(sources: str) -> str:
+def distances_from(sources: str, along: str = "arcs") -> str:
     """The table ``distances`` from each ``id`` that the given query returns."""
     return f"""
     distances(source, id, hops) USING KEY (source, id) AS (
         SELECT id, id, 0 FROM ({sources})
         UNION ALL
-        SELECT DISTINCT d.source, dst, d.hops + 1 FROM distances d JOIN arcs ON src = d.id
+        SELECT DISTINCT d.source, dst, d.hops + 1 FROM distances d JOIN {along} ON src = d.id
         WHERE NOT EXISTS (FROM recurring.distances seen WHERE seen.source = d.source AND seen.id = dst))"""
 
 
@@ -90,6 +90,23 @@ FROM components, total"""
 LANDMARK_DISTANCES = f"""{SOCIAL_GRAPH}, {distances_from("FROM nodes ORDER BY degree DESC, id LIMIT 3")}
 SELECT id, source AS landmark, hops FROM distances"""
 
+_ONE_WAY = "links AS MATERIALIZED (SELECT DISTINCT src, dst FROM social_edges WHERE src <> dst)"
+
+DIRECTED_PAGERANK = f"""{SOCIAL_GRAPH}, {_ONE_WAY},
+    shares AS MATERIALIZED (
+        SELECT src, dst, 1 / count(*) OVER (PARTITION BY src) AS share FROM links
+        UNION ALL SELECT id, id, 0 FROM nodes),
+    history(step, id, pagerank) AS (
+        SELECT 0, id, 1::DOUBLE FROM nodes
+        UNION ALL
+        SELECT step + 1, dst, 0.15 + 0.85 * sum(pagerank * share)
+        FROM history JOIN shares ON src = id WHERE step < 5 GROUP BY step, dst)
+SELECT id, pagerank / avg(pagerank) OVER () AS pagerank FROM history WHERE step = 5"""
+
+DIRECTED_LANDMARK_DISTANCES = f"""{SOCIAL_GRAPH}, {_ONE_WAY},
+    {distances_from("FROM nodes ORDER BY degree DESC, id LIMIT 3", along="links AS backwards(dst, src)")}
+SELECT id, source AS landmark, hops FROM distances"""
+
 CLOSENESS_SAMPLED = f"""{SOCIAL_GRAPH},
     sampled AS (
         SELECT id FROM nodes, total QUALIFY row_number() OVER (ORDER BY md5('42:' || id)) <= greatest(1, n // 10)),

@@ -7,7 +7,7 @@ from hopline.plans.gps_report import gps_report
 from hopline.runtime.storage import new_output_folder
 from hopline.sources import csv_folder, exports
 from hopline.sources.sinks import write_csv
-from hopline.sources.tables import table
+from hopline.sources.tables import spread, table
 
 
 def demand_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,19 +17,19 @@ def demand_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every well-formed record with its own file's header. Also writes the rejected lines with their reasons."""
-    lines = table(spark, data_dir, "csv_lines")
+    lines = spread(table(spark, data_dir, "csv_lines"))
     write_csv(csv_folder.rejected_lines(lines), new_output_folder(spark, "rejected_lines"))
     return csv_folder.records(lines)
 
 
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every column of every file, judged from all of its cells."""
-    return csv_folder.column_types(table(spark, data_dir, "csv_lines"))
+    return csv_folder.column_types(spread(table(spark, data_dir, "csv_lines")))
 
 
 def gps_exports_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of all tracker exports as one typed table."""
-    return exports.tracker_readings(table(spark, data_dir, "csv_lines"))
+    return exports.tracker_readings(spread(table(spark, data_dir, "csv_lines")))
 
 
 def scan_route_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,4 +44,4 @@ def top_demand_stops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gps_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the report on the tracker exports and return each bus's activity and speeds."""
-    return gps_report(table(spark, data_dir, "csv_lines"), new_output_folder(spark, "gps_report"))
+    return gps_report(spread(table(spark, data_dir, "csv_lines")), new_output_folder(spark, "gps_report"))

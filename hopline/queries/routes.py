@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hopline.operators.transit import geometry, network, routes, stops
+from hopline.operators.transit import congestion, geometry, network, routes, stops
+from hopline.queries.fleet import gps_clean_speeds
 from hopline.sources.tables import table
 
 
@@ -63,6 +64,21 @@ def fleet_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.allocate_fleet(_points(spark, data_dir), buses)
 
 
+def fleet_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each allocated bus stands, and its next stop, when every route's buses run evenly spaced."""
+    return geometry.spaced_buses(_points(spark, data_dir), fleet_allocation(spark, data_dir))
+
+
+def segment_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Low, medium or high traffic on every leg, from the speeds in ``gps_pings``, for colouring the map."""
+    return congestion.leg_congestion(route_segments(spark, data_dir), gps_clean_speeds(spark, data_dir))
+
+
+def route_traffic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each route's legs have low, medium and high traffic."""
+    return congestion.traffic_mix(segment_congestion(spark, data_dir))
+
+
 def route_network_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each stop is, which part of the network it is in, and how far it lies from the first stop."""
     linked = network.route_network(table(spark, data_dir, "route_stops"))

@@ -1,6 +1,7 @@
 """The queries on stops and routes in DuckDB SQL."""
 
 from hopline.queries.expressions_sql import decimal, great_circle_km, strip
+from hopline.queries.fleet_sql import GPS_CLEAN_SPEEDS
 from hopline.queries.graph_sql import COMPONENTS, distances_from, graph_of, ranks_after
 
 STOPS_NORMALIZE = f"""
@@ -96,6 +97,33 @@ SELECT route_id, route_no, buses,
        if(buses > 0, 101 + sum(buses) OVER (ORDER BY route_no) - buses, NULL)::BIGINT AS first_bus_number
 FROM shares"""
 
+FLEET_POSITIONS = f"""{_POINTS},
+    fleet AS (SELECT *, unnest(range(buses)) AS k FROM ({FLEET_ALLOCATION})),
+    placed AS (
+        SELECT *, k * (n - 1) / buses - (segment_no - 1) AS fraction
+        FROM fleet JOIN legs USING (route_id) WHERE segment_no = k * (n - 1) // buses + 1)
+SELECT first_bus_number + k AS bus_number, route_id, from_lat + (to_lat - from_lat) * fraction AS lat,
+       from_lon + (to_lon - from_lon) * fraction AS lon, to_stop AS next_stop
+FROM placed"""
+
+SEGMENT_CONGESTION = f"""{_POINTS},
+    cells AS (
+        SELECT DISTINCT route_id, segment_no, from_stop, to_stop,
+               floor(100 * unnest([from_lat, to_lat])) AS y, floor(100 * unnest([from_lon, to_lon])) AS x
+        FROM legs WHERE NOT closing),
+    speeds AS (
+        SELECT floor(100 * lat) AS y, floor(100 * lon) AS x, least(65, greatest(0, speed)) AS speed
+        FROM ({GPS_CLEAN_SPEEDS}))
+SELECT route_id, segment_no, from_stop, to_stop, count(speed) AS readings, round(1 - avg(speed) / 65, 12) AS congestion,
+       CASE WHEN congestion < 0.35 THEN 'Low' WHEN congestion < 0.7 THEN 'Medium'
+            WHEN congestion >= 0.7 THEN 'High' END AS traffic
+FROM cells LEFT JOIN speeds USING (y, x) GROUP BY route_id, segment_no, from_stop, to_stop"""
+
+ROUTE_TRAFFIC_MIX = f"""
+SELECT route_id, count(*) FILTER (traffic = 'Low') AS low_legs, count(*) FILTER (traffic = 'Medium') AS medium_legs,
+       count(*) FILTER (traffic = 'High') AS high_legs, count(*) - count(traffic) AS unmeasured_legs
+FROM ({SEGMENT_CONGESTION}) GROUP BY route_id"""
+
 _NETWORK = f"""WITH RECURSIVE
     rides AS (
         SELECT stop_id AS src, lead(stop_id) OVER (PARTITION BY route_id ORDER BY seq, stop_id) AS dst

@@ -27,6 +27,9 @@ _LOOP_SETTINGS = {
     # With these two, every iteration reuses the code compiled for the first.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
+    # A first-level hash map for a few hot keys is of no use when every node is a key.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
@@ -76,7 +79,7 @@ class Loop:
 
     def result(self, rows: DataFrame) -> DataFrame:
         """Store rows of the loop as a table of the caller's."""
-        return in_session(materialize(rows), self._caller)
+        return materialize(rows, self._caller)
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Checkpoint rows to the shared folder, keeping their partitioning."""

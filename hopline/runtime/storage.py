@@ -53,13 +53,13 @@ def _scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table and read that.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table and read that, in their own session or the given one.
 
     Besides cutting lineage, this gives Spark the true size of the rows, which it checks before it
     broadcasts them.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -13,6 +13,7 @@ from hopline.functions.evaluation import once
 from hopline.functions.numbers import parse_decimal, parse_integer
 from hopline.functions.text import strip
 from hopline.functions.times import parse_timestamp
+from hopline.runtime.storage import materialize
 from hopline.sources.lines import read_lines
 
 # Possessive quantifiers keep the match linear and off the stack, however long the line.
@@ -60,7 +61,8 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 def _parsed(lines: DataFrame, headers: DataFrame, how: str = "inner") -> DataFrame:
     """The data lines with their file's header columns, their ``fields``, and a ``reason`` if they are rejected."""
-    body = csv_files(lines).where("line_no <> 1 AND line <> ''").join(headers, "file_path", how)
+    # Once stored, the headers have a known size: Spark broadcasts them if they are few, and shuffles otherwise.
+    body = csv_files(lines).where("line_no <> 1 AND line <> ''").join(materialize(headers), "file_path", how)
     split = body.select("*", once(fields=_fields(F.col("line")))).withColumn("fields", _unwrapped(F.col("fields")))
     reason = (
         F.when(F.col("headers").isNull(), "no readable header")

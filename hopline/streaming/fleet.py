@@ -9,8 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from hopline.functions.times import utc_date
 from hopline.operators.fleet.live import latest_positions
 from hopline.operators.fleet.readings import FIX_COLUMNS, clean_fixes, speed_readings
+from hopline.runtime.parallel import run_together
 from hopline.runtime.storage import materialize, materialize_measured
-from hopline.streaming.stores import append_batch, read_stored, upsert
+from hopline.streaming.stores import read_stored, replace_partitions, upsert
 
 POSITION_BUCKETS = 8
 _POSITIONS = "bus_id string, recorded_at timestamp, lat double, lon double, route_id string, status string, bucket int"
@@ -51,7 +52,7 @@ def stored_hourly_speed(spark: SparkSession, store: str) -> DataFrame:
 
 def _upserting(aggregates: DataFrame, store: str, keys: Sequence[str], partition: str) -> DataStreamWriter:
     def store_batch(changed: DataFrame, _batch_id: int) -> None:
-        upsert(materialize(changed), f"{store}/table", keys, partition)
+        upsert(changed, f"{store}/table", keys, partition)
 
     return aggregates.writeStream.outputMode("update").option("checkpointLocation", f"{store}/checkpoint").foreachBatch(store_batch)
 
@@ -66,29 +67,46 @@ def track_speeds(pings: DataFrame, store: str) -> DataStreamWriter:
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        arrived = append_batch(batch.sortWithinPartitions("day"), f"{store}/fixes", batch_id)
-        day_ends = arrived.groupBy(*_BUS_DAY).agg(F.max(F.struct("recorded_at", "lat", "lon")).alias("last_fix"))
-        touched = append_batch(day_ends, f"{store}/day_ends", batch_id)
-        stale, found = materialize_measured(_stale_days(spark, touched, store, batch_id), days=F.collect_set("day"))
-
-        history = read_stored(spark, f"{store}/fixes", arrived.schema).where(F.col("day").isin(found["days"]))
-        lead_ins = stale.where("lead_in IS NOT NULL").select("bus_id", "lead_in.*", F.lit(None).cast("double").alias("speed"))
-        fixes = history.join(stale, _BUS_DAY, "left_semi").select(*FIX_COLUMNS).unionByName(lead_ins)
+        arrived = materialize(batch.withColumn("batch", F.lit(batch_id)))
+        stale, found = materialize_measured(_stale_days(arrived, f"{store}/day_ends"), days=F.collect_set("day"))
+        if not found["days"]:
+            return
+        replace_partitions(arrived, f"{store}/fixes", "day", "batch")
+
+        folders = [f"{store}/fixes/day={day}" for day in found["days"]]
+        history = spark.read.schema(arrived.schema).option("basePath", f"{store}/fixes").parquet(*folders)
+        lead_ins = stale.where("lead_in IS NOT NULL").select("bus_id", "lead_in.*")
+        fixes = history.join(stale, _BUS_DAY, "left_semi").unionByName(lead_ins, allowMissingColumns=True)
+        # A lead-in lies on a day that isn't stale, so the second join drops it again.
         readings = speed_readings(fixes).withColumn("day", utc_date("recorded_at")).join(stale, _BUS_DAY, "left_semi")
-        upsert(materialize(readings), f"{store}/table", _BUS_DAY, "day")
+        run_together(
+            spark,
+            lambda: upsert(readings, f"{store}/table", _BUS_DAY, "day"),
+            lambda: upsert(stale.drop("lead_in"), f"{store}/day_ends", _BUS_DAY, "month"),
+        )
 
-    timed = clean_fixes(pings).where("recorded_at IS NOT NULL").select(*FIX_COLUMNS, utc_date("recorded_at").alias("day"))
-    return timed.writeStream.option("checkpointLocation", f"{store}/checkpoint").foreachBatch(store_batch)
+    timed = clean_fixes(pings).where("recorded_at IS NOT NULL").select(*FIX_COLUMNS)
+    writer = timed.withColumn("day", utc_date("recorded_at")).writeStream
+    return writer.option("checkpointLocation", f"{store}/checkpoint").foreachBatch(store_batch)
 
 
-def _stale_days(spark: SparkSession, touched: DataFrame, store: str, batch_id: int) -> DataFrame:
-    """The ``(bus_id, day)`` to recompute. ``lead_in`` is the fix before it, unless that is recomputed too."""
-    ends = read_stored(spark, f"{store}/day_ends", touched.schema).join(touched, "bus_id", "left_semi")
-    days = ends.groupBy(*_BUS_DAY).agg(F.max("last_fix").alias("last_fix"), F.bool_or(F.col("batch") == batch_id).alias("touched"))
+def _stale_days(arrived: DataFrame, day_ends: str) -> DataFrame:
+    """The ``(bus_id, day)`` to recompute, each with its ``last_fix``.
+
+    ``lead_in`` is the last fix of the bus's previous day, unless that day is recomputed too.
+    """
+    new = arrived.select(*_BUS_DAY, F.struct("recorded_at", "lat", "lon").alias("last_fix"))
+    known = read_stored(arrived.sparkSession, day_ends, new.schema).select(*new.columns)
+    known = known.join(new.select("bus_id").distinct(), "bus_id")
+    ends = new.withColumn("touched", F.lit(True)).union(known.withColumn("touched", F.lit(False)))
+    days = ends.groupBy(*_BUS_DAY).agg(F.max("last_fix").alias("last_fix"), F.max("touched").alias("touched"))
     in_order = Window.partitionBy("bus_id").orderBy("day")
-    marked = days.withColumn("stale", F.col("touched") | F.lag("touched", default=False).over(in_order))
-    lead_in = F.lag(F.when(~F.col("stale"), F.col("last_fix"))).over(in_order)
-    return marked.withColumn("lead_in", lead_in).where("stale").select(*_BUS_DAY, "lead_in")
+    return (
+        days.withColumn("stale", F.col("touched") | F.lag("touched", default=False).over(in_order))
+        .withColumn("lead_in", F.lag(F.when(~F.col("stale"), F.col("last_fix"))).over(in_order))
+        .where("stale")
+        .select(*_BUS_DAY, "last_fix", "lead_in", F.trunc("day", "month").alias("month"))
+    )
 
 
 def stored_speeds(spark: SparkSession, store: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hopline.runtime import files
-from hopline.runtime.storage import small_frame
+from hopline.runtime.storage import materialize_measured, small_frame
 from hopline.sources.sinks import write_parquet
 
 _PUBLISHING, _PUBLISHED = "publishing", "published"
@@ -24,8 +24,13 @@ def append_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
     return write_parquet(rows, f"{path}/batch={batch_id}")
 
 
+def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    """Overwrite just those partitions of a table for which there are rows."""
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partitionBy=list(columns))
+
+
 def upsert(changes: DataFrame, path: str, keys: Sequence[str], partition: str) -> None:
-    """Replace the stored rows that share their ``keys`` with the stored ``changes``, and add the others.
+    """Replace the stored rows that share their ``keys`` with the ``changes``, and add the others.
 
     Only the touched values of the ``partition`` column, which must follow from the keys, are rewritten.
     Their new content is staged first: if a crash interrupts the swap, the next call completes it.
@@ -33,16 +38,16 @@ def upsert(changes: DataFrame, path: str, keys: Sequence[str], partition: str) -
     spark, staging, marker = changes.sparkSession, f"{path}.staging", f"{path}.state"
 
     def publish() -> None:
-        staged = spark.read.schema(changes.schema).parquet(staging)
-        staged.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partitionBy=partition)
+        replace_partitions(spark.read.schema(changes.schema).parquet(staging), path, partition)
         files.write_text(spark, marker, _PUBLISHED)
 
     if files.exists(spark, marker) and files.read_text(spark, marker) == _PUBLISHING:
         publish()
-    touched = [row[0] for row in changes.select(partition).distinct().collect()]
-    if not touched:
+    changes, found = materialize_measured(changes, touched=F.collect_set(partition))
+    if not found["touched"]:
         return
-    kept = read_stored(spark, path, changes.schema).where(F.col(partition).isin(touched)).join(changes, list(keys), "left_anti")
+    stored = read_stored(spark, path, changes.schema).where(F.col(partition).isin(found["touched"]))
+    kept = stored.join(changes, list(keys), "left_anti")
     write_parquet(changes.unionByName(kept).hint("rebalance", partition), staging)
     files.write_text(spark, marker, _PUBLISHING)
     publish()

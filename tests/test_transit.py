@@ -58,6 +58,13 @@ def test_a_looped_route_leads_back_toward_its_first_stop(frame):
     assert rows_of(geometry.densify(points, 2, loop=True), *columns) == [(0, 1, 0.0), (1, 1, 2.0), (2, 0, 4.0), (3, 0, 2.0)]
 
 
+def test_an_excerpt_wraps_around_and_leaves_short_routes_whole(frame):
+    calls = [(route, seq, f"S{seq}", 0.0, 0.0) for route, length in (("long", 5), ("short", 2)) for seq in range(length)]
+    points = frame(calls, "route_id string, seq int, stop_name string, lat double, lon double")
+    excerpts = rows_of(geometry.route_excerpts(points, start=3, count=3), "route_id", "point_no", "seq")
+    assert excerpts == [("long", 1, 3), ("long", 2, 4), ("long", 3, 0), ("short", 1, 0), ("short", 2, 1)]
+
+
 @pytest.mark.parametrize(("visited", "order"), [([3, 9, 1], [3, 1, 2]), ([3, 9], [1, 2, 3])])
 def test_the_fallback_route_needs_two_visited_stops(frame, stops_with, visited, order):
     visits = frame([("L", seq, stop_id) for seq, stop_id in enumerate(visited)], "route_id string, seq int, stop_id bigint")
