@@ -32,7 +32,9 @@ from hopline.streaming.ingest import ingest
 
 log = logging.getLogger(__name__)
 
-parser = argparse.ArgumentParser(prog="hopline", description="Graph and mobility analytics on Spark.", allow_abbrev=False)
+parser = argparse.ArgumentParser(
+    prog="hopline", description="Graph and mobility analytics on Spark.", allow_abbrev=False
+)
 _jobs = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
 
 _TRACKERS = {"positions": fleet.track_positions, "speeds": fleet.track_speeds, "hourly-speed": fleet.track_hourly_speed}
@@ -194,7 +196,9 @@ def _transit_refresh(spark, timetable, stops, forecasts, output):
 @job("route-network", "route_stops", "stops", "output", "--source-stop", "--target-stop")
 def _route_network(spark, route_stops, stops, output, source_stop, target_stop):
     """Analyse the network that the routes form, and find one shortest journey through it."""
-    linked, register = network.route_network(_table(spark, route_stops, "route_stops")), _table(spark, stops, "bus_stops")
+    linked, register = network.route_network(_table(spark, route_stops, "route_stops")), _table(
+        spark, stops, "bus_stops"
+    )
     write_csv(network.analyse_network(linked, register, source_stop), f"{output}/stops")
     journey = network.journey(linked, register, source_stop, target_stop).orderBy("step_no")
     write_csv(journey, f"{output}/journey")

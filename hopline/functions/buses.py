@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hopline.functions.text import strip
-
 # What exporters write in place of a missing id.
 MISSING_IDS = ["", "nan", "None"]
 # The minutes behind plan from which a bus falls into each class.
@@ -15,9 +13,9 @@ SPEED_CATEGORIES = {"low": (0, 20), "medium": (20, 40), "high": (40, 60)}
 UNCLASSIFIED = "unclassified"
 
 
-def clean_bus_id(text: Column | str) -> Column:
-    """The trimmed id, or null if it only stands in for a missing one."""
-    return F.when(~strip(text).isin(MISSING_IDS), strip(text))
+def real_bus_id(trimmed: Column) -> Column:
+    """A trimmed id, or null if it only stands in for a missing one."""
+    return F.when(~trimmed.isin(MISSING_IDS), trimmed)
 
 
 def delay_class(delay_min: Column) -> Column:

@@ -1,5 +1,7 @@
 """Control over how often Spark evaluates an expression."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def once(**columns: Column) -> Column:
     mention, so a costly parse could run many times per row. It never copies out of a generator.
     """
     return F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()])))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing the value once however often it is mentioned. Works inside other expressions."""
+    return F.transform(F.array(value), use)[0]

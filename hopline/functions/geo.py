@@ -20,7 +20,9 @@ def great_circle_km(from_lat: Column, from_lon: Column, to_lat: Column, to_lon:
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(clamp(haversine, 0.0, 1.0)))
 
 
-def bend_point(from_lat: Column, from_lon: Column, to_lat: Column, to_lon: Column, side: Column) -> tuple[Column, Column]:
+def bend_point(
+    from_lat: Column, from_lon: Column, to_lat: Column, to_lon: Column, side: Column
+) -> tuple[Column, Column]:
     """A point beside the middle of a line. ``side`` is 1 or -1, so that similar routes don't hide each other."""
     north, east = to_lat - from_lat, to_lon - from_lon
     length = F.hypot(north, east)

@@ -11,8 +11,12 @@ from hopline.operators.ordering import top_per_group
 
 def bus_states(pings: DataFrame) -> DataFrame:
     """Each bus's latest complete report with its ``delay_class``. An aggregate, so a chatty bus skews nothing."""
-    reports = identified(pings.dropna(subset=["recorded_at", "route_id"]).where(is_finite("speed") & is_finite("delay_min")))
-    latest = reports.groupBy("bus_id").agg(F.max(F.struct("recorded_at", "delay_min", "speed", "route_id")).alias("state"))
+    reports = identified(
+        pings.dropna(subset=["recorded_at", "route_id"]).where(is_finite("speed") & is_finite("delay_min"))
+    )
+    latest = reports.groupBy("bus_id").agg(
+        F.max(F.struct("recorded_at", "delay_min", "speed", "route_id")).alias("state")
+    )
     return latest.select("bus_id", "state.*", delay_class(F.col("state.delay_min")).alias("delay_class"))
 
 

@@ -62,8 +62,12 @@ def speed_histogram(readings: DataFrame, bins: int = 20) -> DataFrame:
 
 def speed_timeline(readings: DataFrame) -> DataFrame:
     """All timed, finite speeds as one series, numbered in time order."""
-    series = readings.where(F.col("recorded_at").isNotNull() & is_finite("speed")).select("recorded_at", "bus_id", "speed")
-    return numbered(series, ["recorded_at", F.asc_nulls_last("bus_id"), "speed"], "reading_no").select("reading_no", *series.columns)
+    series = readings.where(F.col("recorded_at").isNotNull() & is_finite("speed")).select(
+        "recorded_at", "bus_id", "speed"
+    )
+    return numbered(series, ["recorded_at", F.asc_nulls_last("bus_id"), "speed"], "reading_no").select(
+        "reading_no", *series.columns
+    )
 
 
 def congestion_grid(readings: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hopline.functions.evaluation import let
 from hopline.functions.numbers import display_number, parse_decimal, parse_grouped_decimal
 from hopline.functions.text import strip
 from hopline.operators.runs.logs import logged_entries
@@ -42,7 +43,10 @@ STAGES = [
 
 def _side_by_side(runs: DataFrame, entries: Column) -> DataFrame:
     """One row per run with a list per engine, empty where the engine saved none."""
-    lists = [F.flatten(F.collect_list(F.when(F.col("engine_name") == engine, F.col("entries")))).alias(engine) for engine in ENGINES]
+    lists = [
+        F.flatten(F.collect_list(F.when(F.col("engine_name") == engine, F.col("entries")))).alias(engine)
+        for engine in ENGINES
+    ]
     return runs.withColumn("entries", entries).groupBy("run_id").agg(*lists)
 
 
@@ -54,12 +58,17 @@ def _last_entry(entries: str, field: str) -> Column:
 def compare_metrics(runs: DataFrame, tolerances: dict[str, float] = TOLERANCES) -> DataFrame:
     """Per run and metric, both values and whether they agree. A log stands in for an empty summary."""
     trimmed = F.transform(
-        "summary", lambda entry: F.struct(strip(entry.metric).alias("metric"), strip(entry.metric_value).alias("metric_value"))
+        "summary", lambda entry: F.struct(
+            strip(entry.metric).alias("metric"), strip(entry.metric_value).alias("metric_value")
+        )
     )
     named = F.filter(trimmed, lambda entry: entry.metric != "")
-    sides = _side_by_side(runs, F.when(F.size(named) > 0, named).otherwise(logged_entries(F.col("log_text"))))
+    logged = logged_entries(F.col("log_text"))
+    sides = _side_by_side(runs, let(named, lambda entries: F.when(F.size(entries) > 0, entries).otherwise(logged)))
 
-    metrics = F.arrays_zip(F.lit(list(tolerances)), F.lit(list(tolerances.values())), F.sequence(F.lit(1), F.lit(len(tolerances))))
+    metrics = F.arrays_zip(
+        F.lit(list(tolerances)), F.lit(list(tolerances.values())), F.sequence(F.lit(1), F.lit(len(tolerances)))
+    )
     rows = sides.select("*", F.inline(metrics).alias("metric", "tolerance", "sort_order")).withColumns(
         {f"{engine}_value": _last_entry(engine, "metric").metric_value for engine in ENGINES}
     )
@@ -106,7 +115,8 @@ def compare_timings(runs: DataFrame, stages: Sequence[str] = STAGES) -> DataFram
 def compare_top_nodes(runs: DataFrame, count: int = 10) -> DataFrame:
     """Per run, the nodes that both engines have among their ``count`` best, in the relational engine's order."""
     sides = _side_by_side(runs, F.filter(F.slice("top_nodes", 1, count), lambda node: node != ""))
-    return sides.withColumn("shared_nodes", F.filter("relational", lambda node: F.array_contains("native", node))).select(
+    shared = F.filter("relational", lambda node: F.array_contains("native", node))
+    return sides.withColumn("shared_nodes", shared).select(
         "run_id",
         "shared_nodes",
         F.size("shared_nodes").alias("overlap_count"),

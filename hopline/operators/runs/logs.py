@@ -1,10 +1,13 @@
 """What the console logs of saved runs ``(run_id, engine_name, log_text)`` tell about their results."""
 
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hopline.functions.evaluation import let
 from hopline.functions.numbers import parse_grouped_decimal
 from hopline.functions.text import SPACE, strip
 
@@ -28,29 +31,45 @@ EVIDENCE_KEYWORDS = {
 }
 
 
+def _labelled_number(labels: list[str], marks: str) -> str:
+    """The look-ahead rules most places out with one test instead of one per label."""
+    initials = "".join(sorted({label[0] for label in labels}))
+    return f"(?=[{initials}])(?:{'|'.join(map(re.escape, labels))}):{SPACE}++([0-9{marks}]++)"
+
+
 def logged_entries(log_text: Column) -> Column:
     """A list of ``(metric, metric_value)`` with the first value, as written, of each metric in a log."""
-    entries = []
-    for metric, (labels, marks) in METRIC_LABELS.items():
-        pattern = f"(?:{'|'.join(map(re.escape, labels))}):{SPACE}++([0-9{marks}]++)"
-        entries.append(F.struct(F.lit(metric).alias("metric"), F.regexp_extract(log_text, pattern, 1).alias("metric_value")))
-    return F.filter(F.array(*entries), lambda entry: entry.metric_value != "")
+    # One pass over the log keeps just the labelled numbers; each metric then searches only those.
+    all_labels = [label for labels, _ in METRIC_LABELS.values() for label in labels]
+    hits = F.array_join(F.regexp_extract_all(log_text, F.lit(_labelled_number(all_labels, ",.")), 0), "\n")
+
+    def entries(text: Column) -> Column:
+        values = {metric: F.regexp_extract(text, _labelled_number(*form), 1) for metric, form in METRIC_LABELS.items()}
+        return F.array(*[F.struct(F.lit(name).alias("metric"), values[name].alias("metric_value")) for name in values])
+
+    return F.filter(let(hits, entries), lambda entry: entry.metric_value != "")
 
 
 def log_metrics(runs: DataFrame) -> DataFrame:
     """One row per log and metric found in it, with the ``raw_value`` and its number."""
-    found = runs.select("run_id", "engine_name", F.inline(logged_entries(F.col("log_text"))).alias("metric", "raw_value"))
+    found = runs.select(
+        "run_id", "engine_name", F.inline(logged_entries(F.col("log_text"))).alias("metric", "raw_value")
+    )
     return found.withColumn("metric_value", parse_grouped_decimal(F.col("raw_value")))
 
 
 def evidence_lines(runs: DataFrame, count: int = 12) -> DataFrame:
     """The first ``count`` distinct lines of each log that hold one of its engine's keywords, in any case."""
 
-    def with_keyword(keywords: list[str]) -> Column:
-        pattern = "(?iu)" + "|".join(map(re.escape, keywords))
-        return F.filter(F.split("log_text", r"[\r\n]"), lambda line: line.rlike(pattern))
+    def has_keyword(lowered: Column) -> Column:
+        by_engine = [
+            (F.col("engine_name") == engine) & reduce(or_, [lowered.contains(word.lower()) for word in words])
+            for engine, words in EVIDENCE_KEYWORDS.items()
+        ]
+        return reduce(or_, by_engine)
 
-    lines = F.coalesce(*[F.when(F.col("engine_name") == engine, with_keyword(words)) for engine, words in EVIDENCE_KEYWORDS.items()])
+    all_lines = F.split(F.replace("log_text", F.lit("\r"), F.lit("\n")), "\n")
+    lines = F.filter(all_lines, lambda line: let(F.lower(line), has_keyword))
     snippets = F.slice(F.array_distinct(F.transform(lines, strip)), 1, count)
     return runs.select("run_id", "engine_name", F.posexplode(snippets)).selectExpr(
         "run_id", "engine_name", "pos + 1 AS snippet_no", "col AS snippet"

@@ -41,7 +41,9 @@ def _chain_rank(place: Column, length: int) -> Column:
 def chain_links(chain: DataFrame) -> DataFrame:
     """Each stop with the next, at a cost of 1, and the ranks of both."""
     sources = chain.selectExpr("place", "stop_id AS source_stop", "pagerank AS source_pagerank")
-    destinations = chain.selectExpr("place - 1 AS place", "stop_id AS destination_stop", "pagerank AS destination_pagerank")
+    destinations = chain.selectExpr(
+        "place - 1 AS place", "stop_id AS destination_stop", "pagerank AS destination_pagerank"
+    )
     return sources.join(destinations, "place").selectExpr(
         "source_stop", "destination_stop", "1 AS estimated_cost", "source_pagerank", "destination_pagerank"
     )
@@ -52,7 +54,12 @@ def analyse_chain(chain: DataFrame, source: int | None = None) -> DataFrame:
     is_source = F.col("place") == 0 if source is None else F.col("stop_id") == source
     first_stop, source_place = chain.agg(F.min("stop_id"), F.max(F.when(is_source, F.col("place")))).first()
     distance = F.lit(UNREACHABLE) if source_place is None else F.abs(F.col("place") - source_place)
-    return chain.select("stop_id", "pagerank", F.lit(first_stop).cast("bigint").alias("component_id"), distance.alias("distance_from_source"))
+    return chain.select(
+        "stop_id",
+        "pagerank",
+        F.lit(first_stop).cast("bigint").alias("component_id"),
+        distance.alias("distance_from_source"),
+    )
 
 
 def chain_path(stops: DataFrame, source: int, target: int, default_length: int = 21) -> DataFrame:

@@ -35,19 +35,27 @@ def estimate_places(routes: DataFrame, known: DataFrame, max_hops: int = 3) -> D
 
     Cities placed like this help to place further ones, up to ``max_hops`` routes away from a known place.
     """
-    partners = routes.selectExpr("stack(2, origin_city, destination_city, destination_city, origin_city) AS (city, partner)")
+    partners = routes.selectExpr(
+        "stack(2, origin_city, destination_city, destination_city, origin_city) AS (city, partner)"
+    )
     partners = materialize(partners.join(known, "city", "left_anti").distinct())
     latest = known.select("city", "lat", "lon")
     estimated = latest.limit(0)
     north, east = _scatter(F.col("city"))
     for _ in range(max_hops):
-        anchors = partners.join(estimated, "city", "left_anti").join(latest.withColumnRenamed("city", "partner"), "partner")
-        placed = anchors.groupBy("city").agg(F.round(F.avg("lat") + north, 6).alias("lat"), F.round(F.avg("lon") + east, 6).alias("lon"))
+        anchors = partners.join(estimated, "city", "left_anti").join(
+            latest.withColumnRenamed("city", "partner"), "partner"
+        )
+        placed = anchors.groupBy("city").agg(
+            F.round(F.avg("lat") + north, 6).alias("lat"), F.round(F.avg("lon") + east, 6).alias("lon")
+        )
         latest, count = materialize_counted(placed)
         if not count:
             break
         estimated = estimated.union(latest)
-    return estimated.withColumns({"display_name": F.concat("city", F.lit(" (approximate)")), "lookup_text": F.lit(ESTIMATE_MARK)})
+    return estimated.withColumns(
+        {"display_name": F.concat("city", F.lit(" (approximate)")), "lookup_text": F.lit(ESTIMATE_MARK)}
+    )
 
 
 def _scatter(city: Column) -> tuple[Column, Column]:
@@ -61,5 +69,7 @@ def locate_cities(routes: DataFrame, known: DataFrame) -> DataFrame:
     """All ``known`` places and all cities of the stored ``routes``, each 'known', 'estimated' or 'missing'."""
     known = materialize(known.select(*PLACE_COLUMNS))
     estimated = estimate_places(routes, known)
-    located = known.withColumn("place_state", F.lit("known")).union(estimated.withColumn("place_state", F.lit("estimated")))
+    located = known.withColumn("place_state", F.lit("known")).union(
+        estimated.withColumn("place_state", F.lit("estimated"))
+    )
     return materialize(located.join(route_cities(routes), "city", "full").fillna("missing", ["place_state"]))

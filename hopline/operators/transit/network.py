@@ -23,16 +23,26 @@ def _or_first_stop(network: Graph, stop: int | None) -> int:
 
 
 def analyse_network(network: Graph, register: DataFrame, source: int | None = None) -> DataFrame:
-    """Name, degree, rank and component of every linked stop, and its hops from ``source`` (default: the smallest id)."""
+    """Name, degree, rank and component of every stop, and its hops from ``source`` (default: the smallest id)."""
     ranks, components, tree = run_together(
         network.spark,
         lambda: converged_pagerank(network),
         lambda: connected_components(network),
         lambda: search_tree(network, _or_first_stop(network, source)),
     )
-    stops = network.nodes.join(ranks, "id").join(components, "id").join(tree, "id", "left").withColumnRenamed("id", "stop_id")
+    stops = (
+        network.nodes.join(ranks, "id")
+        .join(components, "id")
+        .join(tree, "id", "left")
+        .withColumnRenamed("id", "stop_id")
+    )
     return with_stop_names(stops, register).selectExpr(
-        "stop_id", "stop_name", "degree", "pagerank", "component AS component_id", "bigint(hops) AS distance_from_source"
+        "stop_id",
+        "stop_name",
+        "degree",
+        "pagerank",
+        "component AS component_id",
+        "bigint(hops) AS distance_from_source",
     )
 
 

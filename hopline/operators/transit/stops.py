@@ -30,13 +30,19 @@ def normalize_stops(raw: DataFrame) -> DataFrame:
 
 def one_per_id(stops: DataFrame) -> DataFrame:
     """Of the rows that share a ``stop_id``, the smallest by name and position."""
-    return stops.groupBy("stop_id").agg(F.min(F.struct("stop_name", "latitude", "longitude")).alias("stop")).select("stop_id", "stop.*")
+    return (
+        stops.groupBy("stop_id")
+        .agg(F.min(F.struct("stop_name", "latitude", "longitude")).alias("stop"))
+        .select("stop_id", "stop.*")
+    )
 
 
 def with_stop_names(rows: DataFrame, register: DataFrame) -> DataFrame:
     """Add each ``stop_id``'s smallest name in the register, or a default name."""
     names = register.groupBy("stop_id").agg(F.min("stop_name").alias("stop_name"))
-    return rows.join(names, "stop_id", "left").withColumn("stop_name", F.coalesce("stop_name", default_name(F.col("stop_id"))))
+    return rows.join(names, "stop_id", "left").withColumn(
+        "stop_name", F.coalesce("stop_name", default_name(F.col("stop_id")))
+    )
 
 
 def stops_from_routes(points: DataFrame) -> DataFrame:

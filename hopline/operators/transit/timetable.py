@@ -32,7 +32,12 @@ def numbered_routes(routes: DataFrame) -> DataFrame:
 
 def busiest_origin(routes: DataFrame) -> str | None:
     """The city from which the most trips start."""
-    busiest = routes.groupBy("origin_city").agg(F.sum("trip_count").alias("trips")).orderBy(F.desc("trips"), "origin_city").first()
+    busiest = (
+        routes.groupBy("origin_city")
+        .agg(F.sum("trip_count").alias("trips"))
+        .orderBy(F.desc("trips"), "origin_city")
+        .first()
+    )
     return busiest and busiest.origin_city
 
 
@@ -43,14 +48,20 @@ def search_routes(routes: DataFrame, origin: str | None = None, pattern: str | N
     """
     matched = F.lit(True) if origin is None else F.col("origin_city") == origin
     if pattern:
-        matched &= F.exists(F.array("route_name", "route_id", "destination_city"), lambda text: text.rlike(f"(?iu){pattern}"))
-    flagged, found = materialize_measured(routes.withColumn("matched", matched.eqNullSafe(True)), hits=F.count_if("matched"))
+        matched &= F.exists(
+            F.array("route_name", "route_id", "destination_city"), lambda text: text.rlike(f"(?iu){pattern}")
+        )
+    flagged, found = materialize_measured(
+        routes.withColumn("matched", matched.eqNullSafe(True)), hits=F.count_if("matched")
+    )
     return flagged.where("matched") if found["hits"] else flagged
 
 
 def _located(routes: DataFrame, places: DataFrame) -> DataFrame:
     for city, end in zip(CITIES, ("from", "to"), strict=True):
-        routes = routes.join(places.selectExpr(f"city AS {city}", f"lat AS {end}_lat", f"lon AS {end}_lon"), city, "left")
+        routes = routes.join(
+            places.selectExpr(f"city AS {city}", f"lat AS {end}_lat", f"lon AS {end}_lon"), city, "left"
+        )
     return routes
 
 
@@ -68,7 +79,16 @@ def route_points(routes: DataFrame, places: DataFrame) -> DataFrame:
     ]
     drawn = _located(routes, places).dropna(subset=["from_lat", "to_lat"]).select("*", F.inline(F.array(*points)))
     return drawn.selectExpr(
-        "route_no", "seq", "route_id", "route_name", "10 * route_no + seq AS stop_id", "stop_name", "lat", "lon", *CITIES, "trip_count"
+        "route_no",
+        "seq",
+        "route_id",
+        "route_name",
+        "10 * route_no + seq AS stop_id",
+        "stop_name",
+        "lat",
+        "lon",
+        *CITIES,
+        "trip_count",
     )
 
 
@@ -76,7 +96,11 @@ def skipped_routes(routes: DataFrame, places: DataFrame) -> DataFrame:
     """The routes that can't be drawn, saying which of their cities is located."""
     skipped = _located(routes, places).where("from_lat IS NULL OR to_lat IS NULL")
     return skipped.selectExpr(
-        "route_name", *CITIES, "trip_count", "from_lat IS NOT NULL AS origin_located", "to_lat IS NOT NULL AS destination_located"
+        "route_name",
+        *CITIES,
+        "trip_count",
+        "from_lat IS NOT NULL AS origin_located",
+        "to_lat IS NOT NULL AS destination_located",
     )
 
 

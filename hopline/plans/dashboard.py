@@ -78,7 +78,9 @@ def _prepare_routes(spark: SparkSession, inputs: DashboardInputs, output: str) -
     aliases = or_empty(spark, inputs.place_aliases, SCHEMAS["place_aliases"], ["spelling", "city"])
     scheduled = timetable.numbered_routes(timetable.city_routes(trips, aliases))
     located = update_gazetteer(scheduled, f"{output}/places", inputs.city_coordinates).where("place_state <> 'missing'")
-    register = small_frame(spark, [], stops.STOP_SCHEMA) if inputs.bus_stops is None else stops.normalize_stops(inputs.bus_stops)
+    register = small_frame(
+        spark, [], stops.STOP_SCHEMA
+    ) if inputs.bus_stops is None else stops.normalize_stops(inputs.bus_stops)
 
     source, points = _best_route_source(timetable.route_points(scheduled, located), inputs.route_stops, register)
     points = write_parquet(points, f"{output}/route_points")
@@ -99,7 +101,12 @@ def _prepare_routes(spark: SparkSession, inputs: DashboardInputs, output: str) -
         lambda: write_parquet(timetable.skipped_routes(scheduled, located), f"{output}/skipped_routes").count(),
         located.count,
     )
-    summary = {"route_source": source, "routes": catalog.count(), "located_cities": located_count, "skipped_routes": skipped}
+    summary = {
+        "route_source": source,
+        "routes": catalog.count(),
+        "located_cities": located_count,
+        "skipped_routes": skipped,
+    }
     log.info("Dashboard tables: %s", summary)
     write_figures(spark, summary, f"{output}/summary")
     return catalog

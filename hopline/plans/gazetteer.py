@@ -25,13 +25,17 @@ def update_gazetteer(routes: DataFrame, folder: str, provided: DataFrame | None
 
     stored = entries(read_optional(spark, cache_path))
     cached = known_places(stored)
-    places = locate_cities(routes, cached.unionByName(known_places(entries(provided)).join(cached, "city", "left_anti")))
+    places = locate_cities(
+        routes, cached.unionByName(known_places(entries(provided)).join(cached, "city", "left_anti"))
+    )
     located = places.where("place_state <> 'missing'")
 
     def extend_cache() -> None:
         last_entry = stored.agg(F.coalesce(F.max("entry_no"), F.lit(0))).first()[0]
         added = numbered(located.join(cached, "city", "left_anti"), ["city"], "entry_no", start=last_entry + 1)
-        added.select("entry_no", *[F.col(name).cast("string") for name in PLACE_COLUMNS]).write.parquet(cache_path, "append")
+        added.select(
+            "entry_no", *[F.col(name).cast("string") for name in PLACE_COLUMNS]
+        ).write.parquet(cache_path, "append")
 
     def revise_missing() -> None:
         missing, earlier = places.where("place_state = 'missing'").select("city"), read_optional(spark, missing_path)

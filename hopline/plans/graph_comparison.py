@@ -67,7 +67,9 @@ def _report(dataset_name: str, outcomes: list[Outcome], metrics: DataFrame, runs
     def records(rows: DataFrame) -> list[dict]:
         return sorted((row.asDict() for row in rows.drop("run_id").collect()), key=lambda row: row.get("sort_order"))
 
-    shown = metrics.withColumns({f"{engine}_text": display_number(F.col(f"{engine}_value")) for engine in comparison.ENGINES})
+    shown = metrics.withColumns(
+        {f"{engine}_text": display_number(F.col(f"{engine}_value")) for engine in comparison.ENGINES}
+    )
     metric_rows, timing_rows, (overlap,) = run_together(
         runs.sparkSession,
         lambda: records(shown),

@@ -41,7 +41,9 @@ ASSIGNMENT, INFLUENCE = "assignment", "influence"
 EXPORTED_DIMENSIONS = 32
 
 
-def centrality_study(graph: Graph, output: str, betweenness_share: float = 0.05, closeness_share: float = 0.10) -> DataFrame:
+def centrality_study(
+    graph: Graph, output: str, betweenness_share: float = 0.05, closeness_share: float = 0.10
+) -> DataFrame:
     """Combine five centrality measures into an influence score; also write core numbers and structural holes."""
     between, close, eigenvector, cores, holes = run_together(
         graph.spark,
@@ -63,8 +65,12 @@ def community_study(graph: Graph, output: str) -> DataFrame:
     for each in partition.passes:
         log.info("Pass %d: %d communities, modularity %.6f", *astuple(each))
     members = materialize(renumbered(partition.members))
-    assignment = members.toDF("node_id", "community_id", "community_size").withColumn("modularity", F.lit(partition.modularity))
-    passes = small_frame(graph.spark, map(astuple, partition.passes), "pass_no int, communities bigint, modularity double")
+    assignment = members.toDF("node_id", "community_id", "community_size").withColumn(
+        "modularity", F.lit(partition.modularity)
+    )
+    passes = small_frame(
+        graph.spark, map(astuple, partition.passes), "pass_no int, communities bigint, modularity double"
+    )
     write_csv_tables(
         output,
         **{ASSIGNMENT: assignment},
@@ -118,7 +124,9 @@ def resilience_study(graph: Graph, output: str) -> DataFrame:
     for last in cascade.tail(1):
         log.info("End of the cascade: %s", last.asDict())
     write_csv_tables(
-        output, removal_curves=curves.coalesce(1), baseline=baseline, cascade=cascade.coalesce(1), vulnerability=vulnerability
+        output, removal_curves=curves.coalesce(
+            1
+        ), baseline=baseline, cascade=cascade.coalesce(1), vulnerability=vulnerability
     )
     return curves
 
@@ -137,7 +145,9 @@ def cluster_study(vectors: DataFrame, output: str, seed: int = 42) -> DataFrame:
     )
     if best is None:
         return small_frame(spark, [], "vec_id bigint, cluster_id int, best_k int, silhouette double")
-    return best.members.select("vec_id", "cluster_id", F.lit(best.k).alias("best_k"), F.lit(best.silhouette).alias("silhouette"))
+    return best.members.select(
+        "vec_id", "cluster_id", F.lit(best.k).alias("best_k"), F.lit(best.silhouette).alias("silhouette")
+    )
 
 
 def embedding_study(graph: Graph, output: str, seed: int = 42) -> DataFrame:
@@ -156,7 +166,11 @@ def embedding_study(graph: Graph, output: str, seed: int = 42) -> DataFrame:
     )
     nodes = materialize(nodes)
     leading = [f"embedding[{axis}] AS emb_{axis}" for axis in range(EXPORTED_DIMENSIONS)]
-    write_csv_tables(output, embeddings=nodes.selectExpr("node_id", "cluster_id AS cluster", "x", "y", *leading), similar_nodes=similar)
+    write_csv_tables(
+        output,
+        embeddings=nodes.selectExpr("node_id", "cluster_id AS cluster", "x", "y", *leading),
+        similar_nodes=similar,
+    )
     return nodes
 
 
@@ -165,11 +179,15 @@ def export_for_viewers(
 ) -> DataFrame:
     """Write node and edge tables that graph viewers import. Without ``communities``, label propagation finds some."""
     communities, edges = run_together(
-        graph.spark, lambda: label_propagation(graph) if communities is None else communities, lambda: views.edge_table(graph)
+        graph.spark, lambda: label_propagation(
+            graph
+        ) if communities is None else communities, lambda: views.edge_table(graph)
     )
     nodes = materialize(views.node_table(graph, communities, influence))
     write_csv_tables(
-        output, nodes=nodes, edges=edges, legend=views.community_legend(nodes), degree_distribution=degree_distribution(graph.nodes)
+        output, nodes=nodes, edges=edges, legend=views.community_legend(nodes), degree_distribution=degree_distribution(
+            graph.nodes
+        )
     )
     return nodes.drop("influence")
 

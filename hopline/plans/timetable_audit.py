@@ -24,6 +24,8 @@ def audit_timetable(timetable: DataFrame, output: str) -> DataFrame:
         return audited
 
     def store() -> None:
-        cleaned.write.option("partitionOverwriteMode", "static").parquet(f"{output}/cleaned", "overwrite", partitionBy="batch")
+        cleaned.write.option("partitionOverwriteMode", "static").parquet(
+            f"{output}/cleaned", "overwrite", partitionBy="batch"
+        )
 
     return run_together(timetable.sparkSession, audit, store)[0]

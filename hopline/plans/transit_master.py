@@ -42,7 +42,9 @@ def read_raw_inputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     }
 
 
-def load_transit(inputs: dict[str, DataFrame], root: str, source_stop: int | None = None, serve: bool = True) -> DataFrame:
+def load_transit(
+    inputs: dict[str, DataFrame], root: str, source_stop: int | None = None, serve: bool = True
+) -> DataFrame:
     """Store the inputs without their repeated rows, and analyse the chain of stops. Returns the stored analysis."""
     spark = inputs["stops"].sparkSession
     serving = ServingStore(spark, f"{root}/serving")
@@ -74,16 +76,24 @@ def _clean_stops(raw: DataFrame) -> DataFrame:
     return raw.dropna(subset=["stop_id", "stop_name"]).distinct().withColumns(coordinates)
 
 
-def transit_report(spark: SparkSession, root: str, hubs: int = 10, path_from: int = 101, path_to: int = 130) -> DataFrame:
+def transit_report(
+    spark: SparkSession, root: str, hubs: int = 10, path_from: int = 101, path_to: int = 130
+) -> DataFrame:
     """Top hubs, an example path, components, reach and table sizes, from what :func:`load_transit` stored."""
     ranks, distances, components = (
         spark.read.csv(f"{root}/results/{name}", f"stop_id bigint, {column} {kind}", header=True)
         for name, (column, kind) in RESULTS.items()
     )
     tables = {name: spark.read.parquet(f"{root}/processed/{name}") for name in REPORTED_TABLES}
-    best = ranks.select("stop_id", F.round("pagerank", 6).alias("rank_score")).orderBy(F.desc("rank_score"), "stop_id").limit(hubs)
+    best = (
+        ranks.select("stop_id", F.round("pagerank", 6).alias("rank_score"))
+        .orderBy(F.desc("rank_score"), "stop_id")
+        .limit(hubs)
+    )
     path = chain_path(ranks, path_from, path_to).withColumnRenamed("step", "amount")
-    reach = distances.agg(F.count_if(F.col("distance_from_source") < UNREACHABLE).alias("reachable"), F.count("*").alias("all"))
+    reach = distances.agg(
+        F.count_if(F.col("distance_from_source") < UNREACHABLE).alias("reachable"), F.count("*").alias("all")
+    )
     sections = [
         ("hub", with_stop_names(best, tables["stops"]).withColumnRenamed("stop_id", "item")),
         ("path", with_stop_names(path, tables["stops"]).withColumnRenamed("stop_id", "item")),
@@ -91,7 +101,9 @@ def transit_report(spark: SparkSession, root: str, hubs: int = 10, path_from: in
         ("reach", reach.unpivot([], None, "item", "amount")),
         ("table", row_counts(tables).toDF("item", "amount")),
     ]
-    labelled = [rows.withColumns({"section_name": F.lit(name), "item": F.col("item").cast("string")}) for name, rows in sections]
+    labelled = [
+        rows.withColumns({"section_name": F.lit(name), "item": F.col("item").cast("string")}) for name, rows in sections
+    ]
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
     report = materialize(stacked.select("section_name", "item", "stop_name", "rank_score", "amount"))
 
@@ -100,14 +112,20 @@ def transit_report(spark: SparkSession, root: str, hubs: int = 10, path_from: in
 
     write_csv_tables(
         f"{root}/report",
-        top_hubs=section("hub", "bigint(item) AS stop_id", "stop_name", "rank_score").orderBy(F.desc("rank_score"), "stop_id"),
+        top_hubs=section("hub", "bigint(item) AS stop_id", "stop_name", "rank_score").orderBy(
+            F.desc("rank_score"), "stop_id"
+        ),
         example_path=section("path", "amount AS step", "item AS stop_id", "stop_name").orderBy("step"),
-        component_sizes=section("component", "item AS component_id", "amount AS stop_count").orderBy(F.desc("stop_count")),
+        component_sizes=section(
+            "component", "item AS component_id", "amount AS stop_count"
+        ).orderBy(F.desc("stop_count")),
     )
     return report
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """``(table_name, row_count)``. For Parquet tables Spark needs only the files' footers."""
-    counts = [rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items()]
+    counts = [
+        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items()
+    ]
     return reduce(DataFrame.union, counts)

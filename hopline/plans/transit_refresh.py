@@ -23,7 +23,9 @@ PREDICTIONS_TABLE, RANKS_TABLE = "route_predictions", "route_analysis"
 def deduplicate(rows: DataFrame, output: str) -> DataFrame:
     """Store each distinct row once as Parquet, and return the stored table."""
     counted = rows.groupBy(*[rows[index] for index in range(len(rows.columns))]).agg(F.count("*").alias("_copies"))
-    watched, observation = observed(counted, {"rows_in": F.coalesce(F.sum("_copies"), F.lit(0)), "rows_out": F.count("*")})
+    watched, observation = observed(
+        counted, {"rows_in": F.coalesce(F.sum("_copies"), F.lit(0)), "rows_out": F.count("*")}
+    )
     distinct = watched.drop("_copies")
     # An earlier output may be this run's input, so it must be read in full before it is replaced.
     stored = write_parquet(materialize(distinct) if files.exists(rows.sparkSession, output) else distinct, output)
@@ -60,7 +62,9 @@ def stored_results(store: ServingStore) -> DataFrame:
     content = small_frame(store.spark, [], schema)
     for name in (PREDICTIONS_TABLE, RANKS_TABLE):
         if files.exists(store.spark, store.path(name)):
-            content = content.unionByName(store.read(name).withColumn("collection_name", F.lit(name)), allowMissingColumns=True)
+            content = content.unionByName(
+                store.read(name).withColumn("collection_name", F.lit(name)), allowMissingColumns=True
+            )
     return content
 
 

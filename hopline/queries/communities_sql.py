@@ -9,7 +9,8 @@ _PARTITION = f"""{SOCIAL_GRAPH}, {LABELS},
         SELECT src, weight, a.community AS home, b.community AS other, a.strength * b.strength AS product
         FROM arcs JOIN labelled a ON a.id = src JOIN labelled b ON b.id = dst)"""
 
-LABEL_PROPAGATION = f"{_PARTITION} SELECT id, community, size AS community_size FROM members JOIN sizes USING (community)"
+LABEL_PROPAGATION = f"""{_PARTITION}
+SELECT id, community, size AS community_size FROM members JOIN sizes USING (community)"""
 
 PARTITION_MODULARITY = f"""{_PARTITION},
     mass AS (SELECT sum(weight) AS m FROM edges),

@@ -16,7 +16,8 @@ _FILES = rf"""WITH RECURSIVE
                     WHEN a = b THEN 'loop' WHEN a <> b THEN 'edge' ELSE 'bad' END AS kind
         FROM (SELECT *, regexp_split_to_array(line, '[\t-\r ]+') AS t FROM dataset_lines)),
     checked AS (
-        SELECT file_name, count(*) FILTER (kind = 'skipped') AS skipped_lines, count(*) FILTER (kind = 'bad') AS bad_lines,
+        SELECT file_name, count(*) FILTER (kind = 'skipped') AS skipped_lines,
+               count(*) FILTER (kind = 'bad') AS bad_lines,
                count(*) FILTER (kind = 'loop') AS self_loops, count(*) FILTER (kind = 'edge') AS edge_count,
                min(line_no) FILTER (kind = 'bad') AS first_bad_line, bad_lines = 0 AS accepted
         FROM judged GROUP BY file_name)"""
@@ -47,7 +48,8 @@ NETWORK_PREVIEW = f"""{_FILES},
         WHERE {strip("line")} NOT LIKE '#%' AND len(ends) = 2
         QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY line_no) <= 900),
     kept AS (
-        SELECT file_name, node_id FROM (SELECT file_name, unnest(ends) AS node_id FROM opening) GROUP BY file_name, node_id
+        SELECT file_name, node_id FROM (SELECT file_name, unnest(ends) AS node_id FROM opening)
+        GROUP BY file_name, node_id
         QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY count(*) DESC, node_id) <= 70),
     shown AS (
         SELECT o.* FROM opening o
@@ -63,8 +65,10 @@ GRAPH_ANALYTICS_JOB = f"""{_FILES}, {graph_of("pairs")}, {LABELS}, {COMPONENTS},
 SELECT count(*) AS nodes, (SELECT count(*) FROM edges) AS edges, coalesce(sum(triangles) // 3, 0)::BIGINT AS triangles,
        (SELECT count(DISTINCT community) FROM members) AS communities_lpa,
        (SELECT count(DISTINCT component) FROM components) AS connected_components,
-       (SELECT coalesce(max(size), 0) FROM (SELECT count(*) AS size FROM components GROUP BY component)) AS largest_component,
-       min(degree) AS min_degree, max(degree) AS max_degree, avg(degree) AS avg_degree, stddev_samp(degree) AS std_degree,
+       (SELECT coalesce(max(size), 0) FROM (SELECT count(*) AS size FROM components
+           GROUP BY component)) AS largest_component,
+       min(degree) AS min_degree, max(degree) AS max_degree, avg(degree) AS avg_degree,
+       stddev_samp(degree) AS std_degree,
        max(2 * degree) AS max_degree_total, avg(2 * degree) AS avg_degree_total
 FROM corners"""
 

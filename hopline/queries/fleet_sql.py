@@ -3,9 +3,11 @@
 from hopline.queries.expressions_sql import great_circle_km, strip
 from hopline.queries.landing_sql import DEMAND_FORECASTS
 
-_IDENTIFIED = f"FROM (SELECT * REPLACE ({strip('bus_id')} AS bus_id) FROM gps_pings) WHERE bus_id NOT IN ('', 'nan', 'None')"
+_IDENTIFIED = f"""
+FROM (SELECT * REPLACE ({strip("bus_id")} AS bus_id) FROM gps_pings) WHERE bus_id NOT IN ('', 'nan', 'None')"""
 
-FIXES = f"SELECT * REPLACE (if(isfinite(speed), speed, NULL) AS speed) {_IDENTIFIED} AND isfinite(lat) AND isfinite(lon)"
+FIXES = f"""
+SELECT * REPLACE (if(isfinite(speed), speed, NULL) AS speed) {_IDENTIFIED} AND isfinite(lat) AND isfinite(lon)"""
 
 GPS_CLEAN_SPEEDS = f"""
 WITH tracks AS (
@@ -52,15 +54,18 @@ SELECT row_number() OVER (ORDER BY recorded_at, bus_id NULLS LAST, speed) AS rea
 FROM gps_pings WHERE recorded_at IS NOT NULL AND isfinite(speed)"""
 
 _STATES = f"""
-    SELECT *, CASE WHEN delay_min >= 4 THEN 'Delayed' WHEN delay_min >= 1.5 THEN 'Moderate' ELSE 'On Time' END AS delay_class
+    SELECT *, CASE WHEN delay_min >= 4 THEN 'Delayed' WHEN delay_min >= 1.5 THEN 'Moderate'
+    ELSE 'On Time' END AS delay_class
     {_IDENTIFIED} AND recorded_at IS NOT NULL AND route_id IS NOT NULL AND isfinite(speed) AND isfinite(delay_min)
-    QUALIFY row_number() OVER (PARTITION BY bus_id ORDER BY recorded_at DESC, delay_min DESC, speed DESC, route_id DESC) = 1"""
+    QUALIFY row_number() OVER (PARTITION BY bus_id
+        ORDER BY recorded_at DESC, delay_min DESC, speed DESC, route_id DESC) = 1"""
 
 ROUTE_STATUS_MIX = f"""
 SELECT route_id, count(*) AS buses, count(*) FILTER (delay_class = 'On Time') AS on_time_buses,
        count(*) FILTER (delay_class = 'Moderate') AS moderate_buses,
        count(*) FILTER (delay_class = 'Delayed') AS delayed_buses,
-       100 * (buses - on_time_buses) / buses AS not_on_time_pct, avg(delay_min) AS avg_delay_min, avg(speed) AS avg_speed
+       100 * (buses - on_time_buses) / buses AS not_on_time_pct, avg(delay_min) AS avg_delay_min,
+       avg(speed) AS avg_speed
 FROM ({_STATES}) GROUP BY route_id"""
 
 MOST_DELAYED_BUSES = f"""

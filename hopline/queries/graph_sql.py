@@ -121,7 +121,8 @@ SELECT id, sum(pow(1 / degree + coalesce(share, 0) / degree, 2)) AS burt_constra
 FROM arcs LEFT JOIN indirect USING (src, dst) JOIN nodes ON id = src GROUP BY id"""
 
 HUB_SUBGRAPH = f"""{SOCIAL_GRAPH},
-    hubs AS (SELECT id, degree, least(18, 4 + 0.2::DOUBLE * degree) AS size FROM nodes ORDER BY degree DESC, id LIMIT 400)
+    hubs AS (SELECT id, degree, least(18, 4 + 0.2::DOUBLE * degree) AS size FROM nodes
+        ORDER BY degree DESC, id LIMIT 400)
 SELECT src, dst, row_number() OVER (ORDER BY src, dst)::INT AS edge_no,
        a.degree AS src_degree, b.degree AS dst_degree, a.size AS src_size, b.size AS dst_size
 FROM edges JOIN hubs a ON a.id = src JOIN hubs b ON b.id = dst QUALIFY edge_no <= 1500"""

@@ -33,7 +33,9 @@ SELECT file_path, column_no, column_name, count(cell) AS filled_cells,
 FROM cells GROUP BY file_path, column_no, column_name"""
 
 _TRACKER_CELLS = ", ".join(
-    strip(f"cells[list_position([regexp_replace(lower(h), '[^a-z0-9]', '', 'g') IN {spellings} FOR h IN headers], true)]")
+    strip(
+        f"cells[list_position([regexp_replace(lower(h), '[^a-z0-9]', '', 'g') IN {spellings} FOR h IN headers], true)]"
+    )
     + f" AS {name}_text"
     for name, spellings in TRACKER_HEADERS.items()
 )
@@ -61,7 +63,8 @@ SELECT cells[list_position(names, 'stop')] AS stop_label,
        {decimal(strip("cells[list_position(names, 'prediction')]"))} AS prediction
 FROM (SELECT *, [lower(h) FOR h IN headers] AS names FROM ({CSV_RECORDS}))
 WHERE prediction IS NOT NULL AND starts_with(file_path, if(
-    EXISTS (FROM csv_lines WHERE file_path LIKE 'forecasts/current/%.csv'), 'forecasts/current/', 'forecasts/legacy/'))"""
+    EXISTS (FROM csv_lines WHERE file_path LIKE 'forecasts/current/%.csv'), 'forecasts/current/',
+    'forecasts/legacy/'))"""
 
 TOP_DEMAND_STOPS = f"""
 SELECT row_number() OVER (ORDER BY prediction DESC, stop_label NULLS LAST)::INT AS rank_no, *

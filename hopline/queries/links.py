@@ -18,14 +18,18 @@ def link_training_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight link measures of every link, and of every account paired with the next by id."""
     graph = social_graph(spark, data_dir)
-    chosen, communities = run_together(spark, lambda: pairs.edges_and_successive_ids(graph), lambda: label_propagation(graph))
+    chosen, communities = run_together(
+        spark, lambda: pairs.edges_and_successive_ids(graph), lambda: label_propagation(graph)
+    )
     return features.link_features(graph, chosen, communities)
 
 
 def link_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a forest, boosted trees and a logistic regression tell held-out links from unlinked pairs."""
     graph = social_graph(spark, data_dir)
-    labelled, communities = run_together(spark, lambda: materialize(pairs.training_pairs(graph)), lambda: label_propagation(graph))
+    labelled, communities = run_together(
+        spark, lambda: materialize(pairs.training_pairs(graph)), lambda: label_propagation(graph)
+    )
     examples = labelled.join(features.link_features(graph, labelled, communities), ["src", "dst"])
     return models.compare_classifiers(examples).report
 

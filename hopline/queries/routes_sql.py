@@ -13,7 +13,8 @@ WHERE stop_id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL"""
 _POINTS = f"""
 WITH points AS MATERIALIZED (
         SELECT *, count(*) OVER (PARTITION BY route_id) AS n,
-               row_number() OVER (PARTITION BY route_id ORDER BY seq, stop_name, lat, lon, stop_id, route_name)::INT AS point_no
+               row_number() OVER (PARTITION BY route_id
+                   ORDER BY seq, stop_name, lat, lon, stop_id, route_name)::INT AS point_no
         FROM route_stops
         WHERE route_id IS NOT NULL AND seq IS NOT NULL AND stop_name IS NOT NULL AND isfinite(lat) AND isfinite(lon)),
     legs AS (
@@ -35,7 +36,8 @@ FROM points JOIN names USING (route_id)"""
 
 ROUTE_CATALOG = f"""
 SELECT route_id, route_name, origin_city, destination_city, arg_min(stop_name, point_no) AS first_stop,
-       arg_max(stop_name, point_no) AS last_stop, count(*) AS stop_count, route_name || ' [' || route_id || ']' AS route_label,
+       arg_max(stop_name, point_no) AS last_stop, count(*) AS stop_count,
+       route_name || ' [' || route_id || ']' AS route_label,
        row_number() OVER (ORDER BY route_name, route_id) AS sort_order
 FROM ({ROUTES_NORMALIZE}) GROUP BY route_id, route_name, origin_city, destination_city"""
 
@@ -44,7 +46,8 @@ SELECT row_number() OVER (ORDER BY min(place)) AS stop_id, stop_name, lat AS lat
 FROM (SELECT *, row_number() OVER (ORDER BY route_id, point_no) AS place FROM points) GROUP BY stop_name, lat, lon"""
 
 FALLBACK_ROUTE = f"""
-WITH stops AS (SELECT DISTINCT ON (stop_id) * FROM ({STOPS_NORMALIZE}) ORDER BY stop_id, stop_name, latitude, longitude),
+WITH stops AS (SELECT DISTINCT ON (stop_id) * FROM ({STOPS_NORMALIZE})
+    ORDER BY stop_id, stop_name, latitude, longitude),
     visits AS (
         SELECT stop_id, min(place) AS place
         FROM (SELECT stop_id, row_number() OVER (ORDER BY route_id, seq, stop_id) AS place
@@ -59,7 +62,8 @@ FROM route"""
 
 CIRCULAR_ROUTES = f"""
 WITH ring AS MATERIALIZED (
-        SELECT *, row_number() OVER (ORDER BY stop_id, stop_name, latitude, longitude) - 1 AS place FROM ({STOPS_NORMALIZE})),
+        SELECT *, row_number() OVER (ORDER BY stop_id, stop_name, latitude, longitude) - 1 AS place
+        FROM ({STOPS_NORMALIZE})),
     routes AS (
         SELECT n, least(10, n) AS w, greatest(4, w - 3) AS v, unnest(range(greatest(8, ceil(n / 9)::BIGINT))) AS r
         FROM (SELECT count(*) AS n FROM ring) WHERE n >= 4),
@@ -76,11 +80,13 @@ ROUTE_SEGMENTS = f"{_POINTS} SELECT * EXCLUDE (n) FROM legs WHERE n >= 2"
 
 ROUTE_GEOMETRY = f"""{_POINTS},
     shapes AS (
-        SELECT route_id, list([lon, lat] ORDER BY point_no) AS path, greatest(max(lat) - min(lat), max(lon) - min(lon)) AS span
+        SELECT route_id, list([lon, lat] ORDER BY point_no) AS path,
+               greatest(max(lat) - min(lat), max(lon) - min(lon)) AS span
         FROM points GROUP BY route_id)
 SELECT route_id, coalesce(sum(length_km) FILTER (NOT closing), 0) AS length_km, sum(length_km) AS loop_km,
        CASE WHEN span > 6 THEN 5.2 WHEN span > 4 THEN 5.8 WHEN span > 2 THEN 6.6 WHEN span > 1 THEN 7.4
-            WHEN span > 0.5 THEN 8.4 WHEN span > 0.2 THEN 9.8 WHEN span > 0.1 THEN 11 ELSE 12.2 END::DOUBLE AS zoom, path
+            WHEN span > 0.5 THEN 8.4 WHEN span > 0.2 THEN 9.8 WHEN span > 0.1 THEN 11
+            ELSE 12.2 END::DOUBLE AS zoom, path
 FROM legs JOIN shapes USING (route_id) GROUP BY route_id, span, path"""
 
 ROUTE_DENSIFY = f"""{_POINTS}

@@ -24,7 +24,8 @@ WITH lines AS (
     snippets AS (
         SELECT run_id, engine_name, {strip("line")} AS snippet, min(place) AS place
         FROM lines JOIN keywords USING (engine_name) WHERE contains(lower(line), lower(keyword)) GROUP BY ALL)
-SELECT run_id, engine_name, row_number() OVER (PARTITION BY run_id, engine_name ORDER BY place)::INT AS snippet_no, snippet
+SELECT run_id, engine_name, row_number() OVER (PARTITION BY run_id, engine_name ORDER BY place)::INT AS snippet_no,
+       snippet
 FROM snippets QUALIFY snippet_no <= 12"""
 
 COMPARE_RUN_METRICS = f"""
@@ -36,7 +37,8 @@ WITH entries AS (
     figures AS (
         SELECT run_id, engine_name, metric, {decimal("digits")} AS figure FROM entries
         UNION ALL
-        SELECT run_id, engine_name, metric, metric_value FROM ({LOG_METRICS}) ANTI JOIN entries USING (run_id, engine_name)),
+        SELECT run_id, engine_name, metric, metric_value FROM ({LOG_METRICS})
+        ANTI JOIN entries USING (run_id, engine_name)),
     wanted AS (
         SELECT run_id, unnest({list(TOLERANCES)}) AS metric, unnest(range(1, 11))::INT AS sort_order
         FROM (SELECT DISTINCT run_id FROM engine_runs)),

@@ -33,7 +33,9 @@ def od_route_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return timetable.route_points(routes, located)
 
 
-def route_search(spark: SparkSession, data_dir: str, origin: str | None = None, pattern: str = "vorn|mesk") -> DataFrame:
+def route_search(
+    spark: SparkSession, data_dir: str, origin: str | None = None, pattern: str = "vorn|mesk"
+) -> DataFrame:
     """The routes from one origin, by default the busiest, that match a pattern; all routes if none does."""
     routes = materialize(_routes(spark, data_dir))
     return timetable.search_routes(routes, origin or timetable.busiest_origin(routes), pattern)

@@ -6,12 +6,14 @@ from hopline.queries.expressions_sql import SPACE, decimal, strip, title_case
 PLACE_NAMES_NORMALIZE = f"""
 WITH spaced AS (
         SELECT raw_name, {strip("translate(raw_name, '[]()_./', '       ')")} AS bare, count(*) AS mentions
-        FROM (SELECT unnest([origin, destination]) AS raw_name FROM timetable) WHERE raw_name IS NOT NULL GROUP BY raw_name),
+        FROM (SELECT unnest([origin, destination]) AS raw_name FROM timetable) WHERE raw_name IS NOT NULL
+        GROUP BY raw_name),
     cleaned AS (
         SELECT *, trim(regexp_replace(regexp_replace(bare, '-[0-9]+$', ''), '[{SPACE}]+', ' ', 'g'), ' ') AS name,
                trim(regexp_replace(lower(name), '[^a-z0-9]+', ' ', 'g')) AS slug
         FROM spaced)
-SELECT raw_name, slug, if(slug = '' OR slug IN {SERVICE_LABELS}, '', coalesce(a.city, {title_case("name")})) AS city, mentions
+SELECT raw_name, slug, if(slug = '' OR slug IN {SERVICE_LABELS}, '', coalesce(a.city, {title_case("name")})) AS city,
+       mentions
 FROM cleaned LEFT JOIN place_aliases a ON spelling = slug"""
 
 OD_TRIP_COUNTS = f"""
@@ -40,7 +42,8 @@ _ESTIMATES = "".join(
 _PLACES = f"""
 WITH routes AS MATERIALIZED ({OD_TRIP_COUNTS}),
     partners AS (
-        SELECT *, ('0x' || sha1(city)[1:8])::BIGINT AS h, radians(h % 360) AS angle, 0.06 + 0.01 * (h // 256 % 8) AS radius
+        SELECT *, ('0x' || sha1(city)[1:8])::BIGINT AS h, radians(h % 360) AS angle,
+               0.06 + 0.01 * (h // 256 % 8) AS radius
         FROM (SELECT origin_city AS city, destination_city AS partner FROM routes
               UNION SELECT destination_city, origin_city FROM routes)),
     entries AS (
@@ -60,7 +63,8 @@ GAZETTEER_UPSERT_JOB = f"{_PLACES} FROM places"
 
 OD_ROUTE_POINTS = f"""{_PLACES},
     lines AS (
-        SELECT r.*, o.lat AS lat_1, o.lon AS lon_1, d.lat AS lat_3, d.lon AS lon_3, lat_3 - lat_1 AS a, lon_3 - lon_1 AS b,
+        SELECT r.*, o.lat AS lat_1, o.lon AS lon_1, d.lat AS lat_3, d.lon AS lon_3, lat_3 - lat_1 AS a,
+               lon_3 - lon_1 AS b,
                sqrt(a * a + b * b) AS span, least(0.35, greatest(0.05, 0.12 * span)) * if(route_no % 2 = 1, -1, 1) AS s
         FROM routes r JOIN located_3 o ON o.city = origin_city JOIN located_3 d ON d.city = destination_city)
 SELECT route_no, seq, route_id, route_name, 10 * route_no + seq AS stop_id,

@@ -33,14 +33,17 @@ _STORED = {
     "route_analysis": "chain",
 }
 _TABLE_SIZES = " UNION ALL ".join(
-    f"SELECT 'table', '{name}', NULL, NULL, count(*) FROM (SELECT DISTINCT * FROM {rows})" for name, rows in _STORED.items()
+    f"SELECT 'table', '{name}', NULL, NULL, count(*) FROM (SELECT DISTINCT * FROM {rows})"
+    for name, rows in _STORED.items()
 )
 
 TRANSIT_REPORT_JOB = f"""{_chain(_NAMED)},
     ends AS (
-        SELECT coalesce(max(place) FILTER (stop_id = 101), 0) AS start, coalesce(max(place) FILTER (stop_id = 130), 20) AS goal
+        SELECT coalesce(max(place) FILTER (stop_id = 101), 0) AS start,
+               coalesce(max(place) FILTER (stop_id = 130), 20) AS goal
         FROM chain)
-(SELECT 'hub' AS section_name, stop_id::VARCHAR AS item, stop_name, round(pagerank, 6) AS rank_score, NULL::BIGINT AS amount
+(SELECT 'hub' AS section_name, stop_id::VARCHAR AS item, stop_name, round(pagerank, 6) AS rank_score,
+       NULL::BIGINT AS amount
  FROM chain ORDER BY rank_score DESC, stop_id LIMIT 10)
 UNION ALL SELECT 'path', stop_id, stop_name, NULL, place - start + 1 FROM chain, ends WHERE place BETWEEN start AND goal
 UNION ALL SELECT 'component', min(stop_id), NULL, NULL, count(*) FROM chain HAVING count(*) > 0
@@ -70,7 +73,8 @@ WITH candidates AS (
         UNION ALL BY NAME
         SELECT * REPLACE (
                    point_no AS seq,
-                   if(count(DISTINCT route_id) OVER () = 1 AND {strip("route_id")} ILIKE 'route%', 'R101', route_id) AS route_id),
+                   if(count(DISTINCT route_id) OVER () = 1 AND {strip("route_id")} ILIKE 'route%', 'R101',
+                       route_id) AS route_id),
                1 AS trip_count, 2 AS choice
         FROM ({ROUTES_NORMALIZE})
         UNION ALL BY NAME

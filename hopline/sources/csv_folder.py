@@ -75,12 +75,20 @@ def _parsed(lines: DataFrame, headers: DataFrame, how: str = "inner") -> DataFra
 def records(lines: DataFrame) -> DataFrame:
     """``(file_path, line_no, headers, cells)``. Empty and missing fields are null cells."""
     cells = F.zip_with("fields", "headers", lambda field, _: F.when(field != "", field))
-    return _parsed(lines, _headers(lines)).where("reason IS NULL").select("file_path", "line_no", "headers", cells.alias("cells"))
+    return (
+        _parsed(lines, _headers(lines))
+        .where("reason IS NULL")
+        .select("file_path", "line_no", "headers", cells.alias("cells"))
+    )
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """``(file_path, line_no, reason, line)`` for the non-empty data lines that :func:`records` leaves out."""
-    return _parsed(lines, _headers(lines), "left").where("reason IS NOT NULL").select("file_path", "line_no", "reason", "line")
+    return (
+        _parsed(lines, _headers(lines), "left")
+        .where("reason IS NOT NULL")
+        .select("file_path", "line_no", "reason", "line")
+    )
 
 
 def pick_columns(lines: DataFrame, positions: dict[str, Column], required: Sequence[str]) -> DataFrame:
@@ -107,7 +115,9 @@ def rightmost(name: str) -> Column:
 
 def column_types(lines: DataFrame) -> DataFrame:
     """Per file and column, the narrowest of bigint, double, timestamp and string that fits all its cells."""
-    cells = records(lines).select("file_path", "headers", F.posexplode(F.transform("cells", strip)).alias("index", "cell"))
+    cells = records(lines).select(
+        "file_path", "headers", F.posexplode(F.transform("cells", strip)).alias("index", "cell")
+    )
     cell = F.col("cell")
     kind = (
         F.when(parse_integer(cell).isNotNull(), "bigint")
@@ -122,5 +132,9 @@ def column_types(lines: DataFrame) -> DataFrame:
     def all_are(*kinds: str) -> Column:
         return F.bool_and(F.col("kind").isin(*kinds))
 
-    inferred = F.when(all_are("bigint"), "bigint").when(all_are("bigint", "double"), "double").when(all_are("timestamp"), "timestamp")
+    inferred = (
+        F.when(all_are("bigint"), "bigint")
+        .when(all_are("bigint", "double"), "double")
+        .when(all_are("timestamp"), "timestamp")
+    )
     return columns.agg(F.count("kind").alias("filled_cells"), inferred.otherwise("string").alias("inferred_type"))

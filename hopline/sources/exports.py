@@ -5,7 +5,7 @@ import contextlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopline.functions.buses import clean_bus_id
+from hopline.functions.buses import real_bus_id
 from hopline.functions.evaluation import once
 from hopline.functions.numbers import parse_decimal
 from hopline.functions.text import SPACE, route_name, strip
@@ -28,24 +28,30 @@ def tracker_readings(lines: DataFrame) -> DataFrame:
     """Every record that names a bus and a position, typed, whichever known headers its file uses."""
 
     def position(spellings: list[str]) -> Column:
-        matches = F.transform("headers", lambda header: F.regexp_replace(F.lower(header), "[^a-z0-9]", "").isin(spellings))
+        matches = F.transform(
+            "headers", lambda header: F.regexp_replace(F.lower(header), "[^a-z0-9]", "").isin(spellings)
+        )
         return F.array_position(matches, True)
 
     positions = {name: position(spellings) for name, spellings in TRACKER_HEADERS.items()}
+    required = ["bus_id", "lat", "lon"]
+    cells = pick_columns(lines, positions, required).withColumns({name: strip(name) for name in positions})
     typed = once(
-        bus_id=clean_bus_id("bus_id"),
-        recorded_at=parse_timestamp(strip("recorded_at")),
-        **{name: parse_decimal(strip(name)) for name in ("lat", "lon", "speed")},
+        bus_id=real_bus_id(F.col("bus_id")),
+        recorded_at=parse_timestamp(F.col("recorded_at")),
+        **{name: parse_decimal(F.col(name)) for name in ("lat", "lon", "speed")},
     )
-    required = ["bus_id", "lat", "lon"]
-    return pick_columns(lines, positions, required).select("file_path", "line_no", typed).dropna(subset=required)
+    return cells.select("file_path", "line_no", typed).dropna(subset=required)
 
 
 def board_route_names(lines: DataFrame) -> DataFrame:
     """``(route_name, sort_order)``: the distinct routes in all files with an origin and a destination."""
     ends = ["origin", "destination"]
-    pairs = pick_columns(lines, {end: rightmost(end) for end in ends}, ends).select(*[strip(end).alias(end) for end in ends])
-    names = pairs.where("length(origin) >= 2 AND length(destination) >= 2").select(route_name(*ends).alias("route_name"))
+    cells = pick_columns(lines, {end: rightmost(end) for end in ends}, ends)
+    pairs = cells.select(once(**{end: strip(end) for end in ends}))
+    names = pairs.where("length(origin) >= 2 AND length(destination) >= 2").select(
+        route_name(*ends).alias("route_name")
+    )
     cut_off = F.col("route_name").rlike(rf"->{SPACE}*+[A-Za-z]\.?\z")
     return numbered(names.where(~cut_off).distinct(), ["route_name"], "sort_order")
 
@@ -53,8 +59,9 @@ def board_route_names(lines: DataFrame) -> DataFrame:
 def forecasts(lines: DataFrame) -> DataFrame:
     """``(stop_label, prediction)`` for every readable forecast in the given files."""
     names = ["stop", "prediction"]
-    rows = pick_columns(lines, {name: leftmost(name) for name in names}, names)
-    return rows.select(once(stop_label=F.col("stop"), prediction=parse_decimal(strip("prediction")))).dropna(subset="prediction")
+    rows = pick_columns(lines, {name: leftmost(name) for name in names}, names).withColumn("text", strip("prediction"))
+    typed = rows.select(once(stop_label=F.col("stop"), prediction=parse_decimal(F.col("text"))))
+    return typed.dropna(subset="prediction")
 
 
 def read_forecasts(spark: SparkSession, *paths: str | None) -> DataFrame | None:

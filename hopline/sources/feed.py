@@ -2,29 +2,20 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopline.functions.buses import clean_bus_id
+from hopline.functions.buses import real_bus_id
 from hopline.functions.evaluation import once
 from hopline.functions.numbers import finite_or_null
+from hopline.functions.text import strip
 from hopline.functions.times import parse_timestamp
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-
-def _typed(value: Column, variant_types: str, sql_type: str) -> Column:
-    """A JSON value if it is of the wanted kind. Left to itself, Spark would turn 5 into "5" and back."""
-    return F.when(F.schema_of_variant(value).rlike(f"^({variant_types})"), value.try_cast(sql_type))
-
-
-_DECODERS = {
-    "text": lambda value: _typed(value, "STRING", "string"),
-    "integer": lambda value: _typed(value, "BIGINT", "bigint"),
-    "number": lambda value: finite_or_null(_typed(value, "BIGINT|DECIMAL|DOUBLE", "double")),
-    "time": lambda value: parse_timestamp(_typed(value, "STRING", "string")),
-    "bus": lambda value: clean_bus_id(_typed(value, "STRING", "string")),
-}
+# For each kind of column, the type as which its JSON value is parsed. The number types turn other values into
+# null by themselves. The string type would accept anything, so text is parsed as a variant and checked.
+_PARSED_AS = {"text": "variant", "time": "variant", "bus": "variant", "integer": "bigint", "number": "double"}
+_REFINEMENTS = {"time": parse_timestamp, "bus": lambda text: real_bus_id(strip(text)), "number": finite_or_null}
 
 
 @dataclass(frozen=True)
@@ -72,26 +63,35 @@ TOPICS = {topic.name: topic for topic in (GPS, WEATHER, SCHEDULE)}
 
 
 def decode(messages: DataFrame, topic: Topic) -> DataFrame:
-    """One row per message of the topic: its id, the topic's columns, its ``payload`` and, if rejected, a ``reason``."""
-    keys = ", ".join(f"{key}: variant" for key, _ in topic.columns.values())
-    # The JSON parser stops after one value and ignores what follows. Putting the payload in a list with a
-    # checksum behind it shows whether it was exactly one complete object.
+    """One row per message of the topic: its id, the topic's columns, its ``payload``, and a ``reason`` if rejected."""
+    payloads = messages.where(F.col("topic") == topic.name).select("message_id", "payload").distinct()
+    parsed = _with_body(payloads, ", ".join(f"{key}: {_PARSED_AS[kind]}" for key, kind in topic.columns.values()))
+    values, refined = {}, {}
+    for name, (key, kind) in topic.columns.items():
+        value = F.col("body")[key]
+        if _PARSED_AS[kind] == "variant":
+            value = F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+        values[name] = value
+        refined[name] = _REFINEMENTS[kind](F.col(name)) if kind in _REFINEMENTS else F.col(name)
+    reason = F.when(F.col("body").isNull(), "no complete JSON object")
+    for name in topic.required:
+        reason = reason.when(F.col(name).isNull(), f"no usable {name}")
+    decoded = parsed.withColumns(values).select("message_id", once(**refined), "payload", "body")
+    return decoded.withColumn("reason", reason).drop("body")
+
+
+def _with_body(payloads: DataFrame, fields: str) -> DataFrame:
+    """Add ``body``, a struct of the given fields, which is null unless the payload is exactly one JSON object.
+
+    The parser stops after one value and ignores what follows. The payload is therefore put in a list, with its
+    own hash behind it: that hash turns up as the second item only if the first was all there is.
+    """
     seal = F.xxhash64("payload")
     sealed = F.concat(F.lit("["), "payload", F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    parsed = (
-        messages.where(F.col("topic") == topic.name)
-        .select("message_id", "payload")
-        .distinct()
-        .select("*", once(items=F.from_json(sealed, f"array<struct<{keys}, _seal: variant>>", _STRICT_JSON)))
+    parsed = payloads.select(
+        "*", once(items=F.from_json(sealed, f"array<struct<{fields}, _seal: bigint>>", _STRICT_JSON))
     )
-    body, behind = F.get("items", 0), F.get("items", 1)
-    complete = body.isNotNull() & (behind["_seal"].try_cast("bigint") == seal)
-    values = {name: _DECODERS[kind](body[key]) for name, (key, kind) in topic.columns.items()}
-    decoded = parsed.select("message_id", once(**values, complete=complete), "payload")
-    reason = F.when(~F.col("complete").eqNullSafe(True), "no complete JSON object")
-    for name in topic.required:
-        reason = reason.when(F.col(name).isNull(), f"no usable {name}")
-    return decoded.withColumn("reason", reason).drop("complete")
+    return parsed.withColumn("body", F.when(F.get("items", 1)["_seal"] == seal, F.get("items", 0)))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

@@ -36,7 +36,12 @@ def read_lines(spark: SparkSession, path: str, glob: str, name_column: str, numb
     # A large file is read in several splits. Within a split the generated ids are consecutive.
     split = [name_column, "split_start"]
     read = materialize(
-        text.select(name, F.col("_metadata.file_block_start").alias("split_start"), F.monotonically_increasing_id().alias("serial"), "value")
+        text.select(
+            name,
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("serial"),
+            "value",
+        )
     )
     splits = read.groupBy(*split).agg(F.min("serial").alias("first_serial"), F.count("*").alias("lines"))
     lines_before = F.sum("lines").over(Window.partitionBy(name_column).orderBy("split_start")) - F.col("lines")

@@ -19,7 +19,9 @@ log = logging.getLogger(__name__)
 SCHEMAS = {
     "social_edges": "src bigint, dst bigint",
     "bus_stops": "stop_id bigint, stop_name string, latitude string, longitude string",
-    "route_stops": "route_id string, route_name string, seq int, stop_name string, lat double, lon double, stop_id bigint",
+    "route_stops": (
+        "route_id string, route_name string, seq int, stop_name string, lat double, lon double, stop_id bigint"
+    ),
     "bus_capacity": "bus_id string, bus_type string, seating_capacity int",
     "timetable": (
         "trip_id string, origin string, destination string, service_type string, brand_class string, via string, "
@@ -69,7 +71,9 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, multi_li
         name = header.strip().lower()
         if name not in types:
             return _column(header)
-        value = parse_timestamp(strip(_column(header))) if types[name] == "timestamp" else _column(header).try_cast(types[name])
+        value = parse_timestamp(
+            strip(_column(header))
+        ) if types[name] == "timestamp" else _column(header).try_cast(types[name])
         return value.alias(name)
 
     return rows.select(*map(typed, rows.columns))

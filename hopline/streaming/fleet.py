@@ -22,7 +22,9 @@ _BUS_DAY = ["bus_id", "day"]
 
 def track_positions(pings: DataFrame, store: str) -> DataStreamWriter:
     """Keep each bus's latest fix in ``<store>/table``. The state is one row per bus."""
-    latest = latest_positions(clean_fixes(pings)).withColumn("bucket", F.pmod(F.hash("bus_id"), F.lit(POSITION_BUCKETS)))
+    latest = latest_positions(clean_fixes(pings)).withColumn(
+        "bucket", F.pmod(F.hash("bus_id"), F.lit(POSITION_BUCKETS))
+    )
     return _upserting(latest, store, ["bus_id"], "bucket")
 
 
@@ -54,7 +56,11 @@ def _upserting(aggregates: DataFrame, store: str, keys: Sequence[str], partition
     def store_batch(changed: DataFrame, _batch_id: int) -> None:
         upsert(changed, f"{store}/table", keys, partition)
 
-    return aggregates.writeStream.outputMode("update").option("checkpointLocation", f"{store}/checkpoint").foreachBatch(store_batch)
+    return (
+        aggregates.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{store}/checkpoint")
+        .foreachBatch(store_batch)
+    )
 
 
 def track_speeds(pings: DataFrame, store: str) -> DataStreamWriter:

@@ -34,7 +34,9 @@ def ingest(messages: DataFrame, topic: feed.Topic, store: str) -> DataStreamWrit
                 seen = read_stored(spark, f"{store}/{name}", "message_id bigint, batch bigint").where(earlier)
                 fresh = fresh.join(seen, "message_id", "left_anti")
             fresh = materialize(fresh)
-        run_together(spark, *[partial(append_batch, part(fresh), f"{store}/{name}", batch_id) for name, part in _TABLES.items()])
+        run_together(
+            spark, *[partial(append_batch, part(fresh), f"{store}/{name}", batch_id) for name, part in _TABLES.items()]
+        )
 
     of_topic = messages.where(F.col("topic") == topic.name)
     return of_topic.writeStream.option("checkpointLocation", f"{store}/checkpoint").foreachBatch(store_batch)

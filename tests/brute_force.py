@@ -185,7 +185,9 @@ def cascade(graph: Neighbours, initial: int, cumulative: bool = True) -> list[tu
     while falling and len(rows) <= 51:
         failed |= falling
         left = without(graph, failed)
-        rows.append((len(rows), len(falling), len(failed), len(left) / len(graph), largest_component(left) / len(graph)))
+        rows.append(
+            (len(rows), len(falling), len(failed), len(left) / len(graph), largest_component(left) / len(graph))
+        )
         for node in failed if cumulative else falling:
             for other in graph[node] - failed:
                 loads[other] += len(graph[node]) / len(graph[node] - failed)

@@ -36,7 +36,17 @@ def mixed(count: int, *columns: list) -> list[tuple]:
 
 EDGE_FILES = {
     "clean_one.txt": ["# 1 2", "", " \t", "1 2", "+2\t003 x", "3 1", "4 4", "-5 1", "2 1"],
-    "Ünï-çode 2nd.csv.gz": ["from,to", "1,,7", " 8 9", "9223372036854775808 1", "1.0 2", "7\xa08", "7", "١ ٢", " # a b"],
+    "Ünï-çode 2nd.csv.gz": [
+        "from,to",
+        "1,,7",
+        " 8 9",
+        "9223372036854775808 1",
+        "1.0 2",
+        "7\xa08",
+        "7",
+        "١ ٢",
+        " # a b",
+    ],
     "___.tsv": ["10 11", "11 12"],
     "notes.txt.bak": ["20 21"],
     "LOUD.TXT": ["22 23"],
@@ -103,8 +113,25 @@ PINGS = mixed(
     [-2.0, 1.5, 4.0, math.nan, None],
 )
 
-_PLACES = ["Ay", "AY (depot)-3", "ay\xa0\tdepot", "o'bee.st", "Cee", "Dee-1-2", "Eff", "Gee", "ord", "x", "деревня", "", None]
-_LOG = "Nodes: 1,200\r\n  total triangles found\xa0\nNodes: 7\nNodes: 1,200\nDensity:\n 1.2.3\nMax Degree:9\nAvg Degree: 2."
+_PLACES = [
+    "Ay",
+    "AY (depot)-3",
+    "ay\xa0\tdepot",
+    "o'bee.st",
+    "Cee",
+    "Dee-1-2",
+    "Eff",
+    "Gee",
+    "ord",
+    "x",
+    "деревня",
+    "",
+    None,
+]
+_LOG = (
+    "Nodes: 1,200\r\n  total triangles found\xa0\nNodes: 7\nNodes: 1,200\n"
+    "Density:\n 1.2.3\nMax Degree:9\nAvg Degree: 2."
+)
 
 ROWS = {
     "social_edges": VILLAGE,
@@ -113,14 +140,44 @@ ROWS = {
     "feed_messages": MESSAGES + MESSAGES[::4],
     "gps_pings": PINGS,
     "engine_runs": [
-        (1, "relational", "clean-ONE.csv", [(" nodes ", "9"), ("nodes", " 1,200"), ("avg_degree", "2.01")], None, ["a", "", "a"], _LOG),
-        (1, "native", None, [(" ", "1"), (None, "2")], [("Extra", "1e1"), (None, "2"), ("TOTAL", "0")], [None, "a"], _LOG),
-        (2, "relational", "?.txt", [("edges", "3"), ("edges", None)], [("Z", "1"), ("TOTAL", "4"), ("TOTAL", "x")], None, None),
+        (
+            1,
+            "relational",
+            "clean-ONE.csv",
+            [(" nodes ", "9"), ("nodes", " 1,200"), ("avg_degree", "2.01")],
+            None,
+            ["a", "", "a"],
+            _LOG,
+        ),
+        (
+            1,
+            "native",
+            None,
+            [(" ", "1"), (None, "2")],
+            [("Extra", "1e1"), (None, "2"), ("TOTAL", "0")],
+            [None, "a"],
+            _LOG,
+        ),
+        (
+            2,
+            "relational",
+            "?.txt",
+            [("edges", "3"), ("edges", None)],
+            [("Z", "1"), ("TOTAL", "4"), ("TOTAL", "x")],
+            None,
+            None,
+        ),
         (2, "native", "x", None, [("Y", "1"), (" Z", "3"), ("Z", "2"), ("TOTAL", "2")], [], "COMPLETE"),
         (3, "other", "x", [("nodes", "1")], [("Q", "1")], ["a"], _LOG),
     ],
     "bus_stops": mixed(
-        60, [None, *range(98, 135)], ["North", " north", "", "Ünter", None], ["1.5", " 2 ", "-3e0", "1,5", None], ["7", "8.25", "NaN"]
+        60, [None, *range(98, 135)], ["North", " north", "", "Ünter", None], [
+            "1.5",
+            " 2 ",
+            "-3e0",
+            "1,5",
+            None,
+        ], ["7", "8.25", "NaN"]
     ),
     "route_stops": mixed(
         120,
@@ -134,7 +191,18 @@ ROWS = {
     ),
     "bus_capacity": mixed(9, ["A", "a", "B", "C", None], ["Town", None], [30, None]),
     "timetable": [
-        *mixed(25, ["t", None], _PLACES[:5], _PLACES, ["", "Night", None], [None], ["", None], ["9:00"], ["s"], ["b/1", "B 1", "", None]),
+        *mixed(
+            25,
+            ["t", None],
+            _PLACES[:5],
+            _PLACES,
+            ["", "Night", None],
+            [None],
+            ["", None],
+            ["9:00"],
+            ["s"],
+            ["b/1", "B 1", "", None],
+        ),
         *[("t", f"Hop {hop}", f"Hop {hop + 1}", None, None, None, None, None, "far") for hop in range(5)],
     ],
     "place_aliases": [("ay depot", "Cee"), ("cee", "Ay")],

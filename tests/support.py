@@ -32,7 +32,11 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Sorted by the exact values first, so that rounding noise in floats rarely changes the order."""
 
     def key(row: tuple) -> tuple:
-        exact = [repr(value.timestamp() if isinstance(value, datetime) else value) for value in row if not isinstance(value, float)]
+        exact = [
+            repr(value.timestamp() if isinstance(value, datetime) else value)
+            for value in row
+            if not isinstance(value, float)
+        ]
         return exact, [math.inf if math.isnan(value) else round(value, 7) for value in row if isinstance(value, float)]
 
     return sorted(map(tuple, rows), key=key)
@@ -43,7 +47,9 @@ def is_close(actual, expected, tolerance: float) -> bool:
         both_nan = math.isnan(actual) and math.isnan(expected)
         return both_nan or math.isclose(actual, expected, rel_tol=tolerance, abs_tol=1e-12)
     if isinstance(actual, list | tuple) and isinstance(expected, list | tuple):
-        return len(actual) == len(expected) and all(is_close(*pair, tolerance) for pair in zip(actual, expected, strict=True))
+        return len(actual) == len(expected) and all(
+            is_close(*pair, tolerance) for pair in zip(actual, expected, strict=True)
+        )
     return actual == expected
 
 

@@ -26,11 +26,17 @@ def test_integers_are_ascii_digits_within_64_bits(check):
 
 def test_decimals_are_finite_and_plain(check):
     readable = {"1.": 1.0, "-.5": -0.5, "+2E-1": 0.2}
-    check(numbers.parse_decimal, readable | dict.fromkeys(["NaN", "Infinity", "1e999", "1f", "0x1p3", "1,5", ".", None]))
+    check(
+        numbers.parse_decimal, readable | dict.fromkeys(["NaN", "Infinity", "1e999", "1f", "0x1p3", "1,5", ".", None])
+    )
 
 
 def test_numbers_are_shown_with_commas_and_few_decimals(check):
-    check(numbers.display_number, {1200000.0: "1,200,000", 0.0: "0", 87.3820: "87.382", 0.01082: "0.0108", None: "N/A"}, "double")
+    check(
+        numbers.display_number,
+        {1200000.0: "1,200,000", 0.0: "0", 87.3820: "87.382", 0.01082: "0.0108", None: "N/A"},
+        "double",
+    )
 
 
 def test_strip_and_squeeze_know_unicode_white_space(check):
@@ -47,17 +53,31 @@ def test_route_names_split_at_the_first_arrow(check):
 
 
 def test_times_without_an_offset_are_utc(check):
-    readable = {"2025-05-05 10:00:00": utc("2025-05-05 10:00"), "2025-05-05T10:00:00.25-04:30": utc("2025-05-05 14:30:00.25")}
-    check(times.parse_timestamp, readable | dict.fromkeys(["2025-02-30 10:00:00", "2025-05-05 24:00:00", "2025-05-05", "now"]))
+    readable = {
+        "2025-05-05 10:00:00": utc("2025-05-05 10:00"),
+        "2025-05-05T10:00:00.25-04:30": utc("2025-05-05 14:30:00.25"),
+    }
+    check(
+        times.parse_timestamp,
+        readable | dict.fromkeys(["2025-02-30 10:00:00", "2025-05-05 24:00:00", "2025-05-05", "now"]),
+    )
     check(times.utc_hour, {utc("2025-05-05 23:59:59"): 23, utc("1969-12-31 22:59:59.5"): 22}, "timestamp")
 
 
 def test_great_circles_along_the_equator(check):
     zero = F.lit(0.0)
-    check(lambda lon: geo.great_circle_km(zero, zero, zero, lon), {0.0: 0.0, 1.0: math.pi * 6371 / 180, 180.0: math.pi * 6371, None: None}, "double")
+    check(
+        lambda lon: geo.great_circle_km(zero, zero, zero, lon),
+        {0.0: 0.0, 1.0: math.pi * 6371 / 180, 180.0: math.pi * 6371, None: None},
+        "double",
+    )
 
 
 def test_class_limits(check):
     check(geo.map_zoom, {6.01: 5.2, 6.0: 5.8, 0.11: 11.0, 0.1: 12.2}, "double")
     check(buses.delay_class, {4.0: "Delayed", 1.5: "Moderate", 1.49: "On Time"}, "double")
-    check(buses.speed_category, {0.0: "unclassified", 20.0: "low", 60.0: "high", 61.0: "unclassified", None: "unclassified"}, "double")
+    check(
+        buses.speed_category,
+        {0.0: "unclassified", 20.0: "low", 60.0: "high", 61.0: "unclassified", None: "unclassified"},
+        "double",
+    )

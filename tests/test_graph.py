@@ -54,7 +54,9 @@ def test_components_of_subgraphs_stay_apart_when_contracted(graph_of, frame):
 def test_landmark_distances_and_their_maps(village, any_limits):
     searches = {landmark: brute_force.hops_from(VILLAGE, landmark) for landmark in (2**62, 61)}
     distances = paths.landmark_distances(village, list(searches))
-    assert_rows(distances, [(node, landmark, hops) for landmark in searches for node, hops in searches[landmark].items()])
+    assert_rows(
+        distances, [(node, landmark, hops) for landmark in searches for node, hops in searches[landmark].items()]
+    )
     maps = by_key(paths.distance_maps(village, distances), "id", "distances")
     assert (maps[50], maps[60], maps[2**63 - 1]) == ([(2**62, 1)], [(61, 1)], [])
 
@@ -91,7 +93,9 @@ def test_core_numbers(village, any_limits):
 
 
 def test_each_triangle_is_found_once(village):
-    closed = [trio for trio in combinations(sorted(VILLAGE), 3) if all(b in VILLAGE[a] for a, b in combinations(trio, 2))]
+    closed = [
+        trio for trio in combinations(sorted(VILLAGE), 3) if all(b in VILLAGE[a] for a, b in combinations(trio, 2))
+    ]
     assert_rows([tuple(sorted(corners)) for corners in rows_of(triangles(village))], closed)
 
 

@@ -11,7 +11,13 @@ from hopline.plans import graph_comparison, graph_studies, graph_suite
 from tests import brute_force
 from tests.support import assert_rows, by_key, read_csv_rows, rows_of
 
-TIMETABLE = 'trip_id,origin,destination,service_type,batch_id\nt,Ay,Bee,,x/1\nt,Ay,Bee,,x/1\nt,Ay,Bee,"",x/1\nu,Cee,Dee,Night,\n'
+TIMETABLE = """\
+trip_id,origin,destination,service_type,batch_id
+t,Ay,Bee,,x/1
+t,Ay,Bee,,x/1
+t,Ay,Bee,"",x/1
+u,Cee,Dee,Night,
+"""
 STOPS = "stop_id,stop_name,latitude,longitude\n101,North,1,2\n101,North,1,2\n105,Mid,n/a,2\n130,South,3,4\n140,,5,6\n"
 FORECASTS = "Stop,Prediction\nNorth,7\nSouth,n/a\n"
 
@@ -60,7 +66,9 @@ def test_graph_analytics_replaces_its_outputs(hopline, put, tmp_path):
     assert hopline("graph-analytics", tmp_path / "in", out) == 0
     assert figures(out / "summary").items() >= {"nodes": "5", "triangles": "1", "largest_component": "3"}.items()
     assert column(out / "top_ranks", "id") == column(out / "top_triangles", "id") == ["1", "2", "3", "8", "9"]
-    assert sorted(column(out / "degrees", "id")) == sorted(column(out / "communities", "id")) == ["1", "2", "3", "8", "9"]
+    assert sorted(column(out / "degrees", "id")) == sorted(
+        column(out / "communities", "id")
+    ) == ["1", "2", "3", "8", "9"]
     assert figures(out / "component_sizes") == {"1": "3", "8": "2"}
     assert len(read_csv_rows(out / "landmark_distances")) == 9
     assert len(figures(out / "timings")) == 8
@@ -79,7 +87,9 @@ def test_the_comparison_keeps_other_reports_and_survives_a_failed_side(hopline,
     assert report["metrics"][0].items() >= {"relational_value": 3, "status": "framework-specific"}.items()
     assert "0 of 0 comparable metrics match" in (folder / "comparison.txt").read_text()
     assert "ZeroDivisionError" in (folder / "native.error.log").read_text()
-    assert read_csv_rows(folder / "refused_files") == [{"file_name": "bad.txt", "bad_lines": "1", "first_bad_line": "2"}]
+    assert read_csv_rows(folder / "refused_files") == [
+        {"file_name": "bad.txt", "bad_lines": "1", "first_bad_line": "2"}
+    ]
     assert other.read_text() == "earlier report"
 
 
@@ -108,7 +118,9 @@ def test_the_suite_hands_results_on_and_goes_on_after_failures(village, tmp_path
     exported = read_csv_rows(tmp_path / "graph_export_job/nodes")
     assert_rows([(int(node["id"]), float(node["influence"])) for node in exported], influence.items())
     assignment = read_csv_rows(tmp_path / "community_job/assignment")
-    assert {node["id"]: node["community"] for node in exported} == {row["node_id"]: row["community_id"] for row in assignment}
+    assert {node["id"]: node["community"] for node in exported} == {
+        row["node_id"]: row["community_id"] for row in assignment
+    }
 
 
 def test_loaded_edges_can_be_exported_without_earlier_results(hopline, put, tmp_path):
@@ -146,7 +158,10 @@ def test_deduplication_tells_null_from_empty_and_can_run_on_its_own_output(hopli
 def test_the_audit_stores_each_batch_apart(hopline, put, tmp_path):
     assert hopline("timetable-audit", put("timetable.csv", TIMETABLE), tmp_path) == 0
     assert len(list((tmp_path / "cleaned").glob("batch=*"))) == 2
-    assert sorted(tuple(row.values()) for row in read_csv_rows(tmp_path / "audit")) == [("", "1", "1", "1", "1"), ("x/1", "3", "2", "1", "0")]
+    assert sorted(tuple(row.values()) for row in read_csv_rows(tmp_path / "audit")) == [
+        ("", "1", "1", "1", "1"),
+        ("x/1", "3", "2", "1", "0"),
+    ]
 
 
 def test_the_refresh_goes_on_after_a_failed_job_and_storing_appends(hopline, put, stored, tmp_path, caplog):
@@ -168,7 +183,9 @@ def test_the_place_cache_only_grows_and_missing_cities_get_resolved(hopline, put
     assert [entry[:2] for entry in first] == [(1, "Ay"), (2, "Bee")]
     assert stored("missing") == [("Cee",), ("Dee",)]
 
-    assert hopline("gazetteer", timetable, tmp_path, "--coordinates", put("second.csv", "city,lat,lon\nAy,8,8\nDee,3,4\n")) == 0
+    assert hopline(
+        "gazetteer", timetable, tmp_path, "--coordinates", put("second.csv", "city,lat,lon\nAy,8,8\nDee,3,4\n")
+    ) == 0
     assert stored("cache")[:2] == first
     assert stored("cache", "entry_no", "city")[2:] == [(3, "Cee"), (4, "Dee")]
     assert stored("missing") == []
@@ -179,7 +196,9 @@ def test_the_dashboard_falls_back_on_provided_routes_and_takes_stops_from_them(h
     unusable = put("timetable.csv", "origin\nAy\n")
     inputs = "--route-stops", provided, "--timetable", unusable, "--legacy-forecasts", put("forecasts.csv", FORECASTS)
     assert hopline("dashboard", tmp_path / "out", *inputs) == 0
-    assert stored("out/route_catalog", "route_source", "route_label", "trip_count") == [("provided", "Start -> End [R101]", 1)]
+    assert stored("out/route_catalog", "route_source", "route_label", "trip_count") == [
+        ("provided", "Start -> End [R101]", 1)
+    ]
     assert stored("out/stop_names") == [(1, "Start"), (2, "End")]
     assert stored("out/forecasts") == [("North", 7.0)]
     assert stored("out/readings") == stored("out/ranks") == []
@@ -188,7 +207,12 @@ def test_the_dashboard_falls_back_on_provided_routes_and_takes_stops_from_them(h
 def test_the_dashboard_strings_stops_together_when_there_are_no_routes(hopline, put, stored, tmp_path):
     assert hopline("dashboard", tmp_path / "out", "--bus-stops", put("stops.csv", STOPS)) == 0
     assert stored("out/route_catalog", "stop_count", "origin_city", "destination_city") == [(3, "North", "Stop-140")]
-    assert figures(tmp_path / "out/summary") == {"route_source": "fallback", "routes": "1", "located_cities": "0", "skipped_routes": "0"}
+    assert figures(tmp_path / "out/summary") == {
+        "route_source": "fallback",
+        "routes": "1",
+        "located_cities": "0",
+        "skipped_routes": "0",
+    }
 
 
 def test_the_gps_report_reads_exports_with_different_headers(hopline, put, tmp_path):

@@ -10,7 +10,9 @@ from hopline.operators.ordering import first_rows, numbered, sequenced
 from tests.support import assert_rows, rows_of
 
 # One group holds most of the rows, and most of those are copies of one row.
-ROWS = [("hot", 5)] * 60 + [("hot", value) for value in range(20)] + [("warm", value) for value in range(9)] + [("lone", 1)]
+ROWS = [("hot", 5)] * 60 + [("hot", value) for value in range(20)] + [
+    ("warm", value) for value in range(9)
+] + [("lone", 1)]
 
 
 @pytest.fixture
@@ -41,18 +43,29 @@ def test_sequences_run_on_across_blocks(skewed, any_limits):
     for key, members in groupby(sorted(ROWS), key=lambda row: row[0]):
         values = [value for _, value in members]
         padded = [None, *values, None]
-        expected += [(key, n, len(values), values[0], values[-1], *padded[n - 1 : n + 2]) for n in range(1, len(values) + 1)]
+        expected += [
+            (key, n, len(values), values[0], values[-1], *padded[n - 1 : n + 2]) for n in range(1, len(values) + 1)
+        ]
     found = sequenced(skewed, "key", ["value"], carry=["value"])
-    assert_rows(found.selectExpr("key", "position", "length", "head.value h", "tail.value t", "before.value b", "value", "after.value a"), expected)
+    assert_rows(
+        found.selectExpr(
+            "key", "position", "length", "head.value h", "tail.value t", "before.value b", "value", "after.value a"
+        ),
+        expected,
+    )
 
 
 def test_salting_changes_no_total_or_offset(frame):
     rows = frame([(n, key, value + 1) for n, (key, value) in enumerate(ROWS)], "id bigint, key string, size int")
     sizes = Counter(key for key, _ in ROWS)
-    assert_rows(with_group_size(rows, "key", "members").select("key", "members"), [(key, sizes[key]) for key, _ in ROWS])
+    assert_rows(
+        with_group_size(rows, "key", "members").select("key", "members"), [(key, sizes[key]) for key, _ in ROWS]
+    )
 
     offsets = rows_of(with_offsets(rows, "key", F.col("size"), "start"), "key", "start", "size", "id")
-    assert offsets == rows_of(with_offsets(rows, "key", F.col("size"), "start", at_most=100), "key", "start", "size", "id")
+    assert offsets == rows_of(
+        with_offsets(rows, "key", F.col("size"), "start", at_most=100), "key", "start", "size", "id"
+    )
     ends = Counter()
     for key, start, size, _ in sorted(offsets):
         assert start == ends[key]

@@ -37,7 +37,9 @@ def answers(request, spark, data_dir):
         result = QUERIES[name](spark, data_dir)
         return result.columns, rows_of(result)
 
-    selected = dict.fromkeys(test.callspec.params["name"] for test in request.session.items if test.module is request.module)
+    selected = dict.fromkeys(
+        test.callspec.params["name"] for test in request.session.items if test.module is request.module
+    )
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(answer, name) for name in selected}
     pool.shutdown(cancel_futures=True)

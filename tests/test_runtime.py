@@ -15,12 +15,16 @@ from tests.support import rows_of
 
 def session_without_checkpoint_folder(master: str, settings: dict) -> SimpleNamespace:
     chosen = []
-    context = SimpleNamespace(master=master, setCheckpointDir=chosen.append, getCheckpointDir=lambda: next(iter(chosen), None))
+    context = SimpleNamespace(
+        master=master, setCheckpointDir=chosen.append, getCheckpointDir=lambda: next(iter(chosen), None)
+    )
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    assert shared_folder(session_without_checkpoint_folder("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
+    assert shared_folder(
+        session_without_checkpoint_folder("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
+    ) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session_without_checkpoint_folder("yarn", {}))
 
@@ -33,7 +37,12 @@ def test_a_loop_keeps_the_callers_settings_and_removes_only_its_own_checkpoints(
     callers = spark.range(5).checkpoint()
     before = checkpoints()
     with Loop(spark, partitions=2) as loop:
-        settled = loop.settle(loop.enter(callers), lambda state: state.withColumn("id", F.greatest(F.col("id") - 1, F.lit(0))), "id > 0", stride=1)
+        settled = loop.settle(
+            loop.enter(callers),
+            lambda state: state.withColumn("id", F.greatest(F.col("id") - 1, F.lit(0))),
+            "id > 0",
+            stride=1,
+        )
         assert len(checkpoints() - before) == 1
         loop.release(callers)
         result = loop.result(settled)

@@ -47,7 +47,10 @@ def test_a_folder_without_datasets_is_an_error(spark, tmp_path):
 
 
 def test_a_lenient_load_skips_what_it_cannot_read(edge_lines):
-    assert_rows(edge_lists.load_graph(edge_lines).edges, [(-5, 1, 1), (1, 2, 1), (1, 3, 1), (1, 7, 1), (2, 3, 1), (10, 11, 1), (11, 12, 1)])
+    assert_rows(
+        edge_lists.load_graph(edge_lines).edges,
+        [(-5, 1, 1), (1, 2, 1), (1, 3, 1), (1, 7, 1), (2, 3, 1), (10, 11, 1), (11, 12, 1)],
+    )
 
 
 def test_a_strict_load_names_the_file_and_the_line(edge_lines):
@@ -80,7 +83,10 @@ def test_a_very_long_quoted_line_is_read_whole(csv_lines):
 
 
 def test_even_an_unusable_current_forecast_file_hides_the_legacy_ones(csv_lines):
-    legacy = {"forecasts/legacy/a.csv": ["stop,prediction", "Old,1"], "forecasts/current/a.txt": ["stop,prediction", "Draft,2"]}
+    legacy = {
+        "forecasts/legacy/a.csv": ["stop,prediction", "Old,1"],
+        "forecasts/current/a.txt": ["stop,prediction", "Draft,2"],
+    }
     assert rows_of(exports.latest_forecasts(csv_lines(legacy))) == [("Old", 1.0)]
     assert rows_of(exports.latest_forecasts(csv_lines(legacy | {"forecasts/current/b.csv": ["other"]}))) == []
 
@@ -89,12 +95,18 @@ def test_feed_values_keep_their_json_types(frame):
     decoded = feed.decode(frame(odd_tables.ROWS["feed_messages"], odd_tables.SCHEMAS["feed_messages"]), feed.SCHEDULE)
     stored = by_key(feed.accepted(decoded), "message_id", "route", "recommended_buses", "predicted_demand", "decision")
     assert stored == dict.fromkeys(range(200, 207), (None,) * 4) | {204: (None, -3, None, 'a"bä')}
-    assert by_key(feed.rejected(decoded), "message_id", "reason") == dict.fromkeys(range(207, 218), "no complete JSON object")
+    assert by_key(feed.rejected(decoded), "message_id", "reason") == dict.fromkeys(
+        range(207, 218), "no complete JSON object"
+    )
 
 
 def test_csv_results_come_back_unchanged(spark, frame, tmp_path):
     schema = "id bigint, name string, score double, seen timestamp"
-    rows = [(2**63 - 1, ' padded, "quoted"\nand\\broken ', 0.1 + 0.2, utc("2025-05-05 01:02:03.000004")), (2, "", None, None), (3, None, 1e-300, None)]
+    rows = [
+        (2**63 - 1, ' padded, "quoted"\nand\\broken ', 0.1 + 0.2, utc("2025-05-05 01:02:03.000004")),
+        (2, "", None, None),
+        (3, None, 1e-300, None),
+    ]
     write_csv(frame(rows, schema), str(tmp_path / "out"))
     assert_rows(read_csv(spark, str(tmp_path / "out"), schema, multi_line=True), rows, tolerance=0)
 

@@ -16,7 +16,14 @@ def stops_with(frame):
 
 
 def test_place_names_are_cleaned_and_looked_up_once(frame):
-    cities = {"AY (depot)-3": "Cee", "cee": "Ay", "dee-1-2 ": "Dee-1", "o'bee.st": "O'Bee St", "B.C.": "", "деревня": ""}
+    cities = {
+        "AY (depot)-3": "Cee",
+        "cee": "Ay",
+        "dee-1-2 ": "Dee-1",
+        "o'bee.st": "O'Bee St",
+        "B.C.": "",
+        "деревня": "",
+    }
     trips = frame([(name, None) for name in cities], "origin string, destination string")
     aliases = frame(odd_tables.ROWS["place_aliases"], SCHEMAS["place_aliases"])
     assert by_key(places.place_names(trips, aliases), "raw_name", "city") == cities
@@ -25,13 +32,17 @@ def test_place_names_are_cleaned_and_looked_up_once(frame):
 def test_a_search_without_hits_shows_all_routes(frame):
     trips = frame([("Ay", "Évorn"), ("Ay", "Bee"), ("Bee", "Évorn")], "origin string, destination string")
     all_routes = timetable.city_routes(trips, frame([], SCHEMAS["place_aliases"]))
-    assert rows_of(timetable.search_routes(all_routes, "Ay", "^éVO"), "route_name", "matched") == [("Ay -> Évorn", True)]
+    assert rows_of(
+        timetable.search_routes(all_routes, "Ay", "^éVO"), "route_name", "matched"
+    ) == [("Ay -> Évorn", True)]
     assert rows_of(timetable.search_routes(all_routes, "Ay", "nowhere"), "matched") == [(False,)] * 3
     assert rows_of(timetable.search_routes(all_routes), "matched") == [(True,)] * 3
 
 
 def test_stops_may_use_other_headers_but_need_coordinates(frame):
-    raw = frame([("7", None, " 1.5", 2.0), ("x", "Bad id", "1", 2.0)], "STOP_ID string, Name string, ` Lat` string, LON double")
+    raw = frame(
+        [("7", None, " 1.5", 2.0), ("x", "Bad id", "1", 2.0)], "STOP_ID string, Name string, ` Lat` string, LON double"
+    )
     assert rows_of(stops.normalize_stops(raw)) == [(7, "Stop-7", 1.5, 2.0)]
     assert rows_of(stops.normalize_stops(raw.drop("LON"))) == []
 
@@ -52,14 +63,24 @@ def test_oversized_routes_and_buses_are_split_without_changing_results(frame, lo
 
 
 def test_a_looped_route_leads_back_toward_its_first_stop(frame):
-    points = frame([("L", 1, "A", 0.0, 0.0), ("L", 2, "B", 4.0, 0.0)], "route_id string, seq int, stop_name string, lat double, lon double")
+    points = frame(
+        [("L", 1, "A", 0.0, 0.0), ("L", 2, "B", 4.0, 0.0)],
+        "route_id string, seq int, stop_name string, lat double, lon double",
+    )
     columns = "point_no", "next_stop_idx", "lat"
     assert rows_of(geometry.densify(points, 2), *columns) == [(0, 1, 0.0), (1, 1, 2.0), (2, 1, 4.0)]
-    assert rows_of(geometry.densify(points, 2, loop=True), *columns) == [(0, 1, 0.0), (1, 1, 2.0), (2, 0, 4.0), (3, 0, 2.0)]
+    assert rows_of(geometry.densify(points, 2, loop=True), *columns) == [
+        (0, 1, 0.0),
+        (1, 1, 2.0),
+        (2, 0, 4.0),
+        (3, 0, 2.0),
+    ]
 
 
 def test_an_excerpt_wraps_around_and_leaves_short_routes_whole(frame):
-    calls = [(route, seq, f"S{seq}", 0.0, 0.0) for route, length in (("long", 5), ("short", 2)) for seq in range(length)]
+    calls = [
+        (route, seq, f"S{seq}", 0.0, 0.0) for route, length in (("long", 5), ("short", 2)) for seq in range(length)
+    ]
     points = frame(calls, "route_id string, seq int, stop_name string, lat double, lon double")
     excerpts = rows_of(geometry.route_excerpts(points, start=3, count=3), "route_id", "point_no", "seq")
     assert excerpts == [("long", 1, 3), ("long", 2, 4), ("long", 3, 0), ("short", 1, 0), ("short", 2, 1)]
@@ -67,8 +88,12 @@ def test_an_excerpt_wraps_around_and_leaves_short_routes_whole(frame):
 
 @pytest.mark.parametrize(("visited", "order"), [([3, 9, 1], [3, 1, 2]), ([3, 9], [1, 2, 3])])
 def test_the_fallback_route_needs_two_visited_stops(frame, stops_with, visited, order):
-    visits = frame([("L", seq, stop_id) for seq, stop_id in enumerate(visited)], "route_id string, seq int, stop_id bigint")
-    assert rows_of(routes.fallback_route(stops_with([1, 2, 3]), visits), "seq", "stop_id") == list(enumerate(order, start=1))
+    visits = frame(
+        [("L", seq, stop_id) for seq, stop_id in enumerate(visited)], "route_id string, seq int, stop_id bigint"
+    )
+    assert rows_of(routes.fallback_route(stops_with([1, 2, 3]), visits), "seq", "stop_id") == list(
+        enumerate(order, start=1)
+    )
 
 
 def test_feeder_routes_need_four_stops(stops_with):
@@ -90,13 +115,18 @@ def test_chain_distances_run_both_ways_from_a_known_source(stops_with):
     assert rows_of(chain.analyse_chain(linked, 6), "distance_from_source") == [(2**63 - 1,)] * 3
 
 
-@pytest.mark.parametrize(("source", "target", "path"), [(4, 8, [4, 6, 8]), (3, 2, [0, 2]), (38, 99, [38, 40]), (8, 4, [])])
+@pytest.mark.parametrize(
+    ("source", "target", "path"), [(4, 8, [4, 6, 8]), (3, 2, [0, 2]), (38, 99, [38, 40]), (8, 4, [])]
+)
 def test_a_chain_path_falls_back_on_default_ends(stops_with, source, target, path):
     assert rows_of(chain.chain_path(stops_with(range(0, 60, 2)), source, target)) == list(enumerate(path, start=1))
 
 
 def test_a_histogram_of_equal_speeds_widens_its_range(frame):
-    assert rows_of(traffic.speed_histogram(frame([(7.0,)] * 3, "speed double"), bins=2)) == [(1, 6.5, 7.0, 0), (2, 7.0, 7.5, 3)]
+    assert rows_of(traffic.speed_histogram(frame([(7.0,)] * 3, "speed double"), bins=2)) == [
+        (1, 6.5, 7.0, 0),
+        (2, 7.0, 7.5, 3),
+    ]
     assert rows_of(traffic.speed_histogram(frame([(None,)], "speed double"))) == []
 
 
