@@ -25,7 +25,7 @@ from hopline.runtime.storage import materialize
 from hopline.session import build_session
 from hopline.sources import edge_lists, exports, feed
 from hopline.sources.csv_folder import read_csv_lines
-from hopline.sources.sinks import ServingStore, write_csv, write_parquet
+from hopline.sources.sinks import ServingStore, replace_table, write_csv, write_parquet
 from hopline.sources.tables import SCHEMAS, or_empty, read_optional, read_table
 from hopline.streaming import fleet, inputs
 from hopline.streaming.ingest import ingest
@@ -251,7 +251,7 @@ def _stream_track(spark, table, pings, store, interval):
 def _query(spark, name, data_dir, output):
     """Run a ready-made query on a folder of Parquet tables, storing its rows if --output is given."""
     rows = find_queries()[name](spark, data_dir)
-    return write_parquet(rows, output) if output else rows
+    return replace_table(rows, output) if output else rows
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -261,7 +261,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("hopline").setLevel(logging.INFO)
     try:
         result = arguments.pop("function")(SparkSession.getActiveSession() or build_session(), **arguments)
-    except (FileNotFoundError, TooFewPairsError) as error:
+    except (FileNotFoundError, FileExistsError, TooFewPairsError) as error:
         print(f"hopline: {error}", file=sys.stderr)
         return 1
     if result is not None:

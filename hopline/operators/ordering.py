@@ -17,7 +17,7 @@ Order = Sequence[Column | str]
 # The largest k for Spark's top-k operator, which merges k rows of every partition in one task.
 MAX_TOP_K = 10_000
 # The largest group that a window may sort in one task.
-MAX_WINDOW_ROWS = 500_000
+MAX_WINDOW_ROWS = 250_000
 # If more groups than this are too large, all are treated as if they were.
 _MAX_LISTED_KEYS = 1_000
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.

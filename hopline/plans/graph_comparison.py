@@ -16,12 +16,8 @@ from hopline.runtime.storage import small_frame
 from hopline.sources.edge_lists import dataset_slug, parse_pairs
 from hopline.sources.results import TIMINGS_SCHEMA, read_figures
 from hopline.sources.sinks import write_parquet
+from hopline.sources.tables import SCHEMAS
 
-RUN_SCHEMA = (
-    "run_id bigint, engine_name string, dataset_file string, "
-    "summary array<struct<metric string, metric_value string>>, "
-    "timings array<struct<stage string, time_seconds string>>, top_nodes array<string>, log_text string"
-)
 # These analyses write the clustering coefficients under shorter names than older saved runs have.
 _TOLERANCES = {metric.removesuffix("_coeff"): tolerance for metric, tolerance in comparison.TOLERANCES.items()}
 
@@ -40,7 +36,7 @@ def compare_analyses(lines: DataFrame, dataset_name: str, reports: str) -> DataF
         attempt(spark, "native", lambda: deep_analysis(lines, f"{folder}/native"), folder),
     ]
     saved = [(1, side.name, dataset_name, *_written_by(spark, side, folder), side.log_text) for side in outcomes]
-    runs = write_parquet(small_frame(spark, saved, RUN_SCHEMA).coalesce(1), f"{folder}/engine_runs")
+    runs = write_parquet(small_frame(spark, saved, SCHEMAS["engine_runs"]).coalesce(1), f"{folder}/engine_runs")
 
     metrics = comparison.compare_metrics(runs, _TOLERANCES)
     report = _report(dataset_name, outcomes, metrics, runs)

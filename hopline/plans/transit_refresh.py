@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from hopline.operators.transit.chain import chain_links, stop_chain
 from hopline.plans.steps import attempt, write_status
 from hopline.runtime import files
-from hopline.runtime.storage import materialize, observed, small_frame
+from hopline.runtime.storage import observed, small_frame
 from hopline.sources.results import RANKS_SCHEMA
-from hopline.sources.sinks import ServingStore, write_csv_tables, write_parquet
+from hopline.sources.sinks import ServingStore, replace_table, write_csv_tables
 from hopline.sources.tables import read_optional
 
 log = logging.getLogger(__name__)
@@ -26,9 +26,7 @@ def deduplicate(rows: DataFrame, output: str) -> DataFrame:
     watched, observation = observed(
         counted, {"rows_in": F.coalesce(F.sum("_copies"), F.lit(0)), "rows_out": F.count("*")}
     )
-    distinct = watched.drop("_copies")
-    # An earlier output may be this run's input, so it must be read in full before it is replaced.
-    stored = write_parquet(materialize(distinct) if files.exists(rows.sparkSession, output) else distinct, output)
+    stored = replace_table(watched.drop("_copies"), output)
     log.info("Read %(rows_in)d rows and kept %(rows_out)d", observation.get)
     return stored
 

@@ -39,6 +39,15 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def holds_only_part_files(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder with nothing in it but what Spark writes for a table."""
+    system, location = locate(spark, path)
+    sparks_own = spark._jvm.org.apache.hadoop.fs.GlobFilter("{part-*,_SUCCESS,_temporary}")
+    return system.isDirectory(location) and len(system.listStatus(location, sparks_own)) == len(
+        system.listStatus(location)
+    )
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one short text file, such as a log or a report."""
     system, location = locate(spark, path)

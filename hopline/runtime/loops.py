@@ -16,6 +16,8 @@ Step = Callable[[DataFrame], DataFrame]
 # A task with fewer rows costs more to start than to run; one with more may outgrow its memory.
 MIN_PARTITION_ROWS = 20_000
 MAX_PARTITION_ROWS = 2_000_000
+# Beyond this, keeping track of the shuffle blocks costs more than larger tasks do.
+MAX_PARTITIONS = 200_000
 
 # A checkpoint only remembers its hash partitioning when adaptive execution is off, and size
 # estimates mean nothing after a few iterations. Loops therefore choose their joins themselves.
@@ -36,7 +38,7 @@ _LOOP_SETTINGS = {
 def partitions_for(spark: SparkSession, rows: int) -> int:
     """How many partitions keep the cores busy with ``rows`` rows without overfilling a task."""
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_PARTITION_ROWS))
-    return max(2, worthwhile, math.ceil(rows / MAX_PARTITION_ROWS))
+    return max(2, worthwhile, min(MAX_PARTITIONS, math.ceil(rows / MAX_PARTITION_ROWS)))
 
 
 @functools.lru_cache(maxsize=32)

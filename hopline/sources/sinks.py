@@ -5,7 +5,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hopline.runtime import files
 from hopline.runtime.parallel import run_together
+from hopline.runtime.storage import materialize
 
 # Times keep their microseconds, which Spark's text formats drop by default.
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -41,6 +43,16 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Like :func:`write_parquet`, for a path that a user chose. Only an earlier table there is ever replaced."""
+    if not files.exists(rows.sparkSession, path):
+        return write_parquet(rows, path)
+    if not files.holds_only_part_files(rows.sparkSession, path):
+        raise FileExistsError(f"{path} holds something other than an earlier output")
+    # The earlier table may be what the rows come from, so they are computed in full before it goes.
+    return write_parquet(materialize(rows), path)
+
+
 @dataclass(frozen=True)
 class ServingStore:
     """The named tables that applications read: one folder each, in any format that Spark can write."""

@@ -155,6 +155,13 @@ def test_deduplication_tells_null_from_empty_and_can_run_on_its_own_output(hopli
     assert stored("out", "service_type") == [("",), ("Night",), (None,)]
 
 
+def test_a_folder_with_other_files_is_never_replaced(hopline, put, tmp_path, capsys):
+    timetable = put("timetable.csv", TIMETABLE)
+    assert hopline("timetable-dedup", timetable, tmp_path) == hopline("timetable-dedup", timetable, timetable) == 1
+    assert "other than an earlier output" in capsys.readouterr().err
+    assert timetable.read_text() == TIMETABLE
+
+
 def test_the_audit_stores_each_batch_apart(hopline, put, tmp_path):
     assert hopline("timetable-audit", put("timetable.csv", TIMETABLE), tmp_path) == 0
     assert len(list((tmp_path / "cleaned").glob("batch=*"))) == 2

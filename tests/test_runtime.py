@@ -6,11 +6,13 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from hopline.operators.graph.pagerank import pagerank
 from hopline.plans.steps import attempt
 from hopline.runtime.loops import Loop
 from hopline.runtime.parallel import run_together
 from hopline.runtime.storage import shared_folder
-from tests.support import rows_of
+from tests import brute_force
+from tests.support import assert_rows, rows_of
 
 
 def session_without_checkpoint_folder(master: str, settings: dict) -> SimpleNamespace:
@@ -52,6 +54,21 @@ def test_a_loop_keeps_the_callers_settings_and_removes_only_its_own_checkpoints(
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
 
 
+def test_a_loop_survives_losing_all_shuffle_files_and_cached_blocks(spark, village, monkeypatch):
+    environment, save = spark._jvm.org.apache.spark.SparkEnv.get(), Loop.save
+
+    def save_and_lose_the_executor(loop: Loop, rows):
+        saved = save(loop, rows)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
+            environment.blockManager().removeRdd(rdd_id)
+        return saved
+
+    monkeypatch.setattr(Loop, "save", save_and_lose_the_executor)
+    expected = brute_force.pagerank(brute_force.neighbours(brute_force.VILLAGE), 12)
+    assert_rows(pagerank(village, iterations=12), expected.items())
+
+
 def test_tasks_run_together_return_in_order_and_pass_errors_on(spark):
     assert run_together(spark, spark.range(3).count, lambda: "second") == [3, "second"]
     with pytest.raises(ZeroDivisionError):

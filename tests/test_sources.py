@@ -6,19 +6,19 @@ import pytest
 
 from hopline.sources import csv_folder, edge_lists, exports, feed, results
 from hopline.sources.sinks import ServingStore, write_csv
-from hopline.sources.tables import read_csv, read_optional, read_table
+from hopline.sources.tables import SCHEMAS, read_csv, read_optional, read_table
 from tests import odd_tables
 from tests.support import assert_rows, by_key, rows_of, utc
 
 
 @pytest.fixture
 def edge_lines(frame):
-    return frame(odd_tables.ROWS["edge_lines"], odd_tables.SCHEMAS["edge_lines"])
+    return frame(odd_tables.ROWS["edge_lines"], SCHEMAS["edge_lines"])
 
 
 @pytest.fixture
 def csv_lines(frame):
-    return lambda files: frame(odd_tables.as_lines(files), odd_tables.SCHEMAS["csv_lines"])
+    return lambda files: frame(odd_tables.as_lines(files), SCHEMAS["csv_lines"])
 
 
 def test_lines_are_numbered_through_splits_compression_and_odd_names(spark, tmp_path):
@@ -92,7 +92,7 @@ def test_even_an_unusable_current_forecast_file_hides_the_legacy_ones(csv_lines)
 
 
 def test_feed_values_keep_their_json_types(frame):
-    decoded = feed.decode(frame(odd_tables.ROWS["feed_messages"], odd_tables.SCHEMAS["feed_messages"]), feed.SCHEDULE)
+    decoded = feed.decode(frame(odd_tables.ROWS["feed_messages"], SCHEMAS["feed_messages"]), feed.SCHEDULE)
     stored = by_key(feed.accepted(decoded), "message_id", "route", "recommended_buses", "predicted_demand", "decision")
     assert stored == dict.fromkeys(range(200, 207), (None,) * 4) | {204: (None, -3, None, 'a"bä')}
     assert by_key(feed.rejected(decoded), "message_id", "reason") == dict.fromkeys(

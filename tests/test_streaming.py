@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from hopline.queries import streams_sql
 from hopline.runtime import files
 from hopline.sources import feed
+from hopline.sources.tables import SCHEMAS
 from hopline.streaming import fleet, ingest, stores
 from hopline.streaming.inputs import parquet_stream, run
 from tests import odd_tables
@@ -23,7 +24,7 @@ def deliver(spark, frame, tmp_path):
     inbox.mkdir()
 
     def process(job, table: str, rows: list[tuple]) -> None:
-        schema = odd_tables.SCHEMAS[table]
+        schema = SCHEMAS[table]
         pq.write_table(frame(rows, schema).toArrow(), inbox / f"{len(list(inbox.iterdir()))}.parquet")
         run(job(parquet_stream(spark, str(inbox), schema), str(tmp_path / "store")))
 
