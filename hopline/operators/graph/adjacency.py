@@ -1,8 +1,9 @@
 """Neighbour lists that stay in place while an algorithm's per-node state moves along them."""
 
+import threading
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopline.operators.graph.model import Graph
@@ -16,40 +17,78 @@ MAX_HUBS = 4_000_000
 MAX_BROADCAST_ARCS = 2_000_000
 
 
+class NeighbourLists:
+    """A graph's arcs, grouped by their first node, hash-partitioned and cached for as long as any loop uses them.
+
+    ``ordinary`` is ``(id, _list)``. A hub's list is in ``hubs`` instead, as rows ``(id, _shard, _list)`` that lie
+    in different partitions, and ``hub_shards`` says, in the hub's own partition, which shards it has.
+    """
+
+    def __init__(self, graph: Graph, arcs: DataFrame, partitions: int, hub_degree: int):
+        self.payload = [name for name in arcs.columns if name not in ("src", "dst")]
+        self.ordinary = self.hubs = self.hub_shards = None
+        self._graph, self._arcs, self._hub_degree = graph, arcs, hub_degree
+        self._store = Loop(graph.spark, partitions)
+        self._users, self._lock = 0, threading.Lock()
+
+    def open(self) -> None:
+        with self._lock:
+            if not self._users:
+                self._build()
+            self._users += 1
+
+    def close(self) -> None:
+        with self._lock:
+            self._users -= 1
+            if not self._users:
+                self._store.release(self.ordinary, self.hubs, self.hub_shards)
+
+    def _build(self) -> None:
+        graph, save = self._graph, self._store.save
+        arcs = self._store.enter(self._arcs).withColumnRenamed("src", "id")
+        entries = F.collect_list(F.struct("dst", *self.payload) if self.payload else "dst")
+        if graph.edge_count > self._hub_degree and graph.max_degree > self._hub_degree:
+            hubs = F.broadcast(graph.nodes.where(F.col("degree") > self._hub_degree).toDF("id", "_degree"))
+            shard = F.pmod(F.xxhash64("dst"), F.ceil(F.col("_degree") / MAX_LIST_LENGTH)).alias("_shard")
+            self.hubs = save(arcs.join(hubs, "id").groupBy("id", shard).agg(entries.alias("_list"))).cache()
+            self.hub_shards = save(self.hubs.select("id", "_shard").repartition("id")).cache()
+            arcs = arcs.join(hubs, "id", "left_anti")
+        # The null at the end of a list addresses the node itself.
+        self.ordinary = save(arcs.groupBy("id").agg(F.array_append(entries, None).alias("_list"))).cache()
+
+
 class Adjacency(Loop):
     """A loop over a graph. Its state has one row per node ``id``, or per ``lane`` and ``id``.
 
-    The lists are hash-partitioned by node once and cached, so an iteration shuffles only its
-    pre-aggregated messages. A hub's state is copied to the shards of its list, wherever they lie.
+    The state is partitioned like the neighbour lists, so an iteration shuffles only its pre-aggregated
+    messages. A hub's state is copied to the shards of its list, wherever they lie.
 
     ``lanes`` counts independent computations on the same graph, such as searches from different
     sources, numbered from 0. If the graph is small enough, its lists are then broadcast and the state
     is partitioned by lane, so that iterations need no shuffle at all.
 
     ``arcs`` replaces the graph's own; its columns besides ``src`` and ``dst`` go into the messages.
+    Without it, loops that run at the same time share their lists.
     """
 
     def __init__(self, graph: Graph, lanes: int | None = None, arcs: DataFrame | None = None):
         arc_count = 2 * graph.edge_count
         self.keys = ["id"] if lanes is None else ["lane", "id"]
+        self._graph = graph
         self._by_lane = (lanes or 1) > 1 and arc_count <= MAX_BROADCAST_ARCS
         partitions = partitions_for(graph.spark, arc_count * (lanes or 1))
         super().__init__(graph.spark, min(partitions, lanes) if self._by_lane else partitions)
 
-        self._graph = graph
-        arcs = self.enter(graph.arcs.select("src", "dst") if arcs is None else arcs).withColumnRenamed("src", "id")
-        self._payload = [name for name in arcs.columns if name not in ("id", "dst")]
-        entries = F.collect_list(F.struct("dst", *self._payload) if self._payload else "dst")
-        self._hub_lists = self._hub_shards = None
-        hub_degree = max(MAX_LIST_LENGTH, arc_count // MAX_HUBS)
-        if not self._by_lane and graph.edge_count > hub_degree and graph.max_degree > hub_degree:
-            hubs = F.broadcast(graph.nodes.where(F.col("degree") > hub_degree).selectExpr("id", "degree AS _degree"))
-            shard = F.pmod(F.xxhash64("dst"), F.ceil(F.col("_degree") / MAX_LIST_LENGTH)).alias("_shard")
-            self._hub_lists = self.save(arcs.join(hubs, "id").groupBy("id", shard).agg(entries.alias("_list"))).cache()
-            self._hub_shards = self.save(self._hub_lists.select("id", "_shard").repartition("id")).cache()
-            arcs = arcs.join(hubs, "id", "left_anti")
-        # The null at the end of a list addresses the node itself.
-        self._lists = self.save(arcs.groupBy("id").agg(F.array_append(entries, None).alias("_list"))).cache()
+        layout = self.partitions, arc_count if self._by_lane else max(MAX_LIST_LENGTH, arc_count // MAX_HUBS)
+        if arcs is None:
+            self._lists = graph.shared(layout, lambda: NeighbourLists(graph, graph.arcs.drop("weight"), *layout))
+        else:
+            self._lists = NeighbourLists(graph, arcs, *layout)
+        self._lists.open()
+
+    def __exit__(self, *error) -> None:
+        self._lists.close()
+        super().__exit__(*error)
 
     def place(self, state: DataFrame) -> DataFrame:
         """Bring the caller's rows into the loop, partitioned as every later state will be."""
@@ -58,8 +97,8 @@ class Adjacency(Loop):
 
     def nodes(self) -> DataFrame:
         """``(id, degree)`` of all nodes, as a state to start from."""
-        if self._hub_lists is None:
-            return self._lists.selectExpr("id", "bigint(size(_list) - 1) AS degree")
+        if self._lists.hubs is None:
+            return self._lists.ordinary.selectExpr("id", "bigint(size(_list) - 1) AS degree")
         return self.place(self._graph.nodes)
 
     def gather(self, state: DataFrame, senders: str = "true", keep: Sequence[str] = (), **columns: str) -> DataFrame:
@@ -76,7 +115,7 @@ class Adjacency(Loop):
     def tally(self, state: DataFrame, by: str, **columns: str) -> DataFrame:
         """Like :meth:`gather`, but with one row per node and distinct value of ``by`` that it receives."""
         inbox = self._inbox(state, "true")
-        if self._hub_lists is None and not self._by_lane:
+        if self._lists.hubs is None and not self._by_lane:
             # No inbox is large, so one shuffle can serve this grouping and the caller's next, by node.
             inbox = inbox.repartition(*self.keys)
         return inbox.groupBy(*self.keys, by).agg(*_named(columns))
@@ -86,19 +125,17 @@ class Adjacency(Loop):
         return state if self._by_lane else super().chain(state)
 
     def _inbox(self, state: DataFrame, senders: str) -> DataFrame:
-        carried = [name for name in state.columns if name != "id"]
-        lists = self._lists.hint("broadcast" if self._by_lane else "shuffle_hash")
-        mail = state.join(lists, "id", "left").selectExpr(
-            *carried, "id AS sender", f"explode_outer(if({senders}, _list, NULL)) AS _entry"
-        )
-        if self._hub_lists is not None:
-            copies = state.where(senders).join(self._hub_shards.hint("shuffle_hash"), "id").repartition("id", "_shard")
-            at_shards = copies.join(self._hub_lists.hint("shuffle_hash"), ["id", "_shard"])
+        lists, carried = self._lists, [name for name in state.columns if name != "id"]
+        mail = state.join(lists.ordinary.hint("broadcast" if self._by_lane else "shuffle_hash"), "id", "left")
+        mail = mail.selectExpr(*carried, "id AS sender", f"explode_outer(if({senders}, _list, NULL)) AS _entry")
+        if lists.hubs is not None:
+            copies = state.where(senders).join(lists.hub_shards.hint("shuffle_hash"), "id").repartition("id", "_shard")
+            at_shards = copies.join(lists.hubs.hint("shuffle_hash"), ["id", "_shard"])
             mail = mail.union(at_shards.selectExpr(*carried, "id AS sender", "explode(_list) AS _entry"))
-        receiver = "_entry.dst" if self._payload else "_entry"
-        payload = [f"_entry.{name}" for name in self._payload]
+        receiver = "_entry.dst" if lists.payload else "_entry"
+        payload = [f"_entry.{name}" for name in lists.payload]
         return mail.selectExpr("*", *payload, f"coalesce({receiver}, sender) AS id", "_entry IS NULL AS own")
 
 
-def _named(columns: dict[str, str]) -> list:
+def _named(columns: dict[str, str]) -> list[Column]:
     return [F.expr(f"{sql} AS {name}") for name, sql in columns.items()]

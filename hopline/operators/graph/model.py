@@ -1,7 +1,7 @@
 """The undirected graph that all graph operators work on."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Hashable
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,7 +56,7 @@ class Graph:
     @property
     def node_places(self) -> DataFrame:
         """``(id, place)``: the nodes numbered from 0 by id."""
-        return self._once("places", lambda: numbered(self.nodes.select("id"), ["id"], "place", start=0))
+        return self.shared("places", lambda: numbered(self.nodes.select("id"), ["id"], "place", start=0))
 
     def with_degrees(self, pairs: DataFrame) -> DataFrame:
         """Add ``src_degree`` and ``dst_degree`` to pairs of nodes."""
@@ -74,18 +74,19 @@ class Graph:
         """The ``count`` nodes with the most neighbours, ties to the smaller id."""
         return first_rows(self.nodes, [F.desc("degree"), "id"], count)
 
+    def shared(self, key: Hashable, build: Callable[[], Any]) -> Any:
+        """What ``build`` derives from this graph, built only for the first caller with that key."""
+        with self._lock:
+            if key not in self._shared:
+                self._shared[key] = build()
+            return self._shared[key]
+
     def _node_table(self) -> tuple[DataFrame, dict]:
         def build():
             degrees = self.arcs.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("degree"))
             return materialize_measured(degrees, nodes=F.count("*"), max_degree=F.max("degree"))
 
-        return self._once("nodes", build)
-
-    def _once(self, name: str, build: Callable[[], Any]) -> Any:
-        with self._lock:
-            if name not in self._shared:
-                self._shared[name] = build()
-            return self._shared[name]
+        return self.shared("nodes", build)
 
 
 def one_way_links(pairs: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
-import functools
+import contextlib
+import contextvars
 import logging
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterable, Sequence
+import weakref
+from collections.abc import Iterable, Iterator, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -18,6 +20,10 @@ from hopline.runtime import files
 
 log = logging.getLogger(__name__)
 _setup_lock = threading.Lock()
+_scratch_folders: dict[str, str] = {}
+# Where each table made by materialize() lies, and the tables made in the present temporary_tables() block.
+_table_paths: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+_block_tables: contextvars.ContextVar[list[DataFrame]] = contextvars.ContextVar("block_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,14 +49,17 @@ def new_output_folder(spark: SparkSession, name: str) -> str:
     return folder
 
 
-@functools.cache
 def _scratch_folder(spark: SparkSession) -> str:
-    """A folder made for this session's intermediate tables, removed when the application ends."""
-    folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
-    system, location = files.locate(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+    """The folder made for this application's intermediate tables, removed when it ends."""
+    parent = shared_folder(spark)
+    with _setup_lock:
+        if parent not in _scratch_folders:
+            folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+            system, location = files.locate(spark, folder)
+            system.mkdirs(location)
+            system.deleteOnExit(location)
+            _scratch_folders[parent] = folder
+        return _scratch_folders[parent]
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -62,7 +71,30 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _table_paths[table] = path
+    _block_tables.get([]).append(table)
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Remove a table made by :func:`materialize` before the application ends. Other DataFrames are left alone."""
+    path = _table_paths.pop(table, None)
+    if path:
+        system, location = files.locate(table.sparkSession, path)
+        system.delete(location, True)
+
+
+@contextlib.contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Discard all that a block, or a decorated function, materializes. An endless stream would pile it up."""
+    token = _block_tables.set([])
+    try:
+        yield
+    finally:
+        for table in _block_tables.get():
+            discard(table)
+        _block_tables.reset(token)
 
 
 def observed(rows: DataFrame, figures: dict[str, Column]) -> tuple[DataFrame, Observation]:

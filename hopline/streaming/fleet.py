@@ -10,13 +10,13 @@ from hopline.functions.times import utc_date
 from hopline.operators.fleet.live import latest_positions
 from hopline.operators.fleet.readings import FIX_COLUMNS, clean_fixes, speed_readings
 from hopline.runtime.parallel import run_together
-from hopline.runtime.storage import materialize, materialize_measured
+from hopline.runtime.storage import materialize, materialize_measured, temporary_tables
 from hopline.streaming.stores import read_stored, replace_partitions, upsert
 
 POSITION_BUCKETS = 8
 _POSITIONS = "bus_id string, recorded_at timestamp, lat double, lon double, route_id string, status string, bucket int"
 _HOURS = "window_start timestamp, window_end timestamp, readings bigint, avg_speed double, month date"
-_SPEEDS = "bus_id string, recorded_at timestamp, lat double, lon double, speed double, derived boolean, day date"
+_SPEEDS = "bus_id string, recorded_at timestamp, lat double, lon double, speed double"
 _BUS_DAY = ["bus_id", "day"]
 
 
@@ -53,6 +53,7 @@ def stored_hourly_speed(spark: SparkSession, store: str) -> DataFrame:
 
 
 def _upserting(aggregates: DataFrame, store: str, keys: Sequence[str], partition: str) -> DataStreamWriter:
+    @temporary_tables()
     def store_batch(changed: DataFrame, _batch_id: int) -> None:
         upsert(changed, f"{store}/table", keys, partition)
 
@@ -64,13 +65,14 @@ def _upserting(aggregates: DataFrame, store: str, keys: Sequence[str], partition
 
 
 def track_speeds(pings: DataFrame, store: str) -> DataStreamWriter:
-    """Keep every fix's reported or derived speed in ``<store>/table``.
+    """Keep every fix's reported or derived speed in the store; :func:`stored_speeds` reads them as one table.
 
-    A late fix changes the speed of the one after it, so the history has to stay; it lies in a table rather
-    than in executor memory. A batch recomputes only the days of the buses that it has fixes for, and the
-    next day on which each such bus drove.
+    A late fix changes the speed of the one after it, so the history has to stay. It is appended to
+    ``<store>/fixes``, which thereby holds the reported speeds for good. The derived ones, in ``<store>/derived``,
+    are recomputed only for the buses and days that a batch has fixes for, and for each such bus's next day.
     """
 
+    @temporary_tables()
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         arrived = materialize(batch.withColumn("batch", F.lit(batch_id)))
@@ -83,11 +85,14 @@ def track_speeds(pings: DataFrame, store: str) -> DataStreamWriter:
         history = spark.read.schema(arrived.schema).option("basePath", f"{store}/fixes").parquet(*folders)
         lead_ins = stale.where("lead_in IS NOT NULL").select("bus_id", "lead_in.*")
         fixes = history.join(stale, _BUS_DAY, "left_semi").unionByName(lead_ins, allowMissingColumns=True)
-        # A lead-in lies on a day that isn't stale, so the second join drops it again.
-        readings = speed_readings(fixes).withColumn("day", utc_date("recorded_at")).join(stale, _BUS_DAY, "left_semi")
+        derived = speed_readings(fixes).where("derived").select(*FIX_COLUMNS, utc_date("recorded_at").alias("day"))
+        # The join drops the lead-ins again. A blank row per stale day clears it even if nothing is derived there now.
+        changes = derived.join(stale, _BUS_DAY, "left_semi").unionByName(
+            stale.select(*_BUS_DAY), allowMissingColumns=True
+        )
         run_together(
             spark,
-            lambda: upsert(readings, f"{store}/table", _BUS_DAY, "day"),
+            lambda: upsert(changes, f"{store}/derived", _BUS_DAY, "day"),
             lambda: upsert(stale.drop("lead_in"), f"{store}/day_ends", _BUS_DAY, "month"),
         )
 
@@ -116,4 +121,6 @@ def _stale_days(arrived: DataFrame, day_ends: str) -> DataFrame:
 
 
 def stored_speeds(spark: SparkSession, store: str) -> DataFrame:
-    return read_stored(spark, f"{store}/table", _SPEEDS).drop("day")
+    reported = read_stored(spark, f"{store}/fixes", _SPEEDS).select(*FIX_COLUMNS, F.lit(False).alias("derived"))
+    derived = read_stored(spark, f"{store}/derived", _SPEEDS).select(*FIX_COLUMNS, F.lit(True))
+    return reported.union(derived).where("speed IS NOT NULL")

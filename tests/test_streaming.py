@@ -2,6 +2,7 @@
 
 import random
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from hopline.queries import streams_sql
 from hopline.runtime import files
+from hopline.runtime.storage import shared_folder
 from hopline.sources import feed
 from hopline.sources.tables import SCHEMAS
 from hopline.streaming import fleet, ingest, stores
@@ -62,6 +64,15 @@ def test_messages_are_stored_once_despite_redelivery_and_a_crash(spark, deliver,
     ).count() == len(odd_tables.PAYLOADS) - len(accepted)
 
 
+def test_the_index_of_ids_is_carried_over_empty_and_unrelated_batches(spark, deliver, tmp_path):
+    def job(messages, store):
+        return ingest.ingest(messages, feed.SCHEDULE, store)
+
+    for message_id, topic in [(1, "schedule"), (2, "gps"), (3, "schedule"), (1, "schedule")]:
+        deliver(job, "feed_messages", [(message_id, topic, "{}")])
+    assert rows_of(ingest.stored_messages(spark, feed.SCHEDULE, str(tmp_path / "store")), "message_id") == [(1,), (3,)]
+
+
 @pytest.mark.parametrize(
     ("job", "stored", "sql"),
     [
@@ -87,13 +98,26 @@ def test_a_late_fix_corrects_its_successor_days_later_and_leaves_other_days_alon
 
     early, late = [fix(1, 0.0), fix(2, 1.0), fix(9, 2.0), fix(12, 3.0)], [fix(5, 9.0)]
     deliver(fleet.track_speeds, "gps_pings", early)
-    untouched = [path for day in ("02", "12") for path in (tmp_path / "store/table" / f"day=2025-05-{day}").iterdir()]
+    untouched = [path for day in ("02", "12") for path in (tmp_path / "store/derived" / f"day=2025-05-{day}").iterdir()]
     deliver(fleet.track_speeds, "gps_pings", late)
     speeds = expected(streams_sql.STREAM_DERIVED_SPEED, "gps_pings", early + late, tmp_path)
     assert_rows(fleet.stored_speeds(spark, str(tmp_path / "store")), speeds)
     assert untouched and all(path.exists() for path in untouched)
 
 
+def test_a_late_fix_at_the_same_instant_takes_a_derived_speed_away(spark, deliver, tmp_path):
+    first, second = utc("2025-05-01 12:00"), utc("2025-05-02 12:00")
+    pings = [(*fix, None, None, None) for fix in [("A", first, 0.0, 0.0, None), ("A", second, 2.0, 0.0, None)]]
+    deliver(fleet.track_speeds, "gps_pings", pings)
+    assert rows_of(fleet.stored_speeds(spark, str(tmp_path / "store")), "derived") == [(True,)]
+
+    scratch = Path(urlparse(shared_folder(spark)).path)
+    before = set(scratch.glob("scratch-*/*"))
+    deliver(fleet.track_speeds, "gps_pings", [("A", second, 1.0, 0.0, 30.0, None, None, None)])
+    assert rows_of(fleet.stored_speeds(spark, str(tmp_path / "store")), "speed", "derived") == [(30.0, False)]
+    assert set(scratch.glob("scratch-*/*")) == before
+
+
 def test_an_interrupted_upsert_is_completed_by_the_next(spark, frame, tmp_path, monkeypatch):
     path, schema = str(tmp_path / "table"), "key int, value string, part int"
     stores.upsert(frame([(1, "old", 0), (2, "kept", 0)], schema), path, ["key"], "part")
