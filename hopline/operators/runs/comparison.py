@@ -57,12 +57,11 @@ def _last_entry(entries: str, field: str) -> Column:
 
 def compare_metrics(runs: DataFrame, tolerances: dict[str, float] = TOLERANCES) -> DataFrame:
     """Per run and metric, both values and whether they agree. A log stands in for an empty summary."""
-    trimmed = F.transform(
-        "summary", lambda entry: F.struct(
-            strip(entry.metric).alias("metric"), strip(entry.metric_value).alias("metric_value")
-        )
-    )
-    named = F.filter(trimmed, lambda entry: entry.metric != "")
+
+    def trimmed(entry: Column) -> Column:
+        return F.struct(strip(entry.metric).alias("metric"), strip(entry.metric_value).alias("metric_value"))
+
+    named = F.filter(F.transform("summary", trimmed), lambda entry: entry.metric != "")
     logged = logged_entries(F.col("log_text"))
     sides = _side_by_side(runs, let(named, lambda entries: F.when(F.size(entries) > 0, entries).otherwise(logged)))
 

@@ -2,7 +2,6 @@
 
 import logging
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,14 +62,15 @@ def prepare_dashboard(spark: SparkSession, inputs: DashboardInputs, output: str)
 
     pings = or_empty(spark, inputs.gps_pings, SCHEMAS["gps_pings"], ["bus_id", "lat", "lon"])
     forecasts = or_empty(spark, inputs.forecasts, "stop_label string, prediction double", ["stop_label", "prediction"])
-    return run_together(
+    catalog, *_ = run_together(
         spark,
         lambda: _prepare_routes(spark, inputs, output),
         lambda: store("readings", speed_readings(clean_fixes(pings))),
-        partial(store, "forecasts", forecasts),
+        lambda: store("forecasts", forecasts),
         lambda: store("ranks", read_stop_ranks(spark, inputs.ranks_path)),
         store_links,
-    )[0]
+    )
+    return catalog
 
 
 def _prepare_routes(spark: SparkSession, inputs: DashboardInputs, output: str) -> DataFrame:
@@ -78,9 +78,8 @@ def _prepare_routes(spark: SparkSession, inputs: DashboardInputs, output: str) -
     aliases = or_empty(spark, inputs.place_aliases, SCHEMAS["place_aliases"], ["spelling", "city"])
     scheduled = timetable.numbered_routes(timetable.city_routes(trips, aliases))
     located = update_gazetteer(scheduled, f"{output}/places", inputs.city_coordinates).where("place_state <> 'missing'")
-    register = small_frame(
-        spark, [], stops.STOP_SCHEMA
-    ) if inputs.bus_stops is None else stops.normalize_stops(inputs.bus_stops)
+    raw_stops = small_frame(spark, [], stops.STOP_SCHEMA) if inputs.bus_stops is None else inputs.bus_stops
+    register = stops.normalize_stops(raw_stops)
 
     source, points = _best_route_source(timetable.route_points(scheduled, located), inputs.route_stops, register)
     points = write_parquet(points, f"{output}/route_points")

@@ -33,9 +33,8 @@ def update_gazetteer(routes: DataFrame, folder: str, provided: DataFrame | None
     def extend_cache() -> None:
         last_entry = stored.agg(F.coalesce(F.max("entry_no"), F.lit(0))).first()[0]
         added = numbered(located.join(cached, "city", "left_anti"), ["city"], "entry_no", start=last_entry + 1)
-        added.select(
-            "entry_no", *[F.col(name).cast("string") for name in PLACE_COLUMNS]
-        ).write.parquet(cache_path, "append")
+        as_text = [F.col(name).cast("string") for name in PLACE_COLUMNS]
+        added.select("entry_no", *as_text).write.parquet(cache_path, mode="append")
 
     def revise_missing() -> None:
         missing, earlier = places.where("place_state = 'missing'").select("city"), read_optional(spark, missing_path)

@@ -124,9 +124,11 @@ def resilience_study(graph: Graph, output: str) -> DataFrame:
     for last in cascade.tail(1):
         log.info("End of the cascade: %s", last.asDict())
     write_csv_tables(
-        output, removal_curves=curves.coalesce(
-            1
-        ), baseline=baseline, cascade=cascade.coalesce(1), vulnerability=vulnerability
+        output,
+        removal_curves=curves.coalesce(1),
+        baseline=baseline,
+        cascade=cascade.coalesce(1),
+        vulnerability=vulnerability,
     )
     return curves
 
@@ -179,16 +181,13 @@ def export_for_viewers(
 ) -> DataFrame:
     """Write node and edge tables that graph viewers import. Without ``communities``, label propagation finds some."""
     communities, edges = run_together(
-        graph.spark, lambda: label_propagation(
-            graph
-        ) if communities is None else communities, lambda: views.edge_table(graph)
+        graph.spark,
+        lambda: label_propagation(graph) if communities is None else communities,
+        lambda: views.edge_table(graph),
     )
     nodes = materialize(views.node_table(graph, communities, influence))
-    write_csv_tables(
-        output, nodes=nodes, edges=edges, legend=views.community_legend(nodes), degree_distribution=degree_distribution(
-            graph.nodes
-        )
-    )
+    legend, distribution = views.community_legend(nodes), degree_distribution(graph.nodes)
+    write_csv_tables(output, nodes=nodes, edges=edges, legend=legend, degree_distribution=distribution)
     return nodes.drop("influence")
 
 

@@ -106,21 +106,23 @@ def transit_report(
     ]
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
     report = materialize(stacked.select("section_name", "item", "stop_name", "rank_score", "amount"))
+    _write_report_tables(report, f"{root}/report")
+    return report
+
 
+def _write_report_tables(report: DataFrame, folder: str) -> None:
     def section(name: str, *columns: str) -> DataFrame:
         return report.where(F.col("section_name") == name).selectExpr(*columns)
 
+    hubs = section("hub", "bigint(item) AS stop_id", "stop_name", "rank_score")
+    path = section("path", "amount AS step", "item AS stop_id", "stop_name")
+    components = section("component", "item AS component_id", "amount AS stop_count")
     write_csv_tables(
-        f"{root}/report",
-        top_hubs=section("hub", "bigint(item) AS stop_id", "stop_name", "rank_score").orderBy(
-            F.desc("rank_score"), "stop_id"
-        ),
-        example_path=section("path", "amount AS step", "item AS stop_id", "stop_name").orderBy("step"),
-        component_sizes=section(
-            "component", "item AS component_id", "amount AS stop_count"
-        ).orderBy(F.desc("stop_count")),
+        folder,
+        top_hubs=hubs.orderBy(F.desc("rank_score"), "stop_id"),
+        example_path=path.orderBy("step"),
+        component_sizes=components.orderBy(F.desc("stop_count")),
     )
-    return report
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:

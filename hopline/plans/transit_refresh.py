@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hopline.operators.transit.chain import chain_links, stop_chain
 from hopline.plans.steps import attempt, write_status
 from hopline.runtime import files
-from hopline.runtime.storage import observed, small_frame
+from hopline.runtime.storage import small_frame
 from hopline.sources.results import RANKS_SCHEMA
 from hopline.sources.sinks import ServingStore, replace_table, write_csv_tables
 from hopline.sources.tables import read_optional
@@ -22,12 +22,9 @@ PREDICTIONS_TABLE, RANKS_TABLE = "route_predictions", "route_analysis"
 
 def deduplicate(rows: DataFrame, output: str) -> DataFrame:
     """Store each distinct row once as Parquet, and return the stored table."""
-    counted = rows.groupBy(*[rows[index] for index in range(len(rows.columns))]).agg(F.count("*").alias("_copies"))
-    watched, observation = observed(
-        counted, {"rows_in": F.coalesce(F.sum("_copies"), F.lit(0)), "rows_out": F.count("*")}
-    )
-    stored = replace_table(watched.drop("_copies"), output)
-    log.info("Read %(rows_in)d rows and kept %(rows_out)d", observation.get)
+    rows_read = rows.count()
+    stored = replace_table(rows.distinct(), output)
+    log.info("Read %d rows and kept %d", rows_read, stored.count())
     return stored
 
 

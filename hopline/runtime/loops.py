@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopline.runtime import files
-from hopline.runtime.storage import materialize, observed, shared_folder
+from hopline.runtime.storage import materialize, shared_folder, store_measured
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -91,8 +91,7 @@ class Loop:
 
     def save_measured(self, rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Like :meth:`save`, also returning aggregates of the rows without a second pass."""
-        watched, observation = observed(rows, figures)
-        return self.save(watched), observation.get
+        return store_measured(rows, self.save, figures)
 
     def release(self, *frames: DataFrame) -> None:
         """Remove the files of checkpoints that this loop wrote. Other DataFrames are left alone."""

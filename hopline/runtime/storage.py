@@ -7,7 +7,7 @@ import tempfile
 import threading
 import uuid
 import weakref
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -19,6 +19,9 @@ from pyspark.sql.types import StructType
 from hopline.runtime import files
 
 log = logging.getLogger(__name__)
+
+OBSERVATION_PATIENCE_SECONDS = 3.0
+
 _setup_lock = threading.Lock()
 _scratch_folders: dict[str, str] = {}
 # Where each table made by materialize() lies, and the tables made in the present temporary_tables() block.
@@ -97,16 +100,24 @@ def temporary_tables() -> Iterator[None]:
         _block_tables.reset(token)
 
 
-def observed(rows: DataFrame, figures: dict[str, Column]) -> tuple[DataFrame, Observation]:
-    """Have Spark compute the named aggregates on the side when ``rows`` is next written."""
-    observation = Observation()
-    return rows.observe(observation, *[figure.alias(name) for name, figure in figures.items()]), observation
+def store_measured(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame], figures: dict[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Store the rows and return them with the named aggregates, which Spark computes while it writes."""
+    aggregates = [figure.alias(name) for name, figure in figures.items()]
+    observation, found = Observation(), {}
+    stored = store(rows.observe(observation, *aggregates))
+    # The figures come through Spark's event queue, which drops events when overrun. Waiting for them could then
+    # take for ever, so after a while the stored rows are aggregated instead.
+    waiter = threading.Thread(target=lambda: found.update(observation.get), daemon=True)
+    waiter.start()
+    waiter.join(OBSERVATION_PATIENCE_SECONDS)
+    return stored, found or stored.agg(*aggregates).first().asDict()
 
 
 def materialize_measured(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, also returning aggregates of the rows without a second pass."""
-    watched, observation = observed(rows, figures)
-    return materialize(watched), observation.get
+    return store_measured(rows, materialize, figures)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:

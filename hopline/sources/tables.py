@@ -79,10 +79,9 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, multi_li
         name = header.strip().lower()
         if name not in types:
             return _column(header)
-        value = parse_timestamp(
-            strip(_column(header))
-        ) if types[name] == "timestamp" else _column(header).try_cast(types[name])
-        return value.alias(name)
+        if types[name] == "timestamp":
+            return parse_timestamp(strip(_column(header))).alias(name)
+        return _column(header).try_cast(types[name]).alias(name)
 
     return rows.select(*map(typed, rows.columns))
 

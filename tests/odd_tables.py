@@ -163,13 +163,11 @@ ROWS = {
         (3, "other", "x", [("nodes", "1")], [("Q", "1")], ["a"], _LOG),
     ],
     "bus_stops": mixed(
-        60, [None, *range(98, 135)], ["North", " north", "", "Ünter", None], [
-            "1.5",
-            " 2 ",
-            "-3e0",
-            "1,5",
-            None,
-        ], ["7", "8.25", "NaN"]
+        60,
+        [None, *range(98, 135)],
+        ["North", " north", "", "Ünter", None],
+        ["1.5", " 2 ", "-3e0", "1,5", None],
+        ["7", "8.25", "NaN"],
     ),
     "route_stops": mixed(
         120,

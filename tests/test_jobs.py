@@ -66,9 +66,8 @@ def test_graph_analytics_replaces_its_outputs(hopline, put, tmp_path):
     assert hopline("graph-analytics", tmp_path / "in", out) == 0
     assert figures(out / "summary").items() >= {"nodes": "5", "triangles": "1", "largest_component": "3"}.items()
     assert column(out / "top_ranks", "id") == column(out / "top_triangles", "id") == ["1", "2", "3", "8", "9"]
-    assert sorted(column(out / "degrees", "id")) == sorted(
-        column(out / "communities", "id")
-    ) == ["1", "2", "3", "8", "9"]
+    assert figures(out / "degrees") == {"1": "2", "2": "2", "3": "2", "8": "1", "9": "1"}
+    assert figures(out / "communities") == {"1": "1", "2": "1", "3": "1", "8": "9", "9": "8"}
     assert figures(out / "component_sizes") == {"1": "3", "8": "2"}
     assert len(read_csv_rows(out / "landmark_distances")) == 9
     assert len(figures(out / "timings")) == 8
@@ -190,9 +189,8 @@ def test_the_place_cache_only_grows_and_missing_cities_get_resolved(hopline, put
     assert [entry[:2] for entry in first] == [(1, "Ay"), (2, "Bee")]
     assert stored("missing") == [("Cee",), ("Dee",)]
 
-    assert hopline(
-        "gazetteer", timetable, tmp_path, "--coordinates", put("second.csv", "city,lat,lon\nAy,8,8\nDee,3,4\n")
-    ) == 0
+    more_places = put("second.csv", "city,lat,lon\nAy,8,8\nDee,3,4\n")
+    assert hopline("gazetteer", timetable, tmp_path, "--coordinates", more_places) == 0
     assert stored("cache")[:2] == first
     assert stored("cache", "entry_no", "city")[2:] == [(3, "Cee"), (4, "Dee")]
     assert stored("missing") == []

@@ -10,9 +10,8 @@ from hopline.operators.ordering import first_rows, numbered, sequenced
 from tests.support import assert_rows, rows_of
 
 # One group holds most of the rows, and most of those are copies of one row.
-ROWS = [("hot", 5)] * 60 + [("hot", value) for value in range(20)] + [
-    ("warm", value) for value in range(9)
-] + [("lone", 1)]
+VALUES = {"hot": [*[5] * 60, *range(20)], "warm": range(9), "lone": [1]}
+ROWS = [(key, value) for key, values in VALUES.items() for value in values]
 
 
 @pytest.fixture

@@ -1,13 +1,16 @@
 import logging
+import time
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from hopline.operators.graph.pagerank import pagerank
 from hopline.plans.steps import attempt
+from hopline.runtime import storage
 from hopline.runtime.loops import Loop
 from hopline.runtime.parallel import run_together
 from hopline.runtime.storage import shared_folder
@@ -24,9 +27,8 @@ def session_without_checkpoint_folder(master: str, settings: dict) -> SimpleName
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    assert shared_folder(
-        session_without_checkpoint_folder("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
-    ) == "hdfs:///shared"
+    configured = session_without_checkpoint_folder("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
+    assert shared_folder(configured) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session_without_checkpoint_folder("yarn", {}))
 
@@ -69,6 +71,12 @@ def test_a_loop_survives_losing_all_shuffle_files_and_cached_blocks(spark, villa
     assert_rows(pagerank(village, iterations=12), expected.items())
 
 
+def test_figures_that_spark_never_reports_are_computed_from_the_stored_rows(spark, monkeypatch):
+    monkeypatch.setattr(Observation, "get", property(lambda _: time.sleep(5) or {}))
+    monkeypatch.setattr(storage, "OBSERVATION_PATIENCE_SECONDS", 0.1)
+    assert storage.materialize_measured(spark.range(5), total=F.sum("id"))[1] == {"total": 10}
+
+
 def test_tasks_run_together_return_in_order_and_pass_errors_on(spark):
     assert run_together(spark, spark.range(3).count, lambda: "second") == [3, "second"]
     with pytest.raises(ZeroDivisionError):

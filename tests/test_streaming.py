@@ -59,9 +59,8 @@ def test_messages_are_stored_once_despite_redelivery_and_a_crash(spark, deliver,
     store = str(tmp_path / "store")
     accepted = expected(streams_sql.STREAM_WEATHER_INGEST, "feed_messages", messages, tmp_path)
     assert_rows(ingest.stored_messages(spark, feed.WEATHER, store), accepted)
-    assert ingest.stored_messages(
-        spark, feed.WEATHER, store, "rejected"
-    ).count() == len(odd_tables.PAYLOADS) - len(accepted)
+    rejected = ingest.stored_messages(spark, feed.WEATHER, store, "rejected")
+    assert rejected.count() == len(odd_tables.PAYLOADS) - len(accepted)
 
 
 def test_the_index_of_ids_is_carried_over_empty_and_unrelated_batches(spark, deliver, tmp_path):

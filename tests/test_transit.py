@@ -32,9 +32,8 @@ def test_place_names_are_cleaned_and_looked_up_once(frame):
 def test_a_search_without_hits_shows_all_routes(frame):
     trips = frame([("Ay", "Évorn"), ("Ay", "Bee"), ("Bee", "Évorn")], "origin string, destination string")
     all_routes = timetable.city_routes(trips, frame([], SCHEMAS["place_aliases"]))
-    assert rows_of(
-        timetable.search_routes(all_routes, "Ay", "^éVO"), "route_name", "matched"
-    ) == [("Ay -> Évorn", True)]
+    hits = timetable.search_routes(all_routes, "Ay", "^éVO")
+    assert rows_of(hits, "route_name", "matched") == [("Ay -> Évorn", True)]
     assert rows_of(timetable.search_routes(all_routes, "Ay", "nowhere"), "matched") == [(False,)] * 3
     assert rows_of(timetable.search_routes(all_routes), "matched") == [(True,)] * 3
 
