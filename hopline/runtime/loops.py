@@ -37,8 +37,9 @@ _LOOP_SETTINGS = {
 
 def partitions_for(spark: SparkSession, rows: int) -> int:
     """How many partitions keep the cores busy with ``rows`` rows without overfilling a task."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_PARTITION_ROWS))
-    return max(2, worthwhile, min(MAX_PARTITIONS, math.ceil(rows / MAX_PARTITION_ROWS)))
+    cores = spark.sparkContext.defaultParallelism
+    whole_waves = cores * math.ceil(rows / MAX_PARTITION_ROWS / cores)
+    return max(2, min(whole_waves, math.ceil(rows / MIN_PARTITION_ROWS), MAX_PARTITIONS))
 
 
 @functools.lru_cache(maxsize=32)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hopline.runtime import files
 from hopline.runtime.storage import materialize
+from hopline.sources.tables import spread
 
 
 def _open(spark: SparkSession, file_format: str, path: str, glob: str) -> DataFrame:
@@ -31,7 +32,7 @@ def read_lines(spark: SparkSession, path: str, glob: str, name_column: str, numb
     full_path = F.url_decode(F.replace(url_path, F.lit("+"), F.lit("%2B")))
     name = F.substr(full_path, F.lit(len(files.containing_folder(spark, path)) + 2)).alias(name_column)
     if not numbered:
-        return text.select(name, F.col("value").alias("line"))
+        return spread(text.select(name, F.col("value").alias("line")))
 
     # A large file is read in several splits. Within a split the generated ids are consecutive.
     split = [name_column, "split_start"]
@@ -46,4 +47,5 @@ def read_lines(spark: SparkSession, path: str, glob: str, name_column: str, numb
     splits = read.groupBy(*split).agg(F.min("serial").alias("first_serial"), F.count("*").alias("lines"))
     lines_before = F.sum("lines").over(Window.partitionBy(name_column).orderBy("split_start")) - F.col("lines")
     shifts = splits.select(*split, (lines_before - F.col("first_serial") + 1).alias("shift"))
-    return read.join(materialize(shifts), split).selectExpr(name_column, "serial + shift AS line_no", "value AS line")
+    placed = spread(read).join(materialize(shifts), split)
+    return placed.selectExpr(name_column, "serial + shift AS line_no", "value AS line")
