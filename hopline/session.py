@@ -9,6 +9,11 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # A hub makes a join partition huge, so splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keeps a stream's row per bus on disk, however large the fleet.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Loops plan hundreds of short stages; these three keep the cost of each plan low.

@@ -91,7 +91,8 @@ def read_optional(spark: SparkSession, *paths: str | None, schema: str | None =
     for path in filter(None, paths):
         file_name = files.first_data_file(spark, path)
         if file_name:
-            return spark.read.parquet(path) if file_name.endswith(".parquet") else read_csv(spark, path, schema)
+            is_parquet = file_name.endswith(".parquet") or path.endswith(".parquet")
+            return spark.read.parquet(path) if is_parquet else read_csv(spark, path, schema)
         log.warning("No table at %s", path)
     return None
 
