@@ -24,9 +24,9 @@ OBSERVATION_PATIENCE_SECONDS = 3.0
 
 _setup_lock = threading.Lock()
 _scratch_folders: dict[str, str] = {}
-# Where each table made by materialize() lies, and the tables made in the present temporary_tables() block.
+# Where each table made by materialize() lies, and the tables of each open temporary_tables() block, innermost last.
 _table_paths: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
-_block_tables: contextvars.ContextVar[list[DataFrame]] = contextvars.ContextVar("block_tables")
+_open_blocks: contextvars.ContextVar[tuple[list[DataFrame], ...]] = contextvars.ContextVar("open_blocks", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -76,7 +76,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     rows.write.parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
     _table_paths[table] = path
-    _block_tables.get([]).append(table)
+    for block in _open_blocks.get()[-1:]:
+        block.append(table)
     return table
 
 
@@ -90,14 +91,24 @@ def discard(table: DataFrame) -> None:
 
 @contextlib.contextmanager
 def temporary_tables() -> Iterator[None]:
-    """Discard all that a block, or a decorated function, materializes. An endless stream would pile it up."""
-    token = _block_tables.set([])
+    """Discard all that a block, or a decorated function, materializes, except what it passes to :func:`keep`."""
+    block: list[DataFrame] = []
+    token = _open_blocks.set((*_open_blocks.get(), block))
     try:
         yield
     finally:
-        for table in _block_tables.get():
+        _open_blocks.reset(token)
+        for table in block:
             discard(table)
-        _block_tables.reset(token)
+
+
+def keep(table: DataFrame) -> DataFrame:
+    """Let a table made in the present :func:`temporary_tables` block outlive it, as part of the enclosing one."""
+    *enclosing, block = _open_blocks.get()
+    block.remove(table)
+    if enclosing:
+        enclosing[-1].append(table)
+    return table
 
 
 def store_measured(
