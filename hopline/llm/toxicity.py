@@ -26,8 +26,11 @@ from hopline.sources.tables import spread
 # Besides whole words, their first letters are features, so that an inflected form counts like the known ones.
 STEM_LENGTHS = (4, 5)
 # How clearly, as a log-likelihood ratio, a feature must favour the confirmed documents to enter the model.
-MIN_EVIDENCE = 6.0
-STEPS, STEP_SIZE, MOMENTUM = 400, 3.0, 0.9
+MIN_EVIDENCE = 5.0
+# The sigmoid loss is flat far from the boundary, so the fit starts where two telling features make a text doubtful.
+START_WEIGHT, START_BIAS = 2.0, -4.0
+# Adam's settings.
+STEPS, STEP_SIZE, DECAYS = 300, 0.1, np.array([[0.9], [0.99]])
 
 
 @dataclass(frozen=True)
@@ -45,7 +48,7 @@ class ToxicityModel:
         def toxicity(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             known = HashSet(self.features)
             for texts in columns:
-                examples = Examples.of(_known_features(texts, known))
+                examples = Examples.of(_known_features(texts, known), np.ones(len(texts)))
                 yield pa.array(_sigmoid(examples.sums(self.weights) + self.bias))
 
         return toxicity(text_bytes(text))
@@ -53,23 +56,26 @@ class ToxicityModel:
 
 @dataclass(frozen=True)
 class Examples:
-    """A sparse matrix of zeros and ones, with a row for each of ``count`` texts and a column for each feature."""
+    """A sparse matrix of zeros and ones, with a column per feature. Each row stands for its share of some texts."""
 
-    count: int
+    shares: np.ndarray
     rows: np.ndarray
     columns: np.ndarray
 
     @classmethod
-    def of(cls, lists: pa.Array | pa.ChunkedArray) -> Self:
+    def of(cls, lists: pa.Array | pa.ChunkedArray, counts: np.ndarray) -> Self:
         rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
-        return cls(len(lists), rows, pc.list_flatten(lists).to_numpy().astype(np.int64))
+        return cls(counts / counts.sum(), rows, pc.list_flatten(lists).to_numpy().astype(np.int64))
 
     def sums(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, weights[self.columns], self.count)
+        return np.bincount(self.rows, weights[self.columns], len(self.shares))
 
-    def gradient(self, slopes: np.ndarray, features: int) -> np.ndarray:
-        """By the weights and then the bias, for a mean loss that has these slopes at the texts' margins."""
-        return np.append(np.bincount(self.columns, slopes[self.rows], features), slopes.sum()) / max(self.count, 1)
+    def loss_if_clean(self, parameters: np.ndarray) -> tuple[float, np.ndarray]:
+        """The mean sigmoid loss under the weights and then the bias, and its gradient. If toxic, it is 1 minus that."""
+        scores = _sigmoid(self.sums(parameters) + parameters[-1])
+        slopes = self.shares * scores * (1 - scores)
+        by_weights = np.bincount(self.columns, slopes[self.rows], len(parameters) - 1)
+        return (self.shares * scores).sum(), np.append(by_weights, slopes.sum())
 
 
 @temporary_tables()
@@ -79,7 +85,7 @@ def train_toxicity(
     prior: float,
     max_confirmed: int = 10_000,
     max_unlabelled: int = 60_000,
-    max_features: int = 8_192,
+    max_features: int = 16_384,
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` is in ``confirmed``, with all documents as the unlabelled text.
 
@@ -114,15 +120,16 @@ def fit_non_negative_risk(
     ``R+`` and ``R-`` are the mean losses if the texts are toxic and if they are clean. While the second term would
     be negative, a step raises it instead of lowering the total.
     """
-    parameters, velocity = np.zeros(features + 1), np.zeros(features + 1)
-    for _ in range(STEPS):
-        on_positive, on_unlabelled = (_sigmoid(x.sums(parameters) + parameters[-1]) for x in (positives, unlabelled))
-        toxic_pull = prior * positives.gradient(on_positive * (1 - on_positive), features)
-        clean_gradient = unlabelled.gradient(on_unlabelled * (1 - on_unlabelled), features) - toxic_pull
-        clean_risk = on_unlabelled.sum() / max(unlabelled.count, 1) - prior * on_positive.mean()
-        gradient = clean_gradient - toxic_pull if clean_risk >= 0 else -clean_gradient
-        velocity = MOMENTUM * velocity - STEP_SIZE / prior * gradient
-        parameters += velocity
+    parameters, moments = np.append(np.full(features, START_WEIGHT), START_BIAS), np.zeros((2, features + 1))
+    for step in range(1, STEPS + 1):
+        positive_loss, positive_gradient = positives.loss_if_clean(parameters)
+        unlabelled_loss, unlabelled_gradient = unlabelled.loss_if_clean(parameters)
+        clean_risk = unlabelled_loss - prior * positive_loss
+        clean_gradient = unlabelled_gradient - prior * positive_gradient
+        gradient = clean_gradient - prior * positive_gradient if clean_risk >= 0 else -clean_gradient
+        moments = DECAYS * moments + (1 - DECAYS) * [gradient, gradient**2]
+        mean, square = moments / (1 - DECAYS**step)
+        parameters -= STEP_SIZE * mean / (np.sqrt(square) + 1e-8)
         parameters[:-1] = np.maximum(parameters[:-1], 0)
     return parameters[:-1], float(parameters[-1])
 
@@ -190,6 +197,7 @@ def _examples(texts: DataFrame, count: int, wanted: int, features: np.ndarray) -
         for batch in batches:
             yield pa.record_batch({"features": _known_features(batch["text"], known)})
 
-    described = stage(_sample(texts, count, wanted).select("text").mapInArrow(describe, "features array<int>"))
-    # Equal rows enter a sample together, so a flood of them could otherwise make it any size.
-    return Examples.of(described.orderBy(F.xxhash64("features")).limit(2 * wanted).toArrow()["features"])
+    described = _sample(texts, count, wanted).select("text").mapInArrow(describe, "features array<int>")
+    # Sorted, so that the sums of the fit come out the same on every run.
+    distinct = described.groupBy("features").count().orderBy("features").toArrow()
+    return Examples.of(distinct["features"], distinct["count"].to_numpy())
