@@ -9,6 +9,7 @@ du Plessis and Sugiyama, "Positive-unlabeled learning with non-negative risk est
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import Self
 
 import numpy as np
@@ -164,13 +165,14 @@ def _known_features(texts: pa.Array, known: HashSet) -> pa.Array:
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of a batch each feature occurs."""
-    for batch in batches:
-        counted = []
-        for chunk in text_chunks([batch]):
-            features = _features_of(chunk["text"].to_pylist())[1].view(np.int64)
-            bounds = run_bounds(features)
-            counted.append(pa.record_batch({"feature": features[bounds[:-1]], "texts": np.diff(bounds)}))
+    """In how many texts each feature occurs, summed over many chunks before it is shuffled."""
+
+    def count(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        features = _features_of(chunk["text"].to_pylist())[1].view(np.int64)
+        bounds = run_bounds(features)
+        return pa.record_batch({"feature": features[bounds[:-1]], "texts": np.diff(bounds)})
+
+    for counted in batched(map(count, text_chunks(batches)), 48):
         summed = pa.Table.from_batches(counted).group_by("feature", use_threads=False).aggregate([("texts", "sum")])
         yield from summed.rename_columns({"texts_sum": "texts"}).to_batches()
 
