@@ -69,12 +69,14 @@ class Adjacency(Loop):
 
     ``arcs`` replaces the graph's own; its columns besides ``src`` and ``dst`` go into the messages.
     Without it, loops that run at the same time share their lists.
+
+    A ``sparse`` state has rows for few nodes, like the frontier of a search. Joins then hash it, not the lists.
     """
 
-    def __init__(self, graph: Graph, lanes: int | None = None, arcs: DataFrame | None = None):
+    def __init__(self, graph: Graph, lanes: int | None = None, arcs: DataFrame | None = None, sparse: bool = False):
         arc_count = 2 * graph.edge_count
         self.keys = ["id"] if lanes is None else ["lane", "id"]
-        self._graph = graph
+        self._graph, self._sparse = graph, sparse
         self._by_lane = (lanes or 1) > 1 and arc_count <= MAX_BROADCAST_ARCS
         partitions = partitions_for(graph.spark, arc_count * (lanes or 1))
         super().__init__(graph.spark, min(partitions, lanes) if self._by_lane else partitions)
@@ -90,6 +92,10 @@ class Adjacency(Loop):
         self._lists.close()
         super().__exit__(*error)
 
+    @property
+    def has_hubs(self) -> bool:
+        return self._lists.hubs is not None
+
     def place(self, state: DataFrame) -> DataFrame:
         """Bring the caller's rows into the loop, partitioned as every later state will be."""
         state = self.enter(state)
@@ -97,7 +103,7 @@ class Adjacency(Loop):
 
     def nodes(self) -> DataFrame:
         """``(id, degree)`` of all nodes, as a state to start from."""
-        if self._lists.hubs is None:
+        if not self.has_hubs:
             return self._lists.ordinary.selectExpr("id", "bigint(size(_list) - 1) AS degree")
         return self.place(self._graph.nodes)
 
@@ -115,7 +121,7 @@ class Adjacency(Loop):
     def tally(self, state: DataFrame, by: str, **columns: str) -> DataFrame:
         """Like :meth:`gather`, but with one row per node and distinct value of ``by`` that it receives."""
         inbox = self._inbox(state, "true")
-        if self._lists.hubs is None and not self._by_lane:
+        if not self.has_hubs and not self._by_lane:
             # No inbox is large, so one shuffle can serve this grouping and the caller's next, by node.
             inbox = inbox.repartition(*self.keys)
         return inbox.groupBy(*self.keys, by).agg(*_named(columns))
@@ -126,7 +132,10 @@ class Adjacency(Loop):
 
     def _inbox(self, state: DataFrame, senders: str) -> DataFrame:
         lists, carried = self._lists, [name for name in state.columns if name != "id"]
-        mail = state.join(lists.ordinary.hint("broadcast" if self._by_lane else "shuffle_hash"), "id", "left")
+        if self._sparse and not self._by_lane:
+            mail = state.hint("shuffle_hash").join(lists.ordinary, "id", "left")
+        else:
+            mail = state.join(lists.ordinary.hint("broadcast" if self._by_lane else "shuffle_hash"), "id", "left")
         mail = mail.selectExpr(*carried, "id AS sender", f"explode_outer(if({senders}, _list, NULL)) AS _entry")
         if lists.hubs is not None:
             copies = state.where(senders).join(lists.hub_shards.hint("shuffle_hash"), "id").repartition("id", "_shard")

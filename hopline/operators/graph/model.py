@@ -2,6 +2,7 @@
 
 import threading
 from collections.abc import Callable, Hashable
+from contextvars import copy_context
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,8 @@ class Graph:
         self.edges, self.edge_count = materialize_counted(edges)
         self._shared: dict[str, Any] = {}
         self._lock = threading.RLock()
+        # Shared tables must last as long as the edges do, whichever block of temporary tables first asks for them.
+        self._context = copy_context()
 
     @classmethod
     def from_pairs(cls, pairs: DataFrame, weight: Column | None = None) -> Self:
@@ -78,7 +81,7 @@ class Graph:
         """What ``build`` derives from this graph, built only for the first caller with that key."""
         with self._lock:
             if key not in self._shared:
-                self._shared[key] = build()
+                self._shared[key] = self._context.copy().run(build)
             return self._shared[key]
 
     def _node_table(self) -> tuple[DataFrame, dict]:

@@ -2,7 +2,8 @@
 
 import functools
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
+from itertools import batched
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,6 +43,11 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     return max(2, min(whole_waves, math.ceil(rows / MIN_PARTITION_ROWS), MAX_PARTITIONS))
 
 
+def seeded_partitions(rows: int) -> int:
+    """How many partitions to give an algorithm whose random draws depend on them: the same on any cluster."""
+    return max(2, min(math.ceil(math.sqrt(rows / MIN_PARTITION_ROWS) + rows / MAX_PARTITION_ROWS), MAX_PARTITIONS))
+
+
 @functools.lru_cache(maxsize=32)
 def _loop_session(spark: SparkSession, partitions: int) -> SparkSession:
     session = spark.newSession()
@@ -55,6 +61,12 @@ def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
     return session.range(0).drop("id").limit(0).unionByName(rows, allowMissingColumns=True)
 
 
+def union_of(frames: Sequence[DataFrame]) -> DataFrame:
+    """The rows of one or more DataFrames. Joining them by halves keeps the planning of very many cheap."""
+    half = len(frames) // 2
+    return union_of(frames[:half]).unionByName(union_of(frames[half:])) if half else frames[0]
+
+
 class Loop:
     """The working space of one iterative computation; use it in a ``with`` block.
 
@@ -69,6 +81,7 @@ class Loop:
         self._caller = spark
         self._session = _loop_session(spark, partitions)
         self._checkpoints: list[DataFrame] = []
+        self._chained: list[DataFrame] = []
 
     def __enter__(self) -> Self:
         return self
@@ -82,12 +95,16 @@ class Loop:
 
     def result(self, rows: DataFrame) -> DataFrame:
         """Store rows of the loop as a table of the caller's."""
+        # This job ends in no checkpoint, so Spark writes those that it was chained from.
+        self._checkpoints += self._chained
+        self._chained = []
         return materialize(rows, self._caller)
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Checkpoint rows to the shared folder, keeping their partitioning."""
         saved = rows.checkpoint()
         self._checkpoints.append(saved)
+        self._chained = []
         return saved
 
     def save_measured(self, rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -101,13 +118,16 @@ class Loop:
                 self._checkpoints.remove(frame)
                 if frame.is_cached:
                     frame.unpersist()
-                path = frame._jdf.logicalPlan().rdd().getCheckpointFile().get()
-                system, location = files.locate(self._caller, path)
-                system.delete(location, True)
+                written = frame._jdf.logicalPlan().rdd().getCheckpointFile()
+                if written.isDefined():
+                    system, location = files.locate(self._caller, written.get())
+                    system.delete(location, True)
 
     def chain(self, state: DataFrame) -> DataFrame:
         """Keep the plan short between two steps of one job. Only the job's last state is written."""
-        return state.checkpoint(eager=False)
+        chained = state.checkpoint(eager=False)
+        self._chained.append(chained)
+        return chained
 
     def repeat(self, state: DataFrame, step: Step, times: int, stride: int = 10) -> DataFrame:
         """Apply ``step`` a fixed number of times, with a checkpoint after every ``stride`` steps."""
@@ -123,6 +143,19 @@ class Loop:
         self.release(state)
         return advanced
 
+    def sweep(self, first: DataFrame, steps: Iterable[Step], stride: int = 8) -> DataFrame:
+        """``first`` together with the outcome of each step, which sees only the outcome of the one before."""
+        state, finished = first, [first]
+        for some in batched(steps, stride):
+            outcomes = []
+            for step in some:
+                state = Loop.chain(self, step(state))
+                outcomes.append(state.withColumn("_last", F.lit(len(outcomes) == len(some) - 1)))
+            saved = self.save(union_of(outcomes))
+            state = saved.where("_last").drop("_last")
+            finished.append(saved.drop("_last"))
+        return union_of(finished)
+
     def settle(self, state: DataFrame, step: Step, busy: str, stride: int = 4) -> DataFrame:
         """Apply ``step`` until no row meets the SQL condition ``busy``, looking every ``stride`` steps."""
         while True:

@@ -5,6 +5,7 @@ import pytest
 
 from hopline.operators.communities.labels import label_propagation
 from hopline.operators.graph import centrality, pagerank, paths, reach, views
+from hopline.operators.graph.adjacency import Adjacency
 from hopline.operators.graph.betweenness import betweenness
 from hopline.operators.graph.components import connected_components, largest_components
 from hopline.operators.graph.cores import core_numbers
@@ -70,6 +71,33 @@ def test_a_shortest_path_prefers_small_ids(graph_of, source, target, expected):
     assert_rows(paths.shortest_path(diamond, source, target), enumerate(expected, start=1))
 
 
+def test_a_short_journey_on_a_long_line_takes_a_fixed_few_jobs(graph_of, spark):
+    line, context = graph_of(pairwise(range(2000))), spark.sparkContext
+    context.setJobGroup("journey", "one hop")
+    assert rows_of(paths.shortest_path(line, 700, 701)) == [(1, 700), (2, 701)]
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("journey")) <= 12
+    assert_rows(paths.shortest_path(line, 700, 681), enumerate(range(700, 680, -1), start=1))
+
+
+def test_a_hop_sends_only_the_two_latest_levels(graph_of, monkeypatch):
+    sent, gather = [], Adjacency.gather
+
+    def counting(links, state, *arguments, **columns):
+        sent.append(state.count())
+        return gather(links, state, *arguments, **columns)
+
+    monkeypatch.setattr(Adjacency, "gather", counting)
+    assert paths.search_tree(graph_of(pairwise(range(15))), 0).count() == 15
+    assert max(sent) == 2
+
+
+def test_a_one_way_ring_does_not_lead_back_to_finished_levels(graph_of, frame, any_limits):
+    ring = [*pairwise([*range(20), 0]), (12, 2), (30, 31)]
+    found = paths.landmark_distances(graph_of(ring), [19, 31], frame(ring, "src bigint, dst bigint"))
+    assert_rows(found, [*[(node, 19, 19 - node) for node in range(20)], (31, 31, 0), (30, 31, 1)])
+
+
 def test_betweenness_from_all_sources_is_exact(village, any_limits):
     assert_rows(betweenness(village, sample_share=1.0), brute_force.betweenness(VILLAGE, list(VILLAGE)).items())
 

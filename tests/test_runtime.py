@@ -56,6 +56,21 @@ def test_a_loop_keeps_the_callers_settings_and_removes_only_its_own_checkpoints(
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
 
 
+def test_a_block_leaves_nothing_but_what_it_keeps_and_what_an_older_graph_shares(spark, graph_of):
+    def scratch() -> set[Path]:
+        folder = Path(urlparse(shared_folder(spark)).path)
+        return {*folder.glob("rdd-*"), *folder.glob("scratch-*/*")}
+
+    graph = graph_of([(1, 2), (2, 3)])
+    before = scratch()
+    with storage.temporary_tables():
+        with storage.temporary_tables():
+            ranks = storage.keep(pagerank(graph))
+            assert graph.node_count == storage.materialize(ranks).count() == 3
+        assert len(scratch() - before) == 2 and ranks.count() == 3
+    assert len(scratch() - before) == 1 and graph.nodes.count() == 3
+
+
 def test_a_loop_survives_losing_all_shuffle_files_and_cached_blocks(spark, village, monkeypatch):
     environment, save = spark._jvm.org.apache.spark.SparkEnv.get(), Loop.save
 
