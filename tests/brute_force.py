@@ -141,18 +141,27 @@ def modularity(pairs, community: dict[int, int]) -> float:
 
 
 def sequential_louvain(pairs) -> list[float]:
-    """The modularity after each level, trying one move at a time and measuring the whole partition for each."""
-    graph = neighbours(pairs)
+    """The modularity after each level, moving one node, or one community of the level before, at a time."""
+    graph, weight = neighbours(pairs), weights(pairs)
+    ties = {node: {other: weight[min(node, other), max(node, other)] for other in graph[node]} for node in graph}
     community, reached = {node: node for node in graph}, []
+    volume = Counter({node: sum(ties[node].values()) for node in graph})
+    total = volume.total()
     while True:
         groups = [[node for node in graph if community[node] == name] for name in sorted(set(community.values()))]
         start, before = community, None
         while community is not before:
             before = community
-            for group in groups:
-                targets = sorted({community[other] for node in group for other in graph[node]})
-                options = [community, *[community | dict.fromkeys(group, target) for target in targets]]
-                community = max(options, key=lambda option: round(modularity(pairs, option), 12))
+            for group in map(set, groups):
+                home, strength, pull = community[min(group)], 0, Counter()
+                for other, tie in (pair for node in group for pair in ties[node].items()):
+                    strength += tie
+                    pull[community[other]] += tie * (other not in group)
+                volume[home] -= strength
+                target = max([home, *sorted(pull)], key=lambda name: total * pull[name] - strength * volume[name])
+                volume[target] += strength
+                if target != home:
+                    community = community | dict.fromkeys(group, target)
         if community is start:
             return reached
         reached.append(modularity(pairs, community))
