@@ -14,8 +14,19 @@ FLOOD_STRIDES = (8, 4, 4, 4)
 
 def connected_components(graph: Graph) -> DataFrame:
     """``(id, component, component_size)``; a component is named by its smallest id."""
+    return _named(graph, component_labels(graph))
+
+
+def component_shares(graph: Graph) -> DataFrame:
+    """Like :func:`connected_components`, with each one's ``component_share`` of all nodes."""
+    labels = component_labels(graph)
+    nodes = labels.agg(F.count("*")).scalar()
+    return _named(graph, labels).withColumn("component_share", F.col("component_size") / nodes)
+
+
+def _named(graph: Graph, labels: DataFrame) -> DataFrame:
     totals = {"component": (F.min, "id"), "component_size": (F.sum, F.lit(1))}
-    return with_group_totals(component_labels(graph), "label", totals, at_most=graph.edge_count + 1).drop("label")
+    return with_group_totals(labels, "label", totals, at_most=graph.edge_count + 1).drop("label")
 
 
 def component_sizes(graph: Graph) -> DataFrame:
@@ -44,9 +55,12 @@ def component_labels(graph: Graph, members: DataFrame | None = None, lanes: int
             # A node that is no member has no row of its own, which leaves it without a verdict.
             return links.gather(state, "fresh", label="min(label)", fresh=lowered).where("fresh IS NOT NULL")
 
-        start = links.nodes().select("id") if members is None else links.place(members)
         # On a single bigint xxhash64 is a bijection, so the labels are random yet distinct.
-        state = links.save(start.selectExpr("*", "xxhash64(monotonically_increasing_id()) AS label", "true AS fresh"))
+        if members is None:
+            state = links.nodes().selectExpr("id", "xxhash64(bigint(id)) AS label", "true AS fresh")
+        else:
+            label = "xxhash64(monotonically_increasing_id()) AS label"
+            state = links.save(links.place(members).selectExpr("*", label, "true AS fresh"))
         for steps in FLOOD_STRIDES:
             state, found = links.advance(state, flood, steps, moving=F.count_if("fresh"))
             if not found["moving"]:

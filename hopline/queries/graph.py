@@ -45,10 +45,7 @@ def triangles_and_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's component, with its size and its share of the network."""
-    graph = social_graph(spark, data_dir)
-    return components.connected_components(graph).withColumn(
-        "component_share", F.col("component_size") / graph.node_count
-    )
+    return components.component_shares(social_graph(spark, data_dir))
 
 
 def landmark_distances(spark: SparkSession, data_dir: str) -> DataFrame:
