@@ -48,10 +48,12 @@ def test_lanes_broadcast_only_a_graph_of_checked_size(village, plan_of, request)
     assert step_operators() & {"Exchange", "BroadcastExchange"} == {"Exchange"}
 
 
-def test_deriving_speeds_takes_one_shuffle_and_one_window_function(spark, data_dir, plan_of):
-    plan = plan_of(fleet.gps_clean_speeds(spark, data_dir))
-    assert operators(plan).count("Exchange") == 1
-    assert plan.count("windowspecdefinition") == 1
+def test_deriving_speeds_scans_the_reports_once(spark, data_dir, plan_of):
+    readings = fleet.gps_clean_speeds(spark, data_dir)
+    readings.collect()
+    plan = plan_of(readings)
+    as_run = plan.partition("== Initial Plan ==")[0]
+    assert as_run.count("Scan parquet") == as_run.count("ReusedExchange") == 1
     assert columns_read(plan) == {"bus_id", "recorded_at", "lat", "lon", "speed"}
 
 
