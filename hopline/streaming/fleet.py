@@ -1,126 +1,122 @@
 """Tables kept current from the stream of position reports. A report counts however late it arrives."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hopline.functions.times import utc_date
 from hopline.operators.fleet.live import latest_positions
-from hopline.operators.fleet.readings import FIX_COLUMNS, clean_fixes, speed_readings
+from hopline.operators.fleet.readings import FIX_COLUMNS, clean_fixes, speed_since
+from hopline.operators.ordering import sequenced
 from hopline.runtime.parallel import run_together
 from hopline.runtime.storage import materialize, materialize_measured, temporary_tables
-from hopline.streaming.stores import read_stored, replace_partitions, upsert
+from hopline.streaming.stores import ChangeLog, append_batch, read_stored
+
+_PLACE = "recorded_at timestamp, lat double, lon double"
+_SPEEDS = f"bus_id string, {_PLACE}, speed double"
 
-POSITION_BUCKETS = 8
-_POSITIONS = "bus_id string, recorded_at timestamp, lat double, lon double, route_id string, status string, bucket int"
-_HOURS = "window_start timestamp, window_end timestamp, readings bigint, avg_speed double, month date"
-_SPEEDS = "bus_id string, recorded_at timestamp, lat double, lon double, speed double"
-_BUS_DAY = ["bus_id", "day"]
+
+def _positions(store: str) -> ChangeLog:
+    return ChangeLog(f"{store}/table", f"bus_id string, {_PLACE}, route_id string, status string", ["bus_id"])
 
 
 def track_positions(pings: DataFrame, store: str) -> DataStreamWriter:
-    """Keep each bus's latest fix in ``<store>/table``. The state is one row per bus."""
-    latest = latest_positions(clean_fixes(pings)).withColumn(
-        "bucket", F.pmod(F.hash("bus_id"), F.lit(POSITION_BUCKETS))
-    )
-    return _upserting(latest, store, ["bus_id"], "bucket")
+    """Keep each bus's latest fix in the store, for :func:`stored_positions`. The state is one row per bus."""
+    return _upserting(latest_positions(clean_fixes(pings)), store, _positions(store))
 
 
 def stored_positions(spark: SparkSession, store: str) -> DataFrame:
-    return read_stored(spark, f"{store}/table", _POSITIONS).drop("bucket")
+    return _positions(store).read(spark)
+
+
+def _hours(store: str) -> ChangeLog:
+    schema = "window_start timestamp, window_end timestamp, readings bigint, avg_speed double"
+    return ChangeLog(f"{store}/table", schema, ["window_start"])
 
 
 def track_hourly_speed(pings: DataFrame, store: str) -> DataStreamWriter:
-    """Keep the mean reported speed of each UTC clock hour in ``<store>/table``.
+    """Keep the mean reported speed of each UTC clock hour in the store, for :func:`stored_hourly_speed`.
 
     The state grows by only 24 rows a day, so no watermark has to turn late reports away.
     """
     hours = clean_fixes(pings).where("speed IS NOT NULL").groupBy(F.window("recorded_at", "1 hour"))
-    means = hours.agg(F.count("*").alias("readings"), F.avg("speed").alias("avg_speed")).select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "readings",
-        "avg_speed",
-        F.trunc(utc_date("window.start"), "month").alias("month"),
-    )
-    return _upserting(means, store, ["window_start"], "month")
+    means = hours.agg(F.count("*").alias("readings"), F.avg("speed").alias("avg_speed"))
+    named = means.selectExpr("window.start AS window_start", "window.end AS window_end", "readings", "avg_speed")
+    return _upserting(named, store, _hours(store))
 
 
 def stored_hourly_speed(spark: SparkSession, store: str) -> DataFrame:
-    return read_stored(spark, f"{store}/table", _HOURS).drop("month")
+    return _hours(store).read(spark)
 
 
-def _upserting(aggregates: DataFrame, store: str, keys: Sequence[str], partition: str) -> DataStreamWriter:
-    @temporary_tables()
-    def store_batch(changed: DataFrame, _batch_id: int) -> None:
-        upsert(changed, f"{store}/table", keys, partition)
+def _upserting(aggregates: DataFrame, store: str, table: ChangeLog) -> DataStreamWriter:
+    writer = aggregates.writeStream.outputMode("update")
+    return writer.option("checkpointLocation", f"{store}/checkpoint").foreachBatch(table.upsert)
 
-    return (
-        aggregates.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store}/checkpoint")
-        .foreachBatch(store_batch)
-    )
+
+def _instants(store: str) -> ChangeLog:
+    """A row for each instant at which a bus reported.
+
+    Of its fixes at that instant only the first in order can get a derived ``speed``; ``lat``, ``lon`` and
+    ``unreported`` describe that one. ``last`` is the last, and ``before`` the last of the instant before.
+    """
+    schema = f"{_SPEEDS}, unreported boolean, last struct<{_PLACE}>, before struct<{_PLACE}>"
+    return ChangeLog(f"{store}/instants", schema, ["recorded_at", "bus_id"])
 
 
 def track_speeds(pings: DataFrame, store: str) -> DataStreamWriter:
     """Keep every fix's reported or derived speed in the store; :func:`stored_speeds` reads them as one table.
 
-    A late fix changes the speed of the one after it, so the history has to stay. It is appended to
-    ``<store>/fixes``, which thereby holds the reported speeds for good. The derived ones, in ``<store>/derived``,
-    are recomputed only for the buses and days that a batch has fixes for, and for each such bus's next day.
+    A late fix changes the speed of the one after it, so a batch writes its own instants and their successors. It
+    reads the history from its earliest fix on: a stored instant names its predecessor, however long ago that was,
+    and a fix without any later one follows its bus's latest.
     """
+    instants = _instants(store)
+    track_ends = ChangeLog(f"{store}/track_ends", f"bus_id string, last struct<{_PLACE}>", ["bus_id"])
 
     @temporary_tables()
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        arrived = materialize(batch.withColumn("batch", F.lit(batch_id)))
-        stale, found = materialize_measured(_stale_days(arrived, f"{store}/day_ends"), days=F.collect_set("day"))
-        if not found["days"]:
-            return
-        replace_partitions(arrived, f"{store}/fixes", "day", "batch")
-
-        folders = [f"{store}/fixes/day={day}" for day in found["days"]]
-        history = spark.read.schema(arrived.schema).option("basePath", f"{store}/fixes").parquet(*folders)
-        lead_ins = stale.where("lead_in IS NOT NULL").select("bus_id", "lead_in.*")
-        fixes = history.join(stale, _BUS_DAY, "left_semi").unionByName(lead_ins, allowMissingColumns=True)
-        derived = speed_readings(fixes).where("derived").select(*FIX_COLUMNS, utc_date("recorded_at").alias("day"))
-        # The join drops the lead-ins again. A blank row per stale day clears it even if nothing is derived there now.
-        changes = derived.join(stale, _BUS_DAY, "left_semi").unionByName(
-            stale.select(*_BUS_DAY), allowMissingColumns=True
+        arrived, found = materialize_measured(batch, earliest=F.min(F.unix_micros("recorded_at")))
+        known = arrived.selectExpr(
+            "bus_id",
+            "struct(recorded_at, lat, lon) AS last",
+            "struct(lat, lon, speed IS NULL AS unreported) AS first",
+            "true AS touched",
         )
+        if batch_id > 0:
+            buses = materialize(arrived.groupBy("bus_id").agg(F.min("recorded_at").alias("since")))
+            earliest = F.timestamp_micros(F.lit(found["earliest"]).cast("bigint"))
+            recent = instants.versions(spark, batch_id).where(F.col("recorded_at") >= earliest)
+            later = materialize(recent.join(buses, "bus_id").where("recorded_at >= since"))
+            for stored in (
+                later.selectExpr("bus_id", "last", "struct(lat, lon, unreported) AS first"),
+                later.where("before IS NOT NULL").selectExpr("bus_id", "before AS last"),
+                track_ends.versions(spark, batch_id).join(buses, "bus_id", "left_semi"),
+            ):
+                known = known.unionByName(stored, allowMissingColumns=True)
+        changed = materialize(_changed_instants(known))
         run_together(
             spark,
-            lambda: upsert(changes, f"{store}/derived", _BUS_DAY, "day"),
-            lambda: upsert(stale.drop("lead_in"), f"{store}/day_ends", _BUS_DAY, "month"),
+            lambda: append_batch(arrived.where("speed IS NOT NULL"), f"{store}/reported", batch_id),
+            lambda: instants.upsert(changed, batch_id),
+            lambda: track_ends.upsert(changed.where("ends_track"), batch_id),
         )
 
     timed = clean_fixes(pings).where("recorded_at IS NOT NULL").select(*FIX_COLUMNS)
-    writer = timed.withColumn("day", utc_date("recorded_at")).writeStream
-    return writer.option("checkpointLocation", f"{store}/checkpoint").foreachBatch(store_batch)
-
+    return timed.writeStream.option("checkpointLocation", f"{store}/checkpoint").foreachBatch(store_batch)
 
-def _stale_days(arrived: DataFrame, day_ends: str) -> DataFrame:
-    """The ``(bus_id, day)`` to recompute, each with its ``last_fix``.
 
-    ``lead_in`` is the last fix of the bus's previous day, unless that day is recomputed too.
-    """
-    new = arrived.select(*_BUS_DAY, F.struct("recorded_at", "lat", "lon").alias("last_fix"))
-    known = read_stored(arrived.sparkSession, day_ends, new.schema).select(*new.columns)
-    known = known.join(new.select("bus_id").distinct(), "bus_id")
-    ends = new.withColumn("touched", F.lit(True)).union(known.withColumn("touched", F.lit(False)))
-    days = ends.groupBy(*_BUS_DAY).agg(F.max("last_fix").alias("last_fix"), F.max("touched").alias("touched"))
-    in_order = Window.partitionBy("bus_id").orderBy("day")
-    return (
-        days.withColumn("stale", F.col("touched") | F.lag("touched", default=False).over(in_order))
-        .withColumn("lead_in", F.lag(F.when(~F.col("stale"), F.col("last_fix"))).over(in_order))
-        .where("stale")
-        .select(*_BUS_DAY, "last_fix", "lead_in", F.trunc("day", "month").alias("month"))
+def _changed_instants(known: DataFrame) -> DataFrame:
+    """The instants that are ``touched`` or follow one that is, from what is known about them and those nearby."""
+    by_instant = known.groupBy("bus_id", F.col("last.recorded_at").alias("recorded_at"))
+    merged = by_instant.agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max("touched").alias("new"))
+    tracks = sequenced(materialize(merged), "bus_id", ["recorded_at"], carry=["last", "new"])
+    changed = tracks.where("new OR before.new").selectExpr(
+        "bus_id", "recorded_at", "first.*", "last", "before.last AS before", "after IS NULL AS ends_track"
     )
+    return changed.withColumn("speed", F.when(F.col("unreported"), speed_since(F.col("before"))))
 
 
 def stored_speeds(spark: SparkSession, store: str) -> DataFrame:
-    reported = read_stored(spark, f"{store}/fixes", _SPEEDS).select(*FIX_COLUMNS, F.lit(False).alias("derived"))
-    derived = read_stored(spark, f"{store}/derived", _SPEEDS).select(*FIX_COLUMNS, F.lit(True))
-    return reported.union(derived).where("speed IS NOT NULL")
+    reported = read_stored(spark, f"{store}/reported", _SPEEDS).select(*FIX_COLUMNS, F.lit(False).alias("derived"))
+    return reported.union(_instants(store).read(spark).where("speed IS NOT NULL").select(*FIX_COLUMNS, F.lit(True)))

@@ -9,37 +9,31 @@ from pyspark.sql.streaming import DataStreamWriter
 from hopline.runtime.parallel import run_together
 from hopline.runtime.storage import materialize, materialize_measured, small_frame, temporary_tables
 from hopline.sources import feed
-from hopline.sources.sinks import write_parquet
 from hopline.sources.tables import SCHEMAS
-from hopline.streaming.stores import append_batch, read_stored
+from hopline.streaming.stores import ChangeLog, append_batch, read_stored
 
 _TABLES = {"accepted": feed.accepted, "rejected": feed.rejected}
-_INDEX = "batch bigint, low bigint, high bigint"
 
 
 def ingest(messages: DataFrame, topic: feed.Topic, store: str) -> DataStreamWriter:
     """Append the topic's messages to ``<store>/accepted`` or, with a reason, to ``<store>/rejected``.
 
     A message can be delivered again at any time, so no watermark could bound the state that Spark's own
-    deduplication keeps. The store itself is asked instead. An index holds each batch's range of ids, and only
-    the batches whose range overlaps the new one are read.
+    deduplication keeps. The store itself is asked instead. An index holds the ids seen so far in a few sorted runs,
+    of which a batch reads only what lies in its own range of ids.
     """
+    index = ChangeLog(f"{store}/index", "message_id bigint", ["message_id"])
 
     @temporary_tables()
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh, ids = materialize_measured(feed.decode(batch, topic), low=F.min("message_id"), high=F.max("message_id"))
-        index = small_frame(spark, [(batch_id, ids["low"], ids["high"])], _INDEX)
         if batch_id > 0:
-            # The index alternates between two folders, so a replay still finds the previous one whole.
-            earlier = spark.read.schema(_INDEX).parquet(f"{store}/index/{(batch_id - 1) % 2}")
-            overlapping = earlier.where((F.col("low") <= ids["high"]) & (F.col("high") >= ids["low"])).collect()
-            folders = [f"{store}/{name}/batch={entry.batch}" for entry in overlapping for name in _TABLES]
-            seen = spark.read.schema("message_id bigint").parquet(*folders)
-            fresh, index = materialize(fresh.join(seen, "message_id", "left_anti")), earlier.union(index)
+            seen = index.versions(spark, batch_id).where(F.col("message_id").between(ids["low"], ids["high"]))
+            fresh = materialize(fresh.join(seen, "message_id", "left_anti"))
         run_together(
             spark,
-            partial(write_parquet, index.coalesce(1), f"{store}/index/{batch_id % 2}"),
+            partial(index.upsert, fresh, batch_id),
             *[partial(append_batch, part(fresh), f"{store}/{name}", batch_id) for name, part in _TABLES.items()],
         )
 

@@ -1,17 +1,16 @@
 """Writing micro-batches to plain Parquet tables so that a batch replayed after a crash changes nothing."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hopline.runtime import files
-from hopline.runtime.storage import materialize_measured, small_frame
+from hopline.runtime.storage import small_frame
 from hopline.sources.sinks import write_parquet
 
-_PUBLISHING, _PUBLISHED = "publishing", "published"
-
 
 def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A stored table, which is empty until its first batch arrives."""
@@ -24,30 +23,55 @@ def append_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
     return write_parquet(rows, f"{path}/batch={batch_id}")
 
 
-def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
-    """Overwrite just those partitions of a table for which there are rows."""
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partitionBy=list(columns))
+@dataclass(frozen=True)
+class ChangeLog:
+    """A table that micro-batches upsert into by appending their rows; of a key, the latest batch's row counts.
+
+    Every ``fan_in``-th batch merges the runs since the last such one, every ``fan_in``-th of those merges these, and
+    so on. A row is thus rewritten, and a reader opens, only logarithmically many runs. Which ones follows from the
+    number of batches alone, and a batch never overwrites a run that it reads, so a replay does the same again.
+    Runs are sorted by their keys, which lets a filter on the first one skip most of them.
+    """
 
+    path: str
+    schema: str
+    keys: Sequence[str]
+    fan_in: int = 8
 
-def upsert(changes: DataFrame, path: str, keys: Sequence[str], partition: str) -> None:
-    """Replace the stored rows that share their ``keys`` with the ``changes``, and add the others.
+    def upsert(self, changes: DataFrame, batch_id: int) -> None:
+        """Store the rows of a batch, at most one per key. Every batch must call this, in order from 0."""
+        before, after = self._runs(batch_id), self._runs(batch_id + 1)
+        rows = changes.select(*StructType.fromDDL(self.schema).names, F.lit(batch_id).cast("bigint").alias("batch"))
+        if merged := [run for run in before if run not in after]:
+            rows = self._latest(rows.union(self._load(changes.sparkSession, merged))).orderBy(*self.keys)
+        else:
+            rows = rows.sortWithinPartitions(*self.keys)
+        write_parquet(rows, after[0])
+        files.write_text(changes.sparkSession, f"{self.path}/batches", str(batch_id + 1))
 
-    Only the touched values of the ``partition`` column, which must follow from the keys, are rewritten.
-    Their new content is staged first: if a crash interrupts the swap, the next call completes it.
-    """
-    spark, staging, marker = changes.sparkSession, f"{path}.staging", f"{path}.state"
-
-    def publish() -> None:
-        replace_partitions(spark.read.schema(changes.schema).parquet(staging), path, partition)
-        files.write_text(spark, marker, _PUBLISHED)
-
-    if files.exists(spark, marker) and files.read_text(spark, marker) == _PUBLISHING:
-        publish()
-    changes, found = materialize_measured(changes, touched=F.collect_set(partition))
-    if not found["touched"]:
-        return
-    stored = read_stored(spark, path, changes.schema).where(F.col(partition).isin(found["touched"]))
-    kept = stored.join(changes, list(keys), "left_anti")
-    write_parquet(changes.unionByName(kept).hint("rebalance", partition), staging)
-    files.write_text(spark, marker, _PUBLISHING)
-    publish()
+    def versions(self, spark: SparkSession, before_batch: int) -> DataFrame:
+        """The rows that earlier batches stored, superseded ones perhaps among them."""
+        return self._load(spark, self._runs(before_batch)).drop("batch")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        marker = f"{self.path}/batches"
+        runs = self._runs(int(files.read_text(spark, marker)) if files.exists(spark, marker) else 0)
+        rows = self._load(spark, runs)
+        return (self._latest(rows) if len(runs) > 1 else rows).drop("batch")
+
+    def _runs(self, batches: int) -> list[str]:
+        """The folders that hold this many batches, newest first: on each level, as many as that digit of the count."""
+        runs, level = [], 0
+        while batches:
+            batches, digit = divmod(batches, self.fan_in)
+            # Two sets of folders take turns, so that those just merged stay whole for readers who are under way.
+            runs += [f"{self.path}/run-{level}-{batches % 2}-{slot}" for slot in reversed(range(digit))]
+            level += 1
+        return runs
+
+    def _load(self, spark: SparkSession, runs: list[str]) -> DataFrame:
+        schema = f"{self.schema}, batch bigint"
+        return spark.read.schema(schema).parquet(*runs) if runs else small_frame(spark, [], schema)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(F.max_by(F.struct("*"), "batch").alias("row")).select("row.*")

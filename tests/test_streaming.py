@@ -9,7 +9,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hopline.queries import streams_sql
-from hopline.runtime import files
 from hopline.runtime.storage import shared_folder
 from hopline.sources import feed
 from hopline.sources.tables import SCHEMAS
@@ -37,6 +36,10 @@ def expected(sql: str, table: str, rows: list[tuple], folder: Path) -> list[tupl
     return run_sql(sql, odd_tables.write_tables(folder, {table: rows}))[1]
 
 
+def part_files(folder: Path) -> set[Path]:
+    return set(folder.rglob("part-*.parquet"))
+
+
 def crash_after(function):
     def crashing(*arguments):
         function(*arguments)
@@ -85,7 +88,7 @@ def test_tracked_tables_ignore_arrival_order_and_a_crash(spark, deliver, tmp_pat
     pings = odd_tables.PINGS
     deliver(job, "gps_pings", pings[0::3])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(fleet, "upsert", crash_after(stores.upsert))
+        patch.setattr(stores.ChangeLog, "upsert", crash_after(stores.ChangeLog.upsert))
         deliver(job, "gps_pings", pings[1::3])
     deliver(job, "gps_pings", pings[2::3])
     assert_rows(stored(spark, str(tmp_path / "store")), expected(sql, "gps_pings", pings, tmp_path))
@@ -97,11 +100,13 @@ def test_a_late_fix_corrects_its_successor_days_later_and_leaves_other_days_alon
 
     early, late = [fix(1, 0.0), fix(2, 1.0), fix(9, 2.0), fix(12, 3.0)], [fix(5, 9.0)]
     deliver(fleet.track_speeds, "gps_pings", early)
-    untouched = [path for day in ("02", "12") for path in (tmp_path / "store/derived" / f"day=2025-05-{day}").iterdir()]
+    untouched = part_files(tmp_path / "store")
     deliver(fleet.track_speeds, "gps_pings", late)
     speeds = expected(streams_sql.STREAM_DERIVED_SPEED, "gps_pings", early + late, tmp_path)
     assert_rows(fleet.stored_speeds(spark, str(tmp_path / "store")), speeds)
     assert untouched and all(path.exists() for path in untouched)
+    rewritten = pq.read_table(list(part_files(tmp_path / "store/instants") - untouched))
+    assert sorted(time.day for time in rewritten["recorded_at"].to_pylist()) == [5, 9]
 
 
 def test_a_late_fix_at_the_same_instant_takes_a_derived_speed_away(spark, deliver, tmp_path):
@@ -117,14 +122,29 @@ def test_a_late_fix_at_the_same_instant_takes_a_derived_speed_away(spark, delive
     assert set(scratch.glob("scratch-*/*")) == before
 
 
-def test_an_interrupted_upsert_is_completed_by_the_next(spark, frame, tmp_path, monkeypatch):
-    path, schema = str(tmp_path / "table"), "key int, value string, part int"
-    stores.upsert(frame([(1, "old", 0), (2, "kept", 0)], schema), path, ["key"], "part")
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(files, "write_text", crash_after(files.write_text))
-        stores.upsert(frame([(1, "new", 0)], schema), path, ["key"], "part")
-    # The worst moment for a crash: the old files are gone and the new ones not yet in place.
-    for part_file in (tmp_path / "table/part=0").iterdir():
-        part_file.unlink()
-    stores.upsert(frame([(3, "other", 1)], schema), path, ["key"], "part")
-    assert rows_of(stores.read_stored(spark, path, schema)) == [(1, "new", 0), (2, "kept", 0), (3, "other", 1)]
+@pytest.mark.parametrize("job", [fleet.track_positions, fleet.track_speeds], ids=["positions", "speeds"])
+def test_a_small_batch_writes_no_more_rows_into_a_tenfold_store(deliver, tmp_path, job):
+    def rows_written(buses: range, days: range) -> int:
+        before = part_files(tmp_path / "store")
+        pings = [(f"B{bus}", utc(f"2025-05-{day:02}"), day / 10, 0.0, *[None] * 4) for bus in buses for day in days]
+        deliver(job, "gps_pings", pings)
+        return sum(pq.read_metadata(path).num_rows for path in part_files(tmp_path / "store") - before)
+
+    rows_written(range(20), range(1, 9))
+    into_small_store = rows_written(range(3), range(9, 10))
+    rows_written(range(20, 200), range(1, 9))
+    assert rows_written(range(3), range(10, 11)) == into_small_store <= 6
+
+
+def test_a_change_log_merges_its_runs_and_survives_torn_writes(spark, frame, tmp_path):
+    log, expected = stores.ChangeLog(str(tmp_path), "key int, value int", ["key"], fan_in=2), {}
+    for batch_id in range(7):
+        changes, before = {batch_id % 3: batch_id, 10 + batch_id: batch_id}, part_files(tmp_path)
+        log.upsert(frame(changes.items(), log.schema), batch_id)
+        # As if a crash had cut the write short, after which the batch is replayed.
+        for part_file in part_files(tmp_path) - before:
+            part_file.write_bytes(b"")
+        log.upsert(frame(changes.items(), log.schema), batch_id)
+        expected |= changes
+        assert_rows(log.read(spark), expected.items())
+    assert len({Path(name).parent for name in log.read(spark).inputFiles()}) == 3
