@@ -5,15 +5,28 @@ from pyspark.sql import functions as F
 
 _LOCAL_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]++)?"
 _OFFSET = r"(?:Z|[+-][0-9]{2}:[0-9]{2})"
+# A calendar date and a time of day, with or without separators, down to the hour, minute, second or a fraction of it.
+_ISO_8601 = (
+    r"\A([0-9]{4})-?([0-9]{2})-?([0-9]{2})[ T]([0-9]{2})(?::?([0-9]{2})(?::?([0-9]{2})(?:[.,]([0-9]++))?)?)?"
+    r"(?:Z|([+-][0-9]{2})(?::?([0-9]{2}))?)?\z"
+)
 _HOUR_SECONDS, _DAY_SECONDS = 3_600, 86_400
 
 
 def parse_timestamp(text: Column) -> Column:
-    """An ISO-8601 date and time with optional fraction and offset, UTC if it has none; otherwise null."""
+    """``yyyy-MM-dd HH:mm:ss`` with optional ``T``, fraction and offset, UTC if it has none; otherwise null."""
     zoned = F.when(text.rlike(rf"{_LOCAL_TIME}\z"), F.concat(text, F.lit("Z")))
     return zoned.when(text.rlike(rf"{_LOCAL_TIME}{_OFFSET}\z"), text).try_cast("timestamp")
 
 
+def parse_iso_timestamp(text: Column) -> Column:
+    """Like :func:`parse_timestamp`, also for the shorter ISO-8601 forms, such as ``20250505T1000+04``."""
+    # Parts that are left out leave a separator with nothing after it, and are then filled with zeros.
+    spelt_out = F.regexp_replace(text, _ISO_8601, "$1-$2-$3T$4:$5:$6.$7+$8:$9")
+    filled = F.regexp_replace(F.regexp_replace(spelt_out, r"\+(?=[+-])", ""), "(?<=[:.+])(?![0-9])", "00")
+    return F.coalesce(parse_timestamp(text), F.when(text.rlike(_ISO_8601), filled).try_cast("timestamp"))
+
+
 def utc_hour(timestamp: Column | str) -> Column:
     return F.floor(F.pmod(F.unix_seconds(timestamp), F.lit(_DAY_SECONDS)) / _HOUR_SECONDS).cast("int")
 

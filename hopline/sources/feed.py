@@ -9,13 +9,13 @@ from hopline.functions.buses import real_bus_id
 from hopline.functions.evaluation import once
 from hopline.functions.numbers import finite_or_null
 from hopline.functions.text import strip
-from hopline.functions.times import parse_timestamp
+from hopline.functions.times import parse_iso_timestamp
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # For each kind of column, the type as which its JSON value is parsed. The number types turn other values into
 # null by themselves. The string type would accept anything, so text is parsed as a variant and checked.
 _PARSED_AS = {"text": "variant", "time": "variant", "bus": "variant", "integer": "bigint", "number": "double"}
-_REFINEMENTS = {"time": parse_timestamp, "bus": lambda text: real_bus_id(strip(text)), "number": finite_or_null}
+_REFINEMENTS = {"time": parse_iso_timestamp, "bus": lambda text: real_bus_id(strip(text)), "number": finite_or_null}
 
 
 @dataclass(frozen=True)
