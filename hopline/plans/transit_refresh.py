@@ -66,23 +66,26 @@ def stored_results(store: ServingStore) -> DataFrame:
 def refresh(spark: SparkSession, timetable: Reader, stops: Reader, forecasts: Reader, output: str) -> DataFrame:
     """Run the three jobs in order, going on after a failure. One row per output tells how many rows it holds.
 
-    Each job opens its own input, so that an unreadable one fails only that job.
+    Each job opens its own input, so that an unreadable one fails only that job. Of a failed job, the outputs count
+    that it finished in this run.
     """
     logs, store = f"{output}/logs", ServingStore(spark, f"{output}/serving")
+    outputs = [
+        (1, f"{output}/cleaned_data"),
+        *[(2, f"{output}/{name}") for name in ("pagerank", "shortest_paths")],
+        *[(3, store.path(name)) for name in (PREDICTIONS_TABLE, RANKS_TABLE)],
+    ]
+    before = {path: files.completed_at(spark, path) for _, path in outputs}
     cleaning = attempt(spark, "timetable_dedup_job", lambda: deduplicate(timetable(), f"{output}/cleaned_data"), logs)
     ranking = attempt(spark, "stop_chain_job", lambda: rank_stop_chain(stops(), output), logs)
     ranks_path = f"{output}/pagerank" if ranking.succeeded else None
     storing = attempt(spark, "results_store_job", lambda: store_results(store, forecasts(), ranks_path), logs)
-    write_status(spark, [cleaning, ranking, storing], f"{output}/status")
+    outcomes = [cleaning, ranking, storing]
+    write_status(spark, outcomes, f"{output}/status")
 
-    outputs = [
-        (cleaning, output, ["cleaned_data"]),
-        (ranking, output, ["pagerank", "shortest_paths"]),
-        (storing, store.location, [PREDICTIONS_TABLE, RANKS_TABLE]),
-    ]
     counts = []
-    for run_order, (outcome, folder, names) in enumerate(outputs, start=1):
-        for name in names:
-            written = read_optional(spark, f"{folder}/{name}", schema=RANKS_SCHEMA) if outcome.succeeded else None
-            counts.append((name, run_order, 0 if written is None else written.count()))
+    for run_order, path in outputs:
+        current = outcomes[run_order - 1].succeeded or files.completed_at(spark, path) != before[path]
+        written = read_optional(spark, path, schema=RANKS_SCHEMA) if current else None
+        counts.append((path.rpartition("/")[2], run_order, 0 if written is None else written.count()))
     return small_frame(spark, counts, "output_name string, run_order int, row_count bigint")

@@ -1,5 +1,7 @@
 """Small operations on whichever Hadoop file system a path names."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +16,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def completed_at(spark: SparkSession, table: str) -> int | None:
+    """When Spark last finished writing a table, in milliseconds; None if it left no mark of that."""
+    system, mark = locate(spark, f"{table}/_SUCCESS")
+    return system.getFileStatus(mark).getModificationTime() if system.exists(mark) else None
+
+
+def hidden_files(spark: SparkSession, path: str, glob: str) -> list[tuple[str, int]]:
+    """Path and length of the matching files that Spark's readers skip because their names start with ``_`` or ``.``.
+
+    Folders with such names hold unfinished work, and are left out.
+    """
+    system, level = locate(spark, path)
+    level, matches = system.makeQualified(level), spark._jvm.org.apache.hadoop.fs.GlobFilter(glob)
+    root = level.toString()
+    entries = [system.getFileStatus(level)] if level.getName().startswith(("_", ".")) and matches.accept(level) else []
+    while system.globStatus(level.suffix("/*")):
+        entries += system.globStatus(level.suffix("/[_.]*"), matches)
+        level = level.suffix("/*")
+    found = [(entry.getPath().toString(), entry.getLen()) for entry in entries if entry.isFile()]
+    return [(name, length) for name, length in found if not re.search("/[_.][^/]*/", name.removeprefix(root))]
+
+
 def containing_folder(spark: SparkSession, path: str) -> str:
     """The absolute path, without scheme and host, of a folder or of the folder that holds a file."""
     system, location = locate(spark, path)

@@ -1,25 +1,54 @@
 """Text files as a table of lines, the form in which edge lists and CSV folders are parsed."""
 
+from collections.abc import Iterator
+from itertools import batched
+from urllib.parse import quote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hopline.runtime import files
-from hopline.runtime.storage import materialize
+from hopline.runtime.loops import union_of
+from hopline.runtime.raw_files import text_lines
+from hopline.runtime.storage import materialize, small_frame
 from hopline.sources.tables import spread
 
+_FILES = "path string, length bigint"
+
 
-def _open(spark: SparkSession, file_format: str, path: str, glob: str) -> DataFrame:
+def _open(spark: SparkSession, file_format: str, path: str, glob: str) -> tuple[list[DataFrame], list[tuple[str, int]]]:
+    """What Spark's reader finds, if anything, and the files that it skips for their names."""
     if files.exists(spark, path):
         content = spark.read.load(path, file_format, recursiveFileLookup=True, pathGlobFilter=glob)
         # Counted in the JVM: fetching each name to Python would take minutes for a large folder.
-        if len(content._jdf.inputFiles()):
-            return content
+        visible, hidden = [content] if len(content._jdf.inputFiles()) else [], files.hidden_files(spark, path, glob)
+        if visible or hidden:
+            return visible, hidden
     raise FileNotFoundError(f"No files named {glob} at {path}")
 
 
 def matching_files(spark: SparkSession, path: str, glob: str) -> DataFrame:
     """``(path, length)`` of the files at or below ``path`` that match ``glob``."""
-    return _open(spark, "binaryFile", path, glob).select("path", "length")
+    visible, hidden = _open(spark, "binaryFile", path, glob)
+    return union_of([*[listed.select("path", "length") for listed in visible], small_frame(spark, hidden, _FILES)])
+
+
+def _text(spark: SparkSession, path: str, glob: str) -> DataFrame:
+    """``(url, split_start, value)`` for each line."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name in (name for batch in batches for name in batch["path"].to_pylist()):
+            for lines in batched(text_lines(name), 10_000):
+                yield pa.record_batch({"url": [quote(name, ":/")] * len(lines), "value": lines})
+
+    visible, hidden = _open(spark, "text", path, glob)
+    columns = "_metadata.file_path AS url", "_metadata.file_block_start AS split_start", "value"
+    parts = [text.selectExpr(*columns) for text in visible]
+    if hidden:
+        read_by_tasks = small_frame(spark, hidden, _FILES).mapInArrow(read, "url string, value string")
+        parts.append(read_by_tasks.withColumn("split_start", F.lit(0)))
+    return union_of(parts)
 
 
 def read_lines(spark: SparkSession, path: str, glob: str, name_column: str, numbered: bool = True) -> DataFrame:
@@ -27,8 +56,8 @@ def read_lines(spark: SparkSession, path: str, glob: str, name_column: str, numb
 
     Names are relative to ``path``. Numbering stores the lines once, so leave it off where it isn't needed.
     """
-    text = _open(spark, "text", path, glob)
-    url_path = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(?://[^/]*)?", "")
+    text = _text(spark, path, glob)
+    url_path = F.regexp_replace("url", r"\A[^:/]+:(?://[^/]*)?", "")
     full_path = F.url_decode(F.replace(url_path, F.lit("+"), F.lit("%2B")))
     name = F.substr(full_path, F.lit(len(files.containing_folder(spark, path)) + 2)).alias(name_column)
     if not numbered:
@@ -36,14 +65,7 @@ def read_lines(spark: SparkSession, path: str, glob: str, name_column: str, numb
 
     # A large file is read in several splits. Within a split the generated ids are consecutive.
     split = [name_column, "split_start"]
-    read = materialize(
-        text.select(
-            name,
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("serial"),
-            "value",
-        )
-    )
+    read = materialize(text.select(name, "split_start", F.monotonically_increasing_id().alias("serial"), "value"))
     splits = read.groupBy(*split).agg(F.min("serial").alias("first_serial"), F.count("*").alias("lines"))
     lines_before = F.sum("lines").over(Window.partitionBy(name_column).orderBy("split_start")) - F.col("lines")
     shifts = splits.select(*split, (lines_before - F.col("first_serial") + 1).alias("shift"))
