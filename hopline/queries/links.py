@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hopline.operators.communities.labels import label_propagation
-from hopline.operators.links import features, models, pairs
+from hopline.operators.links import features, models, pairs, suggestions
 from hopline.plans.graph_studies import link_prediction_study
 from hopline.queries.graph import social_graph
 from hopline.runtime.parallel import run_together
@@ -37,3 +37,8 @@ def link_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the link prediction study and return the 50 likeliest new links."""
     return link_prediction_study(social_graph(spark, data_dir), new_output_folder(spark, "link_prediction"))
+
+
+def link_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most promising new contacts of every account, out of all accounts two hops away."""
+    return suggestions.link_suggestions(social_graph(spark, data_dir))
