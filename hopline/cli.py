@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopline.operators.graph.model import Graph
 from hopline.operators.links.models import TooFewPairsError
+from hopline.operators.links.suggestions import link_suggestions
 from hopline.operators.transit import network
 from hopline.operators.transit.timetable import city_routes
 from hopline.plans import graph_studies, transit_master, transit_refresh
@@ -19,6 +20,8 @@ from hopline.plans.gps_report import gps_report
 from hopline.plans.graph_analytics import deep_analysis, quick_analysis
 from hopline.plans.graph_comparison import compare_analyses
 from hopline.plans.graph_suite import run_suite
+from hopline.plans.live_fleet import publish_live_fleet
+from hopline.plans.route_results import route_results
 from hopline.plans.timetable_audit import audit_timetable
 from hopline.queries import find_queries
 from hopline.runtime.storage import materialize
@@ -46,6 +49,7 @@ _ARGUMENT_OPTIONS = {
     "--source-stop": {"type": int, "help": "default: the smallest id"},
     "--target-stop": {"type": int, "help": "default: the farthest stop"},
     "--skip-serving": {"action": "store_true", "help": "don't publish the serving tables"},
+    "--strict": {"action": "store_true", "help": "fail at a malformed line instead of skipping it"},
     "--betweenness-share": {"type": float, "default": 0.05},
     "--closeness-share": {"type": float, "default": 0.10},
     "--datasets": {"default": "datasets", "help": "without --dataset, take the smallest in this folder"},
@@ -99,10 +103,11 @@ def _graph_suite(spark, output, dataset, datasets):
     return run_suite(edge_lists.load_graph(lines), output)
 
 
-@job("load-edges", "dataset", "output")
-def _load_edges(spark, dataset, output):
+@job("load-edges", "dataset", "output", "--strict")
+def _load_edges(spark, dataset, output, strict):
     """Turn edge-list files into the Parquet tables 'edges' and 'nodes'; the jobs below take the former."""
-    graph = edge_lists.load_graph(edge_lists.read_edge_lines(spark, dataset, numbered=False))
+    load = edge_lists.load_graph_strictly if strict else edge_lists.load_graph
+    graph = load(edge_lists.read_edge_lines(spark, dataset, numbered=strict))
     write_parquet(graph.nodes, f"{output}/nodes")
     return write_parquet(graph.edges.select("src", "dst"), f"{output}/edges")
 
@@ -126,6 +131,12 @@ def _link_prediction(spark, edges, output, communities):
     return graph_studies.link_prediction_study(_graph(spark, edges), output, saved)
 
 
+@job("link-suggestions", "edges", "output")
+def _link_suggestions(spark, edges, output):
+    """Store the ten most promising new contacts of every node."""
+    return replace_table(link_suggestions(_graph(spark, edges)), output)
+
+
 @job("resilience", "edges", "output")
 def _resilience(spark, edges, output):
     """Measure how the network decays as nodes are removed or fail."""
@@ -205,6 +216,18 @@ def _route_network(spark, route_stops, stops, output, source_stop, target_stop):
     return journey
 
 
+@job("route-results", "stops", "results", "--legacy-results")
+def _route_results(spark, stops, results, legacy_results):
+    """Show the important stops, a path preview and the connected areas from saved results."""
+    return route_results(_table(spark, stops, "bus_stops"), results, legacy_results).orderBy("section_name", "item_no")
+
+
+@job("live-fleet", "pings", "route_stops", "output")
+def _live_fleet(spark, pings, route_stops, output):
+    """Store every bus's latest position, punctuality, next stop and trail."""
+    return publish_live_fleet(_table(spark, pings, "gps_pings"), _table(spark, route_stops, "route_stops"), output)
+
+
 @job("gazetteer", "timetable", "folder", "--aliases", "--coordinates")
 def _gazetteer(spark, timetable, folder, aliases, coordinates):
     """Add the timetable's cities to the place cache in FOLDER, estimating where the unknown ones lie."""
@@ -261,7 +284,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("hopline").setLevel(logging.INFO)
     try:
         result = arguments.pop("function")(SparkSession.getActiveSession() or build_session(), **arguments)
-    except (FileNotFoundError, FileExistsError, TooFewPairsError) as error:
+    except (FileNotFoundError, FileExistsError, TooFewPairsError, edge_lists.MalformedEdgeListError) as error:
         print(f"hopline: {error}", file=sys.stderr)
         return 1
     if result is not None:

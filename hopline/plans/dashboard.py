@@ -10,6 +10,7 @@ from hopline.operators.fleet.readings import clean_fixes, speed_readings
 from hopline.operators.ordering import top_ranked
 from hopline.operators.transit import routes, stops, timetable
 from hopline.plans.gazetteer import update_gazetteer
+from hopline.plans.route_results import PREVIEWED_LINKS
 from hopline.runtime.parallel import run_together
 from hopline.runtime.storage import materialize, small_frame
 from hopline.sources.results import read_path_steps, read_stop_links, read_stop_ranks, write_figures
@@ -18,7 +19,6 @@ from hopline.sources.tables import SCHEMAS, or_empty
 
 log = logging.getLogger(__name__)
 
-PREVIEWED_LINKS = 12
 CATALOG_COLUMNS = [
     "route_id",
     "route_name",

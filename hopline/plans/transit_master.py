@@ -31,6 +31,7 @@ RESULTS = {
     "distances": ("distance_from_source", "bigint"),
     "components": ("component_id", "bigint"),
 }
+EXAMPLE_JOURNEY = (101, 130)
 REPORTED_TABLES = ["stops", "routes", "gps", "weather", "schedule", "route_analysis"]
 
 
@@ -77,7 +78,7 @@ def _clean_stops(raw: DataFrame) -> DataFrame:
 
 
 def transit_report(
-    spark: SparkSession, root: str, hubs: int = 10, path_from: int = 101, path_to: int = 130
+    spark: SparkSession, root: str, hubs: int = 10, journey: tuple[int, int] = EXAMPLE_JOURNEY
 ) -> DataFrame:
     """Top hubs, an example path, components, reach and table sizes, from what :func:`load_transit` stored."""
     ranks, distances, components = (
@@ -90,7 +91,7 @@ def transit_report(
         .orderBy(F.desc("rank_score"), "stop_id")
         .limit(hubs)
     )
-    path = chain_path(ranks, path_from, path_to).withColumnRenamed("step", "amount")
+    path = chain_path(ranks, *journey).withColumnRenamed("step", "amount")
     reach = distances.agg(
         F.count_if(F.col("distance_from_source") < UNREACHABLE).alias("reachable"), F.count("*").alias("all")
     )

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hopline.operators.fleet.readings import clean_fixes
 from hopline.operators.transit import congestion, geometry, network, routes, stops
-from hopline.queries.fleet import gps_clean_speeds
 from hopline.sources.tables import table
 
 
@@ -64,14 +64,14 @@ def fleet_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.allocate_fleet(_points(spark, data_dir), buses)
 
 
-def fleet_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each allocated bus stands, and its next stop, when every route's buses run evenly spaced."""
-    return geometry.spaced_buses(_points(spark, data_dir), fleet_allocation(spark, data_dir))
+def route_excerpts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stretch of twelve stops that the live map can show of a route, with its length as a loop."""
+    return geometry.route_excerpts(_points(spark, data_dir))
 
 
 def segment_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Low, medium or high traffic on every leg, from the speeds in ``gps_pings``, for colouring the map."""
-    return congestion.leg_congestion(route_segments(spark, data_dir), gps_clean_speeds(spark, data_dir))
+    """Low, medium or high traffic on every leg, from the speeds that its route's buses report nearest to it."""
+    return congestion.leg_congestion(route_segments(spark, data_dir), clean_fixes(table(spark, data_dir, "gps_pings")))
 
 
 def route_traffic_mix(spark: SparkSession, data_dir: str) -> DataFrame:

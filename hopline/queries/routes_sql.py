@@ -1,7 +1,7 @@
 """The queries on stops and routes in DuckDB SQL."""
 
 from hopline.queries.expressions_sql import decimal, great_circle_km, strip
-from hopline.queries.fleet_sql import GPS_CLEAN_SPEEDS
+from hopline.queries.fleet_sql import FIXES
 from hopline.queries.graph_sql import COMPONENTS, distances_from, graph_of, ranks_after
 
 STOPS_NORMALIZE = f"""
@@ -103,27 +103,35 @@ SELECT route_id, route_no, buses,
        if(buses > 0, 101 + sum(buses) OVER (ORDER BY route_no) - buses, NULL)::BIGINT AS first_bus_number
 FROM shares"""
 
-FLEET_POSITIONS = f"""{_POINTS},
-    fleet AS (SELECT *, unnest(range(buses)) AS k FROM ({FLEET_ALLOCATION})),
-    placed AS (
-        SELECT *, k * (n - 1) / buses - (segment_no - 1) AS fraction
-        FROM fleet JOIN legs USING (route_id) WHERE segment_no = k * (n - 1) // buses + 1)
-SELECT first_bus_number + k AS bus_number, route_id, from_lat + (to_lat - from_lat) * fraction AS lat,
-       from_lon + (to_lon - from_lon) * fraction AS lon, to_stop AS next_stop
-FROM placed"""
-
-SEGMENT_CONGESTION = f"""{_POINTS},
-    cells AS (
-        SELECT DISTINCT route_id, segment_no, from_stop, to_stop,
-               floor(100 * unnest([from_lat, to_lat])) AS y, floor(100 * unnest([from_lon, to_lon])) AS x
-        FROM legs WHERE NOT closing),
-    speeds AS (
-        SELECT floor(100 * lat) AS y, floor(100 * lon) AS x, least(65, greatest(0, speed)) AS speed
-        FROM ({GPS_CLEAN_SPEEDS}))
-SELECT route_id, segment_no, from_stop, to_stop, count(speed) AS readings, round(1 - avg(speed) / 65, 12) AS congestion,
+ROUTE_EXCERPTS = f"""{_POINTS},
+    steps AS MATERIALIZED (
+        SELECT p.*, s.point_no - 1 AS start_index, step::INT AS step_no
+        FROM points s JOIN range(1, 13) r(step) ON step <= s.n AND (s.n > 12 OR s.point_no = 1)
+        JOIN points p ON p.route_id = s.route_id AND p.point_no = (s.point_no + step - 2) % s.n + 1)
+SELECT route_id, start_index, a.step_no, a.point_no, a.stop_name, a.lat, a.lon,
+       sum({great_circle_km("a.lat", "a.lon", "b.lat", "b.lon")}) OVER (PARTITION BY route_id, start_index) AS loop_km
+FROM steps a JOIN steps b USING (route_id, start_index) WHERE b.step_no = a.step_no % least(a.n, 12) + 1"""
+
+
+def nearest_legs(fixes: str) -> str:
+    """The rows of a query of fixes, each with the columns of the nearest leg of its route, or nulls."""
+    return f"""
+    SELECT *, to_lat - from_lat AS north, to_lon - from_lon AS east,
+           ((lat - from_lat) * north + (lon - from_lon) * east) / nullif(north * north + east * east, 0) AS ahead,
+           least(1, greatest(0, ahead)) AS along,
+           round(sqrt((from_lat + along * north - lat) ** 2 + (from_lon + along * east - lon) ** 2), 9) AS gap
+    FROM (SELECT *, row_number() OVER () AS fix FROM ({fixes}))
+    LEFT JOIN (FROM ({ROUTE_SEGMENTS}) WHERE NOT closing) USING (route_id)
+    QUALIFY row_number() OVER (PARTITION BY fix ORDER BY gap, segment_no) = 1"""
+
+
+SEGMENT_CONGESTION = f"""
+SELECT route_id, segment_no, from_stop, to_stop, count(speed) AS readings,
+       round(1 - avg(least(65, greatest(0, speed))) FILTER (speed IS NOT NULL) / 65, 12) AS congestion,
        CASE WHEN congestion < 0.35 THEN 'Low' WHEN congestion < 0.7 THEN 'Medium'
             WHEN congestion >= 0.7 THEN 'High' END AS traffic
-FROM cells LEFT JOIN speeds USING (y, x) GROUP BY route_id, segment_no, from_stop, to_stop"""
+FROM ({ROUTE_SEGMENTS}) legs LEFT JOIN ({nearest_legs(FIXES)}) USING (route_id, segment_no, from_stop, to_stop)
+WHERE NOT legs.closing GROUP BY route_id, segment_no, from_stop, to_stop"""
 
 ROUTE_TRAFFIC_MIX = f"""
 SELECT route_id, count(*) FILTER (traffic = 'Low') AS low_legs, count(*) FILTER (traffic = 'Medium') AS medium_legs,

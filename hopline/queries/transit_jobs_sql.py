@@ -1,9 +1,10 @@
 """The results of the transit jobs in DuckDB SQL. The chain's ranks are iterated here, not taken from a formula."""
 
 from hopline.queries.expressions_sql import strip
+from hopline.queries.fleet_sql import FIXES
 from hopline.queries.graph_sql import graph_of, ranks_after
 from hopline.queries.landing_sql import DEMAND_FORECASTS
-from hopline.queries.routes_sql import FALLBACK_ROUTE, ROUTES_NORMALIZE
+from hopline.queries.routes_sql import FALLBACK_ROUTE, ROUTES_NORMALIZE, STOPS_NORMALIZE, nearest_legs
 from hopline.queries.timetable_sql import OD_ROUTE_POINTS
 
 
@@ -87,3 +88,41 @@ SELECT route_id, route_name, ['timetable', 'provided', 'fallback'][choice] AS ro
        row_number() OVER (ORDER BY trip_count DESC, route_name, route_id) AS sort_order
 FROM (FROM candidates QUALIFY choice = min(choice) OVER ())
 GROUP BY route_id, route_name, choice, origin_city, destination_city, trip_count"""
+
+ROUTE_RESULTS_JOB = f"""{_chain("stop_id IS NOT NULL")},
+    report AS MATERIALIZED ({TRANSIT_REPORT_JOB}),
+    names AS (SELECT stop_id, min(stop_name) AS name FROM ({STOPS_NORMALIZE}) GROUP BY stop_id),
+    items AS (
+        (SELECT 'hub' AS section_name, stop_id, round(pagerank, 4) AS importance_score,
+                row_number() OVER (ORDER BY importance_score DESC, stop_id) AS item_no
+         FROM chain QUALIFY item_no <= 15)
+        UNION ALL BY NAME
+        SELECT 'preview' AS section_name, amount AS item_no, item::BIGINT AS stop_id
+        FROM report WHERE section_name = 'path'
+        UNION ALL BY NAME
+        SELECT name AS section_name, place + 1 AS item_no, stop_id, dst AS next_stop_id, 1::DOUBLE AS estimated_cost
+        FROM chain, (VALUES ('preview'), ('preview_without_path')) previews(name)
+        WHERE dst IS NOT NULL AND place < 12 AND (name <> 'preview' OR 'path' NOT IN (SELECT section_name FROM report))
+        UNION ALL BY NAME
+        SELECT 'area' AS section_name, item::BIGINT AS component_id, amount AS stop_count,
+               row_number() OVER (ORDER BY stop_count DESC, component_id) AS item_no
+        FROM report WHERE section_name = 'component')
+SELECT section_name, item_no, stop_id, coalesce(name, 'Stop-' || stop_id) AS stop_name, importance_score,
+       next_stop_id, estimated_cost, component_id, stop_count
+FROM items LEFT JOIN names USING (stop_id)"""
+
+_LATEST_FIXES = f"""
+SELECT *, list([lon, lat]) OVER (track ROWS 15 PRECEDING) AS trail,
+       lat - lag(lat) OVER track AS went_north, lon - lag(lon) OVER track AS went_east
+FROM (SELECT DISTINCT ON (bus_id, recorded_at) *, if(isfinite(delay_min), delay_min, NULL) AS delay
+      FROM ({FIXES}) WHERE recorded_at IS NOT NULL
+      ORDER BY bus_id, recorded_at, lat DESC, lon DESC, route_id DESC, status DESC, delay DESC, speed DESC)
+WINDOW track AS (PARTITION BY bus_id ORDER BY recorded_at)
+QUALIFY lead(recorded_at) OVER track IS NULL"""
+
+LIVE_FLEET_JOB = f"""
+SELECT bus_id, recorded_at, route_id, lat, lon, speed, delay AS delay_min,
+       CASE WHEN delay >= 4 THEN 'Delayed' WHEN delay >= 1.5 THEN 'Moderate'
+            WHEN delay < 1.5 THEN 'On Time' END AS delay_class,
+       segment_no, if(went_north * north + went_east * east < 0, from_stop, to_stop) AS next_stop, trail
+FROM ({nearest_legs(_LATEST_FIXES)})"""

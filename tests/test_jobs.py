@@ -3,11 +3,16 @@
 import gzip
 import json
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from hopline import cli
-from hopline.plans import graph_comparison, graph_studies, graph_suite
+from hopline.plans import graph_comparison, graph_studies, graph_suite, transit_refresh
+from hopline.plans.route_results import route_results
+from hopline.runtime.storage import shared_folder
+from hopline.sources.sinks import ServingStore
+from hopline.sources.tables import SCHEMAS, read_table
 from tests import brute_force
 from tests.support import assert_rows, by_key, read_csv_rows, rows_of
 
@@ -122,6 +127,36 @@ def test_the_suite_hands_results_on_and_goes_on_after_failures(village, tmp_path
     }
 
 
+def test_all_jobs_of_the_suite_succeed_and_clear_their_scratch(spark, village, tmp_path):
+    scratch = Path(urlparse(shared_folder(spark)).path)
+    assert village.node_places.count() == village.node_count
+    before = {*scratch.glob("rdd-*"), *scratch.glob("scratch-*/*")}
+    assert rows_of(graph_suite.run_suite(village, str(tmp_path)), "succeeded") == [(True,)] * 7
+    assert {*scratch.glob("rdd-*"), *scratch.glob("scratch-*/*")} <= before
+
+
+def test_the_deep_analysis_writes_its_top_lists_and_histogram(hopline, put, tmp_path):
+    assert hopline("graph-deep-analytics", put("a.txt", "1 2\n2 3\n1 3\n3 4\n"), tmp_path) == 0
+    assert column(tmp_path / "top_ranks", "id") == column(tmp_path / "top_degrees", "id") == ["3", "1", "2", "4"]
+    assert figures(tmp_path / "degree_histogram") == {"1": "1", "2": "2", "3": "1"}
+
+
+def test_a_strict_load_names_the_first_bad_line(hopline, put, stored, tmp_path, capsys):
+    assert hopline("load-edges", put("bad.txt", "# fine\n1 2\n2,3\n"), tmp_path, "--strict") == 1
+    assert "bad.txt, line 3" in capsys.readouterr().err
+    assert hopline("load-edges", put("good.txt", "2 1\n"), tmp_path, "--strict") == 0
+    assert stored("edges") == [(1, 2)]
+
+
+def test_files_are_read_whatever_their_names_start_with(hopline, put, stored, tmp_path, capsys):
+    for number, name in enumerate(["a.txt", "_b c.txt", "deep/.d.tsv.gz", "_temporary/e.txt", "_SUCCESS"]):
+        put(f"in/{name}", f"{number} 9\r\n")
+    assert hopline("load-edges", tmp_path / "in", tmp_path) == 0
+    assert stored("edges") == [(0, 9), (1, 9), (2, 9)]
+    assert hopline("load-edges", put("_alone.txt", "1 2\nx\n"), tmp_path, "--strict") == 1
+    assert "_alone.txt, line 2" in capsys.readouterr().err
+
+
 def test_loaded_edges_can_be_exported_without_earlier_results(hopline, put, tmp_path):
     assert hopline("load-edges", put("a.txt", "1 2\n2 1\n2 3\n"), tmp_path) == 0
     assert hopline("graph-export", tmp_path / "edges", tmp_path / "out", "--influence", tmp_path / "absent") == 0
@@ -182,6 +217,54 @@ def test_the_refresh_goes_on_after_a_failed_job_and_storing_appends(hopline, put
     assert stored("serving/route_analysis", "stop_id") == [(101,), (105,), (130,), (140,)]
 
 
+def test_a_failed_job_counts_what_it_wrote_in_this_run(spark, frame, put, tmp_path, monkeypatch):
+    stops = read_table(spark, str(put("stops.csv", STOPS)), schema=SCHEMAS["bus_stops"])
+    forecasts, append = frame([("North", 7.0)], "stop_label string, prediction double"), ServingStore.append
+
+    def counts(timetable) -> dict[str, int]:
+        report = transit_refresh.refresh(spark, timetable, lambda: stops, lambda: forecasts, str(tmp_path))
+        return by_key(report, "output_name", "row_count")
+
+    first = counts(lambda: stops)
+    assert first == {"cleaned_data": 4, "pagerank": 4, "shortest_paths": 3, "route_predictions": 1, "route_analysis": 4}
+    monkeypatch.setattr(ServingStore, "append", lambda *call: 1 / 0 if call[1] == "route_analysis" else append(*call))
+    assert counts(lambda: 1 / 0) == first | {"cleaned_data": 0, "route_predictions": 2, "route_analysis": 0}
+
+
+def test_saved_results_are_read_back_from_either_folder(spark, put, tmp_path):
+    put("new/pagerank.csv", "Stop_ID,PageRank\n105,1.23456\n101,1.23464\nx,9\n130,n/a\n")
+    put("old/pagerank.csv", "stop_id,pagerank\n1,9\n")
+    put("old/shortest_paths/part-0.csv", "SOURCE_STOP,destination_stop\n130,140\n101,105\n,1\n")
+    put("old/example_path.csv", "step,stop_id\n7,101\n5,130\n?,140\n")
+    put("new/component_sizes.csv", "component_id,stop_count\n8,1\n9,3\n")
+    stops = read_table(spark, str(put("stops.csv", STOPS)), schema=SCHEMAS["bus_stops"])
+
+    def items() -> list[tuple]:
+        report = route_results(stops, str(tmp_path / "new"), str(tmp_path / "old"))
+        return [tuple(value for value in row if value is not None) for row in rows_of(report)]
+
+    hubs = [("hub", 1, 101, "North", 1.2346), ("hub", 2, 105, "Stop-105", 1.2346)]
+    ranked = [("area", 1, 9, 3), ("area", 2, 8, 1), *hubs]
+    links = [(1, 101, "North", 105, 1.0), (2, 130, "South", 140, 1.0)]
+    without_path = [("preview_without_path", *link) for link in links]
+    assert items() == [*ranked, ("preview", 1, 130, "South"), ("preview", 2, 101, "North"), *without_path]
+    put("new/example_path.csv", "other,columns\n1,2\n")
+    assert items() == [*ranked, *[("preview", *link) for link in links], *without_path]
+
+
+def test_the_live_fleet_knows_which_way_each_bus_is_going(hopline, put, stored, tmp_path):
+    routes = put("routes.csv", "route_id,seq,stop_name,lat,lon\nL,1,West,0,0\nL,2,Mid,0,2\nL,3,East,0,4\n")
+    reports = [("A", 1, 0, "L", ""), ("A", 2, 1, "L", 1), ("A", 2, 1, "L", 4), ("B", 1, 4, "X", 9), ("B", 2, 3, "L", 1)]
+    lines = [f"{bus},2025-05-0{day} 10:00:00,0,{lon},{route},{delay}" for bus, day, lon, route, delay in reports]
+    pings = put("pings.csv", "\n".join(["bus_id,recorded_at,lat,lon,route_id,delay_min", *lines, "C,,0,0,L,0"]))
+    assert hopline("live-fleet", pings, routes, tmp_path) == 0
+    assert stored("buses", "bus_id", "delay_class", "segment_no", "next_stop", "trail") == [
+        ("A", "Delayed", 1, "Mid", [[0, 0], [1, 0]]),
+        ("B", "On Time", 2, "Mid", [[4, 0], [3, 0]]),
+    ]
+    assert list(figures(tmp_path / "summary").values()) == ["2", "1", "0.5", "", "2.5"]
+
+
 def test_the_place_cache_only_grows_and_missing_cities_get_resolved(hopline, put, stored, tmp_path):
     timetable = put("timetable.csv", TIMETABLE)
     assert hopline("gazetteer", timetable, tmp_path, "--coordinates", put("first.csv", "city,lat,lon\nAy,1,2\n")) == 0

@@ -1,3 +1,4 @@
+import math
 from itertools import pairwise
 
 import pytest
@@ -9,6 +10,8 @@ from hopline.sources.tables import SCHEMAS
 from tests import brute_force, odd_tables
 from tests.support import assert_rows, by_key, rows_of, run_sql, utc
 
+DEGREE_KM = math.radians(6371)
+
 
 @pytest.fixture
 def stops_with(frame):
@@ -78,11 +81,22 @@ def test_a_looped_route_leads_back_toward_its_first_stop(frame):
 
 def test_an_excerpt_wraps_around_and_leaves_short_routes_whole(frame):
     calls = [
-        (route, seq, f"S{seq}", 0.0, 0.0) for route, length in (("long", 5), ("short", 2)) for seq in range(length)
+        (route, seq, f"S{seq}", 0.0, seq) for route, length in (("long", 5), ("short", 2)) for seq in range(length)
     ]
     points = frame(calls, "route_id string, seq int, stop_name string, lat double, lon double")
-    excerpts = rows_of(geometry.route_excerpts(points, start=3, count=3), "route_id", "point_no", "seq")
-    assert excerpts == [("long", 1, 3), ("long", 2, 4), ("long", 3, 0), ("short", 1, 0), ("short", 2, 1)]
+    excerpts = geometry.route_excerpts(points, size=3)
+    assert excerpts.count() == 5 * 3 + 2
+    wrapping = [("long", 1, 4, 8 * DEGREE_KM), ("long", 2, 5, 8 * DEGREE_KM), ("long", 3, 1, 8 * DEGREE_KM)]
+    chosen = excerpts.where("start_index = if(route_id = 'long', 3, 0)")
+    assert_rows(
+        chosen.select("route_id", "step_no", "point_no", "loop_km"),
+        [*wrapping, ("short", 1, 1, 2 * DEGREE_KM), ("short", 2, 2, 2 * DEGREE_KM)],
+    )
+
+
+def test_a_long_chain_has_the_known_ranks_near_its_ends(stops_with):
+    ranks = by_key(chain.stop_chain(stops_with(range(101, 201))), "stop_id", "pagerank")
+    assert [ranks[102], ranks[199], ranks[103], ranks[198]] == pytest.approx([1.158201] * 2 + [1.08804] * 2, abs=1e-3)
 
 
 @pytest.mark.parametrize(("visited", "order"), [([3, 9, 1], [3, 1, 2]), ([3, 9], [1, 2, 3])])
