@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hopline.llm.raw_files import open_file
 from hopline.runtime import files
+from hopline.runtime.raw_files import open_file
 
 MAX_HEADER_BYTES = 1 << 20
 _READ_BYTES, _BUFFER_BYTES = 1 << 13, 1 << 20
