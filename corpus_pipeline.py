@@ -5,6 +5,9 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the f
 the last return exactly the columns they were given, whatever else is among them, and no rows give no rows.
 """
 
+import argparse
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from hopline.llm.frames import stage
 from hopline.llm.minhash import near_duplicates
 from hopline.llm.mixing import curriculum, plan_sources, word_count
 from hopline.runtime.storage import discard, keep, temporary_tables
+from hopline.session import build_session
 from hopline.sources.tables import spread, table
 
 
@@ -83,3 +87,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         discard(docs)
         docs = result
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="From raw documents to a training stream of token ids.")
+    parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    tables = parser.parse_args().tables
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("hopline").setLevel(logging.INFO)
+    run(build_session("corpus-pipeline"), tables).selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
