@@ -1,6 +1,7 @@
 """DataFrame building blocks that the corpus operators share."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,12 @@ ROWS_PER_SALT = 256
 # The list of salted keys is broadcast, so only this many are salted. Any other has too few of the rows to matter.
 MAX_SALTED_KEYS = 10_000
 
-_REMOVE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STAGE_SETTINGS = {
+    # Shuffle files may be as large as the corpus, and would otherwise stay until the next full garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times over, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def text_bytes(column: Column | str = "text") -> Column:
@@ -23,17 +29,13 @@ def text_bytes(column: Column | str = "text") -> Column:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Store rows in the shared folder and free the shuffle files that made them, which may be as large as the corpus.
-
-    Spark would otherwise keep those until the next full garbage collection.
-    """
+    """Store rows in the shared folder, sparing the executors' memory and disks. The session's settings come back."""
     settings = rows.sparkSession.conf
-    before = settings.get(_REMOVE_SHUFFLE_FILES)
-    settings.set(_REMOVE_SHUFFLE_FILES, "true")
-    try:
+    with ExitStack() as restore:
+        for key, value in _STAGE_SETTINGS.items():
+            restore.callback(settings.set, key, settings.get(key))
+            settings.set(key, value)
         return materialize(rows)
-    finally:
-        settings.set(_REMOVE_SHUFFLE_FILES, before)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

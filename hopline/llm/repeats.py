@@ -37,7 +37,7 @@ SPANS = "array<struct<start: bigint, end: bigint>>"
 # A long text is screened in overlapping pieces of this many windows, so no row or block grows with it.
 PIECE_WINDOWS = 1 << 16
 ANCHORS_PER_BUCKET = 1 << 18
-BLOCKS_PER_TASK = 12
+BLOCKS_PER_TASK = 24
 
 # A run of ``windows`` windows from ``start`` in a piece whose common anchor lies ``lead`` bytes further on.
 _RUN = np.dtype(

@@ -31,11 +31,11 @@ from hopline.runtime.storage import discard
 
 BLOCK_SCHEMA = "block bigint, arrays binary"
 # How much text a block holds, and how many records a bucket sorts.
-BLOCK_BYTES = 1 << 19
-BUCKET_RECORDS = 1 << 19
+BLOCK_BYTES = 1 << 18
+BUCKET_RECORDS = 1 << 18
 # This bounds the sample that the splitters are drawn from. On a vaster text the buckets grow instead.
 MAX_BUCKETS = 100_000
-SAMPLES_PER_BUCKET = 24
+SAMPLES_PER_BUCKET = 36
 # Suffixes of up to this many symbols are no longer than the records of a merge, so the recursion ends there.
 DIRECT_DEPTH = 7
 
