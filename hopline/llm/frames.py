@@ -1,7 +1,6 @@
 """DataFrame building blocks that the corpus operators share."""
 
 from collections.abc import Sequence
-from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +14,8 @@ ROWS_PER_SALT = 256
 # The list of salted keys is broadcast, so only this many are salted. Any other has too few of the rows to matter.
 MAX_SALTED_KEYS = 10_000
 
-_STAGE_SETTINGS = {
-    # Shuffle files may be as large as the corpus, and would otherwise stay until the next full garbage collection.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # A batch on its way to Python is held several times over, outside the heap.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-}
+_REMOVE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_bytes(column: Column | str = "text") -> Column:
@@ -29,13 +24,20 @@ def text_bytes(column: Column | str = "text") -> Column:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Store rows in the shared folder, sparing the executors' memory and disks. The session's settings come back."""
+    """Store rows in the shared folder, sparing the executors' disks and memory.
+
+    The shuffle files that made them, which may be as large as the corpus, go at once rather than with the next full
+    garbage collection. And since a batch on its way to Python is held several times over outside the heap, a session
+    that names no limit for batches gets one of 8 MB, which also serves the results that its owner computes later.
+    """
     settings = rows.sparkSession.conf
-    with ExitStack() as restore:
-        for key, value in _STAGE_SETTINGS.items():
-            restore.callback(settings.set, key, settings.get(key))
-            settings.set(key, value)
+    settings.set(_BATCH_BYTES, settings.get(_BATCH_BYTES, "8m"))
+    before = settings.get(_REMOVE_SHUFFLE_FILES)
+    settings.set(_REMOVE_SHUFFLE_FILES, "true")
+    try:
         return materialize(rows)
+    finally:
+        settings.set(_REMOVE_SHUFFLE_FILES, before)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
