@@ -7,10 +7,10 @@ comparing in full.
 
 import hashlib
 import math
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,21 +26,24 @@ from hopline.llm.arrays import (
     mix,
     odd_multipliers,
     offsets_of,
+    run_bounds,
     text_chunks,
     true_runs,
 )
 from hopline.llm.frames import components, lookup, stage, text_bytes, tiles
-from hopline.runtime.storage import discard, keep, temporary_tables
+from hopline.operators.graph.components import component_labels
+from hopline.operators.graph.model import Graph
+from hopline.runtime.storage import keep, temporary_tables
 from hopline.sources.tables import spread
 
-# The members of a bucket meet in slices of this many.
-SLICE_MEMBERS = 512
-# How much text a task holds while it compares pairs in full.
-CELL_BYTES = 1 << 23
+# The members of a bucket meet in slices of this many. A document counts once more for every so many shingles.
+SLICE_MEMBERS, SHINGLES_PER_MEMBER = 512, 1_024
 # An estimate may fall this many standard deviations short of the threshold before its pair is given up.
 ESTIMATE_MARGIN = 5
 
-_PAIRS = "src bigint, dst bigint"
+# The documents of a tile are compared with one another in full.
+_CANDIDATES = "tile bigint, id bigint"
+_MATRIX_CELLS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -124,7 +127,7 @@ def near_duplicates(documents: DataFrame, method: MinHash | None = None) -> Data
     ``component_id`` is the smallest id that links lead to, and that document is ``kept``. Every link is confirmed on
     the full sets. Documents with equal sets are folded into one first. A bucket's members are then compared with its
     smallest only, which joins up a group of near copies in linear time. Whatever that leaves in different components
-    is compared tile by tile, so no bucket is too large and no candidate is dropped.
+    is compared tile by tile, so no bucket is too large, no candidate is dropped, and no bucket's pairs are listed.
 
     A null or wordless text links with nothing. Rows without an id are left out. Rows with the same id give one row,
     with the largest of their set sizes and the links of all their texts. Other columns are ignored, and no rows give
@@ -141,7 +144,8 @@ def near_duplicates(documents: DataFrame, method: MinHash | None = None) -> Data
 
     members = stage(_bucket_members(sets))
     links = _confirmed(_likely_with_pivot(members, sets, method), texts, method)
-    further = _confirmed(_likely_across_components(members, components(links), sets, method), texts, method)
+    known = component_labels(Graph.from_pairs(links))
+    further = _confirmed(_likely_across_components(members, known, sets, method), texts, method)
 
     found = components(copies.select("src", "dst").union(links).union(further))
     sizes = sketched.groupBy("id").agg(F.max("size").alias("n_shingles")).join(found, "id", "left")
@@ -168,14 +172,16 @@ def _sketches(texts: DataFrame, method: MinHash) -> DataFrame:
 
 
 def _bucket_members(sets: DataFrame) -> DataFrame:
-    """``(bucket, id, pivot)``: the smallest id in a bucket is its pivot, and each other member has a row."""
-    entries = sets.select(F.explode("bands").alias("bucket"), "id")
+    """``(bucket, id, weight, pivot)``: the smallest id in a bucket is its pivot, and each other member has a row."""
+    entries = sets.selectExpr("explode(bands) AS bucket", "id", f"1 + size DIV {SHINGLES_PER_MEMBER} AS weight")
     buckets = entries.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("count"))
     shared = stage(buckets.where("count > 1"))
     return lookup(entries, shared.drop("count"), ["bucket"], ["id"], counts=shared).where("id <> pivot")
 
 
 def _likely_with_pivot(members: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
+    """A tile of two for each member whose signature is like its pivot's."""
+
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             estimates = method.estimate(lists_to_matrix(batch["left"]).T, lists_to_matrix(batch["right"]).T)
@@ -183,13 +189,14 @@ def _likely_with_pivot(members: DataFrame, sets: DataFrame, method: MinHash) ->
 
     pairs = stage(members.selectExpr("pivot AS src", "id AS dst").distinct())
     with_left = lookup(pairs, sets.selectExpr("id AS src", "signature AS left"), ["src"], ["dst"])
-    return with_left.join(sets.selectExpr("id AS dst", "signature AS right"), "dst").mapInArrow(likely, _PAIRS)
+    alike = with_left.join(sets.selectExpr("id AS dst", "signature AS right"), "dst").mapInArrow(likely, pairs.schema)
+    return alike.selectExpr("xxhash64(src, dst) AS tile", "stack(2, src, dst) AS id")
 
 
 def _likely_across_components(members: DataFrame, known: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
-    """The likely pairs among a bucket's members that the ``known`` components haven't joined yet."""
-    placed = members.join(known, "id", "left").selectExpr("bucket", "id", "coalesce(component, id) AS component")
-    shares = placed.groupBy("bucket", "component").count().groupBy("bucket")
+    """The members of each tile whose signatures are like one there from another of the ``known`` components."""
+    placed = members.join(known, "id", "left").selectExpr("*", "nvl(label, xxhash64('alone', id)) AS component")
+    shares = placed.groupBy("bucket", "component").agg(F.sum("weight").alias("count")).groupBy("bucket")
     totals = shares.agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("count"))
     mixed = stage(
         totals.where("count > largest.count").selectExpr(
@@ -211,16 +218,17 @@ def _likely_across_components(members: DataFrame, known: DataFrame, sets: DataFr
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for bucket, left, right, diagonal in zip(*batch.columns, strict=True):
-                src, dst = _likely_in_tile(bucket.as_py(), left.values, right.values, diagonal.as_py(), method)
-                if len(src):
-                    yield pa.record_batch({"src": src, "dst": dst})
+                ids = _likely_in_tile(bucket.as_py(), left.values, right.values, diagonal.as_py(), method)
+                if len(ids):
+                    tile = mix(ids.view(np.uint64)).view(np.int64).sum()
+                    yield pa.record_batch({"tile": np.full(len(ids), tile), "id": ids})
 
-    return tiles(described, "bucket", ["id", "component", "size", "signature", "bands"]).mapInArrow(likely, _PAIRS)
+    return tiles(described, "bucket", ["id", "component", "size", "signature", "bands"]).mapInArrow(likely, _CANDIDATES)
 
 
 def _likely_in_tile(
     bucket: int, left: pa.StructArray, right: pa.StructArray, diagonal: bool, method: MinHash
-) -> tuple[np.ndarray, np.ndarray]:
+) -> np.ndarray:
     signatures = [np.ascontiguousarray(lists_to_matrix(side.field("signature")).T) for side in (left, right)]
     estimates = method.estimate(signatures[0][:, :, None], signatures[1][:, None, :])
     rows, columns = np.nonzero(estimates >= method.lowest_estimate)
@@ -231,49 +239,55 @@ def _likely_in_tile(
     sizes_allow = np.minimum(*ends("size")) + 1 > method.threshold * np.maximum(*ends("size"))
     wanted = sizes_allow & np.not_equal(*ends("component")) & (np.less(*ends("id")) | (not diagonal))
     rows, columns = rows[wanted], columns[wanted]
-    # A pair that shares several buckets is reported by the first of them only.
+    # A pair that shares several buckets is left to the first of them.
     for left_keys, right_keys in zip(*(lists_to_matrix(side.field("bands")).T for side in (left, right)), strict=True):
         if not len(rows) or left_keys[0] == bucket:
             break
         apart = left_keys[rows] != right_keys[columns]
         rows, columns = rows[apart], columns[apart]
-    return ends("id")
+    return np.union1d(*ends("id"))
 
 
 def _confirmed(candidates: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
-    """The candidate pairs whose full sets reach the threshold.
+    """Compare the full sets within each tile. Returns links ``(src, dst)`` that span the groups found there."""
+    candidates = stage(candidates)
+    needed = texts.join(stage(candidates.select("id").distinct()), "id", "left_semi")
+    by_tile = lookup(candidates, needed, ["id"], ["tile"]).groupBy("tile")
 
-    The documents concerned are hashed into groups of bounded size, and a pair is compared in the cell of its two
-    groups. A text travels once per cell that needs it, however many partners it has there.
-    """
-    pairs = stage(candidates)
-    if pairs.isEmpty():
-        return pairs
-    concerned = stage(pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct())
-    needed = stage(texts.join(concerned, "id", "left_semi").withColumn("bytes", F.length("text")))
-    by_size = math.ceil(2 * needed.agg(F.sum("bytes")).first()[0] / CELL_BYTES)
-    groups = max(by_size, math.isqrt(4 * texts.sparkSession.sparkContext.defaultParallelism))
-    cell = f"pmod(xxhash64(src), {groups}) * {groups} + pmod(xxhash64(dst), {groups}) AS cell"
-    visits = pairs.selectExpr(cell, "explode(array(src, dst)) AS id").distinct()
-    visiting = lookup(visits, needed.drop("bytes"), ["id"], ["cell"])
-    numerator, denominator = Fraction(str(method.threshold)).as_integer_ratio()
-
-    def alike(left: np.ndarray, right: np.ndarray) -> bool:
-        union = int(np.count_nonzero(changes(np.sort(np.concatenate([left, right])))))
-        return denominator * (len(left) + len(right) - union) >= numerator * union
-
-    def confirm(asked: pa.Table, present: pa.Table) -> pa.Table:
-        sets = defaultdict(list)
-        for chunk in text_chunks(present.to_batches()):
-            found = method.shingle_sets(chunk["text"].to_pylist())
-            for document, members in zip(chunk["id"].to_pylist(), found, strict=True):
-                if len(members):
-                    sets[document].append(members)
-        ends = zip(asked["src"].to_pylist(), asked["dst"].to_pylist(), strict=True)
-        linked = [any(alike(left, right) for left in sets[src] for right in sets[dst]) for src, dst in ends]
-        return asked.select(["src", "dst"]).filter(linked)
-
-    by_cell = pairs.selectExpr(cell, "src", "dst").groupBy("cell").cogroup(visiting.groupBy("cell"))
-    links = stage(by_cell.applyInArrow(confirm, _PAIRS))
-    discard(needed)
-    return links
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sources, destinations = [], []
+            for tile in batch["documents"]:
+                ids, sets = tile.values.field("id").to_numpy(), method.shingle_sets(tile.values.field("text").tolist())
+                sources.append(ids[_first_reachable(_linked(sets, method.threshold))])
+                destinations.append(ids)
+            yield pa.record_batch({"src": np.concatenate(sources), "dst": np.concatenate(destinations)})
+
+    gathered = by_tile.agg(F.collect_list(F.struct("id", "text")).alias("documents"))
+    return stage(gathered.mapInArrow(confirm, "src bigint, dst bigint").where("src <> dst"))
+
+
+def _linked(sets: Sequence[np.ndarray], threshold: float) -> np.ndarray:
+    """Which sets reach the threshold, by multiplying a matrix of who has which of their shared members with itself."""
+    sizes = np.array([len(members) for members in sets])
+    members = np.concatenate(sets)
+    order = np.argsort(members)
+    first = changes(members[order])
+    shared = ~(first & np.append(first[1:], True))
+    owners, columns = np.repeat(np.arange(len(sets)), sizes)[order][shared], np.cumsum(first[shared]) - 1
+
+    common, width = np.zeros((len(sets), len(sets)), np.int64), _MATRIX_CELLS // len(sets)
+    for start, end in pairwise(run_bounds(columns // width)):
+        has = np.zeros((len(sets), columns[end - 1] % width + 1), np.float32)
+        has[owners[start:end], columns[start:end] % width] = 1
+        common += (has @ has.T).astype(np.int64)
+    numerator, denominator = Fraction(threshold).limit_denominator(10**6).as_integer_ratio()
+    return (common > 0) & (denominator * common >= numerator * (sizes[:, None] + sizes - common))
+
+
+def _first_reachable(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row of its component."""
+    first = np.arange(len(linked))
+    while not np.array_equal(lowered := np.minimum(first, np.where(linked, first, len(first)).min(axis=1)), first):
+        first = lowered[lowered]
+    return first
