@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopline.operators.graph.components import connected_components
+from hopline.operators.graph.components import component_labels
 from hopline.operators.graph.model import Graph
 from hopline.runtime.storage import keep, materialize, temporary_tables
 
@@ -102,6 +102,6 @@ def tiles(members: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
 @temporary_tables()
 def components(links: DataFrame) -> DataFrame:
     """``(id, component)`` for the ends of ``(src, dst)`` links; a component is named by its smallest id."""
-    graph = Graph.from_pairs(links)
-    found = connected_components(graph) if graph.edge_count else graph.edges.selectExpr("src AS id", "dst AS component")
-    return keep(stage(found.select("id", "component")))
+    labels = component_labels(Graph.from_pairs(links))
+    names = stage(labels.groupBy("label").agg(F.min("id").alias("component"), F.count("*").alias("count")))
+    return keep(stage(lookup(labels, names, ["label"], ["id"], counts=names).select("id", "component")))
