@@ -5,7 +5,9 @@ import re
 import pytest
 
 from hopline.operators.graph.adjacency import Adjacency
+from hopline.operators.graph.model import at_both_ends
 from hopline.queries import fleet, landing, runs
+from hopline.runtime.storage import materialize
 
 
 @pytest.fixture
@@ -48,6 +50,22 @@ def test_lanes_broadcast_only_a_graph_of_checked_size(village, plan_of, request)
     assert step_operators() & {"Exchange", "BroadcastExchange"} == {"Exchange"}
 
 
+def test_a_hubs_share_of_a_join_is_split_even_on_an_untuned_session(spark, plan_of):
+    session = spark.newSession()
+    for key, value in {
+        "adaptive.forceOptimizeSkewedJoin": "false",
+        "autoBroadcastJoinThreshold": "-1",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "adaptive.advisoryPartitionSizeInBytes": "10k",
+    }.items():
+        session.conf.set(f"spark.sql.{key}", value)
+    star = materialize(session.range(1, 50_000, numPartitions=4).selectExpr("0L AS src", "id AS dst"))
+    joined = at_both_ends(star, materialize(session.range(50_000).selectExpr("id", "1 AS degree")), "degree")
+    counted = joined.groupBy().sum("src_degree", "dst_degree")
+    assert counted.collect() == [(49_999, 49_999)]
+    assert "skew=true" in plan_of(counted)
+
+
 def test_deriving_speeds_scans_the_reports_once(spark, data_dir, plan_of):
     readings = fleet.gps_clean_speeds(spark, data_dir)
     readings.collect()

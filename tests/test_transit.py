@@ -115,6 +115,12 @@ def test_feeder_routes_need_four_stops(stops_with):
     assert rows_of(second, "seq", "stop_id") == [(1, 0), (2, 3), (3, 2), (4, 1)]
 
 
+def test_feeder_routes_take_scanned_names_while_they_last(frame, stops_with):
+    names = frame([("Ay -> Bee", 1)], "route_name string, sort_order bigint")
+    found = dict(rows_of(routes.feeder_routes(stops_with(range(4)), names=names), "route_id", "route_name"))
+    assert (found["R201"], found["R202"]) == ("Ay -> Bee", "S0 -> S1")
+
+
 @pytest.mark.parametrize("length", [1, 2, 3, 100])
 def test_the_chains_closed_form_equals_iterated_pagerank(stops_with, length):
     ids = range(101, 101 + 3 * length, 3)
