@@ -1,7 +1,6 @@
 """Measures of the friendship network in ``social_edges``, read as an undirected graph."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hopline.operators.graph import centrality, components, cores, degrees, pagerank, paths, triangles, views
 from hopline.operators.graph.betweenness import betweenness
