@@ -12,7 +12,7 @@ Only the first ``depth`` symbols of a suffix count. Suffixes that agree that far
 hashing, and the recursion ends after a few levels however long the repeats are.
 
 The text lies in blocks, rows ``(block, arrays)`` made by :func:`block_row`, and a block keeps its own strings of
-names. Each sort is a sample sort across the cluster: a block sends its distinct records to range buckets, and gets
+names. Each sort is a sample sort across the cluster: a block sends its distinct records to their buckets, and gets
 their ranks back. A string that occurs everywhere thus costs a bucket only a few records per block.
 """
 
@@ -33,6 +33,8 @@ BLOCK_SCHEMA = "block bigint, arrays binary"
 # How much text a block holds, and how many records a bucket sorts.
 BLOCK_BYTES = 1 << 18
 BUCKET_RECORDS = 1 << 18
+# A block sends one parcel to each range of this many buckets, which one task then sorts in turn.
+RANGE_BUCKETS = 8
 # This bounds the sample that the splitters are drawn from. On a vaster text the buckets grow instead.
 MAX_BUCKETS = 100_000
 SAMPLES_PER_BUCKET = 36
@@ -68,7 +70,8 @@ def mark_repeats(blocks: DataFrame, depth: int, text_bytes: int, partitions: int
 
     A wanted suffix must have ``depth`` bytes left in its block. The given table is discarded on the way.
     """
-    bucket_records = max(min(BUCKET_RECORDS, text_bytes // partitions), text_bytes // MAX_BUCKETS, SAMPLES_PER_BUCKET)
+    for_all_tasks = min(BUCKET_RECORDS, text_bytes // (partitions * RANGE_BUCKETS))
+    bucket_records = max(for_all_tasks, text_bytes // MAX_BUCKETS, SAMPLES_PER_BUCKET)
     for sort in _sorts(0, depth):
         blocks = _sample_sort(blocks, sort, bucket_records, partitions)
     return blocks
@@ -297,29 +300,36 @@ def _sample_sort(blocks: DataFrame, sort: _Sort, bucket_records: int, partitions
         for batch in batches:
             for number, block in blocks_in(batch):
                 records, buckets, _ = _outgoing(block, sort, splitters.value)
-                bounds = run_bounds(buckets)
-                address = {"block": np.full(len(bounds) - 1, number), "bucket": buckets[bounds[:-1]]}
-                yield pa.record_batch({**address, "size": np.diff(bounds), "records": to_parcels(records, bounds)})
+                ranges, within = np.divmod(buckets, RANGE_BUCKETS)
+                bounds, labelled = run_bounds(ranges), np.column_stack([within.astype(np.uint8), records])
+                address = {"block": np.full(len(bounds) - 1, number), "range": ranges[bounds[:-1]].astype(np.int32)}
+                yield pa.record_batch({**address, "size": np.diff(bounds), "records": to_parcels(labelled, bounds)})
 
-    def rank_bucket(parcels: pa.Table) -> pa.Table:
+    def rank_range(parcels: pa.Table) -> pa.Table:
         bounds = offsets_of(parcels["size"].to_numpy())
-        ranks = sort.rank(from_parcels(parcels["records"], np.uint8).reshape(bounds[-1], -1))
-        answers = to_parcels((ranks << 1 | (np.bincount(ranks)[ranks] > 1)).astype("<u4"), bounds)
-        address = {"block": parcels["block"], "bucket": parcels["bucket"]}
-        return pa.table({**address, "ranks_used": np.full(len(parcels), ranks.max() + 1), "answers": answers})
-
-    sent = blocks.mapInArrow(send, "block bigint, bucket bigint, size bigint, records binary")
-    by_bucket = sent.repartition(partitions, "bucket").groupBy("bucket")
-    ranked = stage(by_bucket.applyInArrow(rank_bucket, "block long, bucket long, ranks_used long, answers binary"))
+        labelled = from_parcels(parcels["records"], np.uint8).reshape(bounds[-1], -1)
+        answers, used = np.empty(len(labelled), "<u4"), 0
+        order = np.argsort(labelled[:, 0], kind="stable")
+        for rows in np.split(order, run_bounds(labelled[order, 0])[1:-1]):
+            ranks = sort.rank(np.ascontiguousarray(_stretches(labelled, rows)[:, 1:]))
+            answers[rows] = (used + ranks) << 1 | (np.bincount(ranks)[ranks] > 1)
+            used += ranks.max() + 1
+        address = {"block": parcels["block"], "range": parcels["range"]}
+        return pa.table({**address, "ranks_used": np.full(len(parcels), used), "answers": to_parcels(answers, bounds)})
+
+    sent = blocks.mapInArrow(send, "block bigint, range int, size bigint, records binary")
+    # The ranges are about equally full, so dealing them out in turn is more even than hashing them.
+    by_range = sent.repartitionById(partitions, "range").groupBy("range")
+    ranked = stage(by_range.applyInArrow(rank_range, "block bigint, range int, ranks_used bigint, answers binary"))
     stride = ranked.agg(F.max("ranks_used")).first()[0]
-    rank_bytes = -(-(stride * (len(splitters.value) + 1)).bit_length() // 8)
+    rank_bytes = -(-(stride * (len(splitters.value) // RANGE_BUCKETS + 1)).bit_length() // 8)
 
     def receive(own: pa.Table, replies: pa.Table) -> pa.Table:
         ((number, block),) = blocks_in(own)
         # Working out again what was sent takes far less disk than remembering it.
         _, buckets, places = _outgoing(block, sort, splitters.value)
-        answers = from_parcels(replies.sort_by("bucket")["answers"], "<u4")
-        ranks = (buckets * stride + (answers >> 1))[places].astype(">u8").view(np.uint8).reshape(-1, 8)
+        answers = from_parcels(replies.sort_by("range")["answers"], "<u4")
+        ranks = (buckets // RANGE_BUCKETS * stride + (answers >> 1))[places].astype(">u8").view(np.uint8).reshape(-1, 8)
         repeated = (answers & 1).astype(bool) | (np.bincount(places) > 1)
         sort.store(block, np.ascontiguousarray(ranks[:, -rank_bytes:]), repeated[places])
         return pa.Table.from_batches([block_row(number, block)])
