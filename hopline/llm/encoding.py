@@ -5,12 +5,13 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkContext
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from hopline.llm.arrays import offsets_of, to_lists, to_parcels
 
 # The memory of words starts afresh when it has grown this large.
-MAX_REMEMBERED_WORDS = 1_000_000
+MAX_REMEMBERED_WORDS = 1_500_000
 _WORDS_PER_CALL = 256
 
 
@@ -75,6 +76,23 @@ class Encoder:
         return self._word_ids.take(places)
 
 
+class SharedEncoder:
+    """A tokenizer's definition on its way to the tasks, of which all that one worker runs share an encoder."""
+
+    def __init__(self, context: SparkContext, definition: str):
+        self._shared = context.broadcast({"definition": definition})
+
+    def get(self) -> Encoder:
+        # A worker unpickles a broadcast value only once, so the words that one task has met are known to the next.
+        held = self._shared.value
+        if "encoder" not in held:
+            held["encoder"] = Encoder(held["definition"])
+        return held["encoder"]
+
+    def close(self) -> None:
+        self._shared.destroy()
+
+
 def _certain_splits(data: np.ndarray) -> np.ndarray:
     """For each byte but the first, whether the byte-level pattern splits before it whatever surrounds it.
 

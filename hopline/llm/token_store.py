@@ -27,11 +27,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hopline.llm.arrays import bounded_slices, from_parcels, offsets_of, run_bounds, text_chunks, to_parcels
-from hopline.llm.encoding import Encoder
+from hopline.llm.encoding import SharedEncoder
 from hopline.llm.frames import stage
 from hopline.llm.perfect_hash import bucket_count, buckets_of, find_pilots, slots_of
-from hopline.llm.raw_files import create_file, open_file
 from hopline.runtime import files
+from hopline.runtime.raw_files import create_file, open_file
 from hopline.runtime.storage import temporary_tables
 
 KEYS_PER_INDEX_PART = 100_000
@@ -170,14 +170,15 @@ def write_token_store(
     if system.exists(location):
         raise FileExistsError(f"{folder} exists already")
     with open_file(tokenizer_path) as source:
-        definition = spark.sparkContext.broadcast(source.read().decode())
-    id_type = "<u2" if max(end_id, *Tokenizer.from_str(definition.value).get_vocab().values()) < 1 << 16 else "<u4"
+        definition = source.read().decode()
+    id_type = "<u2" if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else "<u4"
     layout = TokenStore(system.makeQualified(location).toString(), id_type, end_id)
+    shared = SharedEncoder(spark.sparkContext, definition)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, number, written = Encoder(definition.value), TaskContext.get().partitionId(), 0
+        encoder, number, written = shared.get(), TaskContext.get().partitionId(), 0
         with create_file(layout.shard_path(number)) as shard:
-            for chunk in text_chunks(batches, 1 << 22, rows=1 << 14):
+            for chunk in text_chunks(batches, 1 << 21, rows=1 << 14):
                 ids = encoder.encode(chunk["text"].to_pylist())
                 bounds = offsets_of([len(found) for found in ids])
                 shard.write(np.insert(np.concatenate(ids), bounds[1:], end_id).astype(id_type))
@@ -185,13 +186,14 @@ def write_token_store(
                 place = {"shard": np.full(len(ids), number), "offset": offsets[:-1], "n_tokens": np.diff(offsets)}
                 yield pa.record_batch({"doc_id": chunk["doc_id"], **place})
                 written = offsets[-1]
+                pa.default_memory_pool().release_unused()
 
     text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).cast("binary").alias("text")
     # The input partition breaks the last ties, so that even a flood of equal rows spreads over many shards.
     rows = documents.select(F.struct(*order).alias("order"), "doc_id", text, F.spark_partition_id().alias("origin"))
     in_order = rows.orderBy("order", "doc_id", F.xxhash64("text"), "origin").select("doc_id", "text")
     catalog = stage(in_order.mapInArrow(write_shard, f"doc_id {dict(rows.dtypes)['doc_id']}, {_PLACE_SCHEMA}"))
-    definition.destroy()
+    shared.close()
     catalog.write.parquet(f"{layout.folder}/catalog")
 
     shards = catalog.groupBy("shard").agg(F.sum("n_tokens").alias("ids"), F.count("*").alias("rows")).collect()
