@@ -82,8 +82,9 @@ def near_duplicate_vectors(embeddings: DataFrame, method: Descent | None = None)
 
     Returns ``vec_id``, its ``n_links``, the smallest id that links lead to as ``component_id``, whether it is that
     one and so ``kept``, and the ``audited_recall`` of the run. Cosines are computed in double precision, and no link
-    is below the threshold. Equal vectors are folded into one first. Where a vector has more links than the largest
-    list holds, those of its whole component are counted exactly, tile by tile, without ever being listed.
+    is below the threshold. Equal vectors are folded into one first. A vector whose links fill the largest list is
+    compared with all vectors of its label, and the links of its whole component are counted exactly, tile by tile,
+    without ever being listed.
 
     Vectors that are null, zero, or hold a null or a non-finite number, and those without a label, link with nothing;
     nor do vectors of different lengths link. Rows without an id are left out, and of rows with the same id the least
@@ -100,7 +101,7 @@ def near_duplicate_vectors(embeddings: DataFrame, method: Descent | None = None)
 
     lists, recall = neighbour_graph(nodes, method)
     listed = lists.selectExpr("id AS src", "explode(slice(neighbours, 1, links)) AS dst")
-    found = components(listed)
+    found = _bridged(components(listed), nodes, lists, method)
     reached = stage(_linked_vectors(nodes, lists, listed, found, method))
     per_node = nodes.join(found, "id", "left").join(reached, "id", "left").where("count > 1 OR component IS NOT NULL")
     figures = "coalesce(linked, 0) + count - 1 AS n_links", "coalesce(component, id) AS component"
@@ -272,6 +273,44 @@ def _true_links(nodes: DataFrame, method: Descent) -> DataFrame:
     return vectors.mapInArrow(count, "id bigint, links bigint").groupBy("id").agg(F.sum("links").alias("true_links"))
 
 
+def _bridged(found: DataFrame, nodes: DataFrame, lists: DataFrame, method: Descent) -> DataFrame:
+    """The ``(id, component)`` rows ``found``, with those components merged that a vector with a full list links.
+
+    Such a list may have had no room for the only link between two components, so its vector meets its whole group.
+    """
+    overflowing = lists.where(F.col("links") >= method.max_capacity).selectExpr("id", "true AS overflows")
+    if overflowing.isEmpty():
+        return found
+    marked = nodes.select("id", "group", "vector").join(overflowing, "id", "left")
+    sizes = marked.groupBy("group").agg(F.count("*").alias("count"), F.count("overflows").alias("open"))
+    opened, closed = f"ceil(open / {SLICE_VECTORS})", f"ceil((count - open) / {SLICE_VECTORS})"
+    slicing = f"{opened} AS open_slices", f"{opened} + {closed} AS slices"
+    crowded = stage(sizes.where("open > 0").selectExpr("group", "count", *slicing))
+    members = lookup(marked.join(found, "id", "left"), crowded.drop("count"), ["group"], ["id"], counts=crowded)
+    place = "if(overflows, pmod(xxhash64(id), open_slices), open_slices + pmod(xxhash64(id), slices - open_slices))"
+    sliced = members.withColumns({"slice": F.expr(place), "component": F.coalesce("component", "id")})
+
+    def cross(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for left, right in zip(batch["left"], batch["right"], strict=True):
+                left, right = left.values, right.values
+                sources, targets = left.field("component").to_numpy(), right.field("component").to_numpy()
+                if (apart := sources[:, None] != targets).any():
+                    cosines = _unit_vectors(left.field("vector")) @ _unit_vectors(right.field("vector")).T
+                    rows, columns = np.nonzero(apart & (cosines >= method.threshold))
+                    pairs = np.unique([sources[rows], targets[columns]], axis=1)
+                    yield pa.record_batch({"src": pairs[0], "dst": pairs[1]})
+
+    crossing = tiles(sliced, "group", ["component", "vector"]).mapInArrow(cross, "src bigint, dst bigint")
+    bridges = stage(crossing.distinct())
+    if bridges.isEmpty():
+        return found
+    merged = components(bridges)
+    renamed = lookup(found, merged.toDF("component", "merged"), ["component"], ["id"], "left")
+    newly_linked = merged.join(found, "id", "left_anti")
+    return stage(renamed.selectExpr("id", "coalesce(merged, component) AS component").union(newly_linked))
+
+
 def _linked_vectors(
     nodes: DataFrame, lists: DataFrame, listed: DataFrame, found: DataFrame, method: Descent
 ) -> DataFrame:

@@ -41,6 +41,27 @@ def test_groups_beyond_the_first_and_the_largest_capacity_are_counted_in_full(fr
     assert_rows(near_duplicate_vectors(frame(rows, VECTORS)), [(*row, 1.0) for row in by_brute_force(rows)])
 
 
+def test_a_single_link_between_two_crowded_groups_joins_them(frame, monkeypatch, as_if_huge):
+    monkeypatch.setattr(neighbour_descent, "SLICE_VECTORS", 40)
+    # Links span up to 11.5 degrees, so only the vectors at 10 and 20 degrees join the groups at 0 and 30.
+    angles = np.radians([*np.linspace(0, 1, 100), 10, 20, *np.linspace(29, 30, 100), 90])
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)]).astype(np.float32).tolist()
+    rows = [(1000 * label + n, vector, label) for label in range(3) for n, vector in enumerate(vectors)]
+    found = near_duplicate_vectors(frame(rows, VECTORS), Descent(max_capacity=8))
+    assert_rows(found, [(*row, 1.0) for row in by_brute_force(rows)])
+
+
+def test_a_full_list_gains_the_vectors_that_no_list_holds(frame):
+    nodes = [(1, "a", [1.0, 0.25]), (2, "a", [1.0, 0.1]), (3, "a", [1.0, 0.0]), (0, "b", [1.0, 0.1])]
+    found = neighbour_descent._bridged(
+        frame([(2, 2), (3, 2)], "id bigint, component bigint"),
+        frame(nodes, "id bigint, group string, vector array<float>"),
+        frame([(2, 1), (3, 1)], "id bigint, links bigint"),
+        Descent(capacity=1, max_capacity=1),
+    )
+    assert rows_of(found) == [(1, 1), (2, 1), (3, 1)]
+
+
 def test_the_descent_finds_what_poor_trees_miss_and_the_audit_tells(frame, monkeypatch):
     rows = clusters([12] * 50, spread=0.07)
     true_links = {vec_id: count for vec_id, count, *_ in by_brute_force(rows)}
