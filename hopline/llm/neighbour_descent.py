@@ -14,7 +14,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hopline.llm.arrays import GOLDEN, bounded_slices, changes, lists_to_matrix, mix, ranges, run_bounds, to_lists
@@ -28,6 +28,8 @@ SHARD_VECTORS, SLICE_VECTORS = 2_048, 512
 # The descent goes on while it finds links or replaces more than this share of the lists' entries.
 SETTLED_SHARE = 0.05
 MAX_REFINEMENTS, MAX_FORESTS = 20, 8
+# The audited vectors are broadcast, so a growing audit adds at most this many in one pass.
+AUDIT_PASS_VECTORS = 8_192
 
 _LISTS = "id bigint, neighbours array<bigint>, cosines array<double>, links bigint"
 _NUMBERS_AT_ONCE = 1 << 19
@@ -39,7 +41,8 @@ class Descent:
 
     A list holds ``capacity`` entries, or up to ``max_capacity`` once enlarged. Each of ``trees`` trees shows a vector
     about twice ``leaf_size`` others, and each refinement shows it the lists of about ``guides`` of its neighbours.
-    More trees are planted until ``audit_size`` vectors have on average found ``min_recall`` of their links.
+    More trees are planted until the audited vectors have on average found ``min_recall`` of their links. The audit
+    starts with ``audit_size`` vectors and grows until ``audit_linked`` of them have links, or it holds all vectors.
     """
 
     threshold: float = 0.98
@@ -50,6 +53,7 @@ class Descent:
     guides: int = 6
     audit_size: int = 2_000
     min_recall: float = 0.99
+    audit_linked: int = 300
 
     def shortlists(self, owners: np.ndarray, others: np.ndarray, cosines: np.ndarray) -> pa.RecordBatch:
         """Each owner's best offers, as the lists ``neighbours`` and ``cosines`` that start with its ``links``.
@@ -84,7 +88,8 @@ def near_duplicate_vectors(embeddings: DataFrame, method: Descent | None = None)
     one and so ``kept``, and the ``audited_recall`` of the run. Cosines are computed in double precision, and no link
     is below the threshold. Equal vectors are folded into one first. A vector whose links fill the largest list is
     compared with all vectors of its label, and the links of its whole component are counted exactly, tile by tile,
-    without ever being listed.
+    without ever being listed. The recall is the mean share of an audited vector's true links that ``n_links``
+    counts, its equal copies aside. It is null if there is no such link to find.
 
     Vectors that are null, zero, or hold a null or a non-finite number, and those without a label, link with nothing;
     nor do vectors of different lengths link. Rows without an id are left out, and of rows with the same id the least
@@ -99,23 +104,21 @@ def near_duplicate_vectors(embeddings: DataFrame, method: Descent | None = None)
     comparable = vectors.where("group IS NOT NULL")
     nodes = stage(comparable.groupBy("group", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("count")))
 
-    lists, recall = neighbour_graph(nodes, method)
-    listed = lists.selectExpr("id AS src", "explode(slice(neighbours, 1, links)) AS dst")
-    found = _bridged(components(listed), nodes, lists, method)
-    reached = stage(_linked_vectors(nodes, lists, listed, found, method))
+    found, reached, recall = _audited_search(nodes, method)
     per_node = nodes.join(found, "id", "left").join(reached, "id", "left").where("count > 1 OR component IS NOT NULL")
     figures = "coalesce(linked, 0) + count - 1 AS n_links", "coalesce(component, id) AS component"
     linked = stage(per_node.selectExpr("group", "vector", "count", *figures))
     per_vector = lookup(comparable, linked, ["group", "vector"], ["vec_id"], counts=linked)
     every = vectors.select("vec_id").join(per_vector, "vec_id", "left")
     result = every.selectExpr("vec_id", "nvl(n_links, 0) AS n_links", "nvl(component, vec_id) AS component_id")
-    return keep(stage(result.withColumns({"kept": F.expr("vec_id = component_id"), "audited_recall": F.lit(recall)})))
+    verdicts = {"kept": F.expr("vec_id = component_id"), "audited_recall": F.lit(recall).cast("double")}
+    return keep(stage(result.withColumns(verdicts)))
 
 
-def neighbour_graph(nodes: DataFrame, method: Descent) -> tuple[DataFrame, float]:
-    """The neighbour lists of stored ``(id, group, vector)`` rows, and the recall of their links by the audit."""
+def _audited_search(nodes: DataFrame, method: Descent) -> tuple[DataFrame, DataFrame, float | None]:
+    """The components and the link counts of stored ``(id, group, vector, count)`` rows, and the counts' recall."""
     shards = max(shuffle_partitions(nodes), math.ceil(nodes.count() / SHARD_VECTORS))
-    truth = stage(_true_links(nodes, method))
+    truth = _audit(nodes, method)
     lists = small_frame(nodes.sparkSession, [], _LISTS)
     for forest in range(MAX_FORESTS):
         lists, links, _ = _merge(lists, _seed_offers(nodes, method, forest), method)
@@ -124,12 +127,14 @@ def neighbour_graph(nodes: DataFrame, method: Descent) -> tuple[DataFrame, float
             links_before, (lists, links, replaced) = links, _merge(lists, offers, method)
             if links == links_before and replaced <= SETTLED_SHARE:
                 break
-        share_found = F.expr(f"least(coalesce(links, 0) / least(true_links, {method.max_capacity}), 1D)")
-        recall = truth.join(lists, "id", "left").agg(F.coalesce(F.avg(share_found), F.lit(1.0))).first()[0]
-        if recall >= method.min_recall:
-            return lists, recall
+        listed = lists.selectExpr("id AS src", "explode(slice(neighbours, 1, links)) AS dst")
+        found = _bridged(components(listed), nodes, lists, method)
+        reached = stage(_linked_vectors(nodes, lists, listed, found, method))
+        recall = truth.join(reached, "id", "left").agg(F.expr("avg(coalesce(linked, 0) / true_links)")).first()[0]
+        if recall is None or recall >= method.min_recall:
+            return found, reached, recall
     log.warning("The audited recall is only %.3f; use more trees or larger leaves", recall)
-    return lists, recall
+    return found, reached, recall
 
 
 def _unit_vectors(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -248,10 +253,22 @@ def _merge(lists: DataFrame, offers: DataFrame, method: Descent) -> tuple[DataFr
     return merged, links or 0, replaced or 0.0
 
 
-def _true_links(nodes: DataFrame, method: Descent) -> DataFrame:
-    """``(id, true_links)`` of the audited vectors that have any, by brute force against all vectors."""
-    vectors = nodes.select("id", "group", "vector")
-    sample = vectors.orderBy(F.xxhash64("id")).limit(method.audit_size).toArrow()
+def _audit(nodes: DataFrame, method: Descent) -> DataFrame:
+    """``(id, true_links)`` of a random sample of the vectors that have links: at least ``audit_linked``, or all."""
+    waiting = drawn = nodes.select("id", "group", "vector", F.xxhash64("id").alias("draw"))
+    truth, size = [], method.audit_size
+    while len(sample := waiting.orderBy("draw").limit(size).toArrow()):
+        truth += _true_links(sample, nodes, method)
+        if len(truth) >= method.audit_linked or len(sample) < size:
+            break
+        # On a single bigint xxhash64 is a bijection, so no vector is skipped.
+        waiting = drawn.where(F.col("draw") > pc.max(sample["draw"]).as_py())
+        size = min(2 * size, AUDIT_PASS_VECTORS)
+    return small_frame(nodes.sparkSession, truth, "id bigint, true_links bigint")
+
+
+def _true_links(sample: pa.Table, nodes: DataFrame, method: Descent) -> list[Row]:
+    """``(id, true_links)`` of the sampled vectors that have any, by brute force against all others and their copies."""
     by_group = _by_value(sample, sample["group"])
     audited = nodes.sparkSession.sparkContext.broadcast(
         {group: (rows["id"].to_numpy(), _unit_vectors(rows["vector"])) for group, rows in by_group}
@@ -267,10 +284,12 @@ def _true_links(nodes: DataFrame, method: Descent) -> DataFrame:
                 for first in range(0, len(rows), SLICE_VECTORS):
                     some = rows[first : first + SLICE_VECTORS]
                     near = probes @ _unit_vectors(some["vector"]).T >= method.threshold
-                    links += (near & (ids[:, None] != some["id"].to_numpy())).sum(axis=1)
+                    links += (near & (ids[:, None] != some["id"].to_numpy())) @ some["count"].to_numpy()
                 yield pa.record_batch({"id": ids[links > 0], "links": links[links > 0]})
 
-    return vectors.mapInArrow(count, "id bigint, links bigint").groupBy("id").agg(F.sum("links").alias("true_links"))
+    truth = nodes.mapInArrow(count, "id bigint, links bigint").groupBy("id").agg(F.sum("links")).collect()
+    audited.destroy()
+    return truth
 
 
 def _bridged(found: DataFrame, nodes: DataFrame, lists: DataFrame, method: Descent) -> DataFrame:

@@ -80,6 +80,24 @@ def test_the_descent_finds_what_poor_trees_miss_and_the_audit_tells(frame, monke
     assert recall() < 0.6
 
 
+def test_the_audit_grows_until_it_sees_rare_links(frame, monkeypatch):
+    rows = clusters([*[2] * 12, *[1] * 600], spread=0.13)
+    true_links = {vec_id: count for vec_id, count, *_ in by_brute_force(rows) if count}
+    monkeypatch.setattr(neighbour_descent, "MAX_FORESTS", 1)
+    monkeypatch.setattr(neighbour_descent, "MAX_REFINEMENTS", 0)
+    result = near_duplicate_vectors(frame(rows, VECTORS), Descent(trees=1, leaf_size=2, audit_size=10))
+    found = by_key(result, "vec_id", "n_links", "audited_recall")
+    measured = np.mean([found[vec_id][0] / count for vec_id, count in true_links.items()])
+    assert 0 < measured < 1
+    assert found[0][1] == pytest.approx(measured)
+
+
+def test_without_links_there_is_no_recall(frame):
+    found = near_duplicate_vectors(frame([(1, [1.0, 0.0], 0), (2, [0.0, 1.0], 0)], VECTORS))
+    assert rows_of(found) == [(1, 0, 1, True, None), (2, 0, 2, True, None)]
+    assert dict(found.dtypes)["audited_recall"] == "double"
+
+
 def test_only_a_saturated_list_is_enlarged():
     cosines = {1: [0.99] * 3 + [0.5] * 30, 2: [0.99] * 4 + [0.5] * 30, 3: [0.99] * 9 + [0.5] * 30, 4: [0.99] * 40}
     owners = np.repeat(list(cosines), [len(offers) for offers in cosines.values()])
