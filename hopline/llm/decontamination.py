@@ -1,10 +1,13 @@
 """Finding benchmark items in a corpus, also where their numbers, names and units have been changed.
 
 Texts are turned into templates, in which such words are typed placeholders. Windows of the documents' templates are
-hash-joined with those of the benchmark. The words that fill the slots of a match must then correspond: where an item
-names one person twice, a copy does too, whereas a text that merely has the same shape need not.
+hash-joined with those of the benchmark. Only a window that is at least half literal starts a match, since any two
+lists of numbers look alike, but the match then runs on through denser slots for as long as the templates agree.
+The words that fill the slots of a match must correspond: where an item names one person twice, a copy does too,
+whereas a text that merely has the same shape need not.
 """
 
+import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -14,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopline.llm.arrays import hash_windows, matrix_to_lists, mix, ranges, text_chunks
+from hopline.llm.arrays import hash_windows, mix, offsets_of, ranges, text_chunks, to_lists
 from hopline.llm.frames import lookup, stage, text_bytes
 from hopline.llm.words import HashSet, Words
 from hopline.runtime.storage import keep, temporary_tables
@@ -59,13 +62,23 @@ class Template:
         symbols = np.where(self.kinds == LITERAL, self.values, self.kinds.astype(np.uint64))
         return hash_windows(symbols, width).view(np.int64) ^ self.view
 
-    def windows(self, ids: pa.Array, keys: np.ndarray, starts: np.ndarray, width: int) -> pa.RecordBatch:
-        """Rows for those of the windows at ``starts`` that lie in one text and are at least half literal."""
-        tokens = starts[:, None] + np.arange(width)
-        in_one_text = self.owners[starts] == self.owners[tokens[:, -1]]
-        tokens = tokens[in_one_text & (2 * np.count_nonzero(self.kinds[tokens], axis=1) <= width)]
-        starts, owners = tokens[:, 0], self.owners[tokens[:, 0]]
+    def windows(self, ids: pa.Array, keys: np.ndarray, starts: np.ndarray, width: int, reach: int) -> pa.RecordBatch:
+        """Rows for those of the windows at ``starts`` that lie in one text and are at least half literal.
+
+        Their ``kinds`` and ``values`` run on, by up to ``reach`` tokens a side, through the adjoining windows that are
+        mostly slots. The window itself starts after ``lead`` of them.
+        """
+        slots = offsets_of(self.kinds != LITERAL)
+        worded = 2 * (slots[width:] - slots[:-width]) <= width
+        starts = starts[worded[starts] & (self.owners[starts] == self.owners[starts + width - 1])]
+        owners = self.owners[starts]
         first, end = (np.searchsorted(self.owners, owners, side) for side in ("left", "right"))
+        stops = np.concatenate([[-1], np.flatnonzero(worded), [len(worded)]])
+        places = np.searchsorted(stops, starts)
+        lead = np.minimum(starts - np.maximum(stops[places - 1] + 1, first), reach)
+        trail = np.minimum(np.minimum(stops[places + 1] - 1, end - width) - starts, reach)
+        lengths = lead + width + trail
+        tokens = ranges(starts - lead, lengths)
         return pa.record_batch(
             {
                 "id": ids.take(owners),
@@ -73,8 +86,9 @@ class Template:
                 "view": np.full(len(starts), self.view),
                 "at": starts - first,
                 "length": end - first,
-                "kinds": matrix_to_lists(self.kinds[tokens]),
-                "values": matrix_to_lists(self.values[tokens].view(np.int64)),
+                "lead": lead,
+                "kinds": to_lists(self.kinds[tokens], lengths),
+                "values": to_lists(self.values[tokens].view(np.int64), lengths),
             }
         )
 
@@ -116,16 +130,18 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int =
     """
     items = stage(_windows(benchmark.select(F.col("item_id").alias("id"), text_bytes()).distinct(), window, None))
     known = documents.sparkSession.sparkContext.broadcast(_window_filter(items))
-    found = stage(_windows(spread(documents.select(F.col("doc_id").alias("id"), text_bytes())), window, known))
+    # No match runs further in a document than it can in some item.
+    reach = items.agg(F.max(F.size("kinds") - window)).first()[0] or 0
+    found = stage(_windows(spread(documents.select(F.col("doc_id").alias("id"), text_bytes())), window, known, reach))
     known.destroy()
 
-    in_documents = found.selectExpr("key", "id AS doc_id", "at AS doc_at", "values AS doc_values")
+    own = (f"{name} AS doc_{name}" for name in ("id", "at", "lead", "kinds", "values"))
+    in_documents = found.selectExpr("key", *own)
     in_items = items.withColumnsRenamed({"id": "item_id", "length": "item_tokens"})
     joined = lookup(in_documents, in_items, ["key"], ["doc_id", "doc_at"])
     # The windows of one occurrence lie on one diagonal; another occurrence may fill the slots differently.
     occurrence = ["doc_id", "item_id", "view", "diagonal", "item_tokens"]
-    aligned = joined.selectExpr("*", "doc_at - at AS diagonal", "posexplode(kinds) AS (i, kind)")
-    tokens = aligned.selectExpr(*occurrence, "at + i AS token", "kind", "values[i] AS old", "doc_values[i] AS new")
+    tokens = _matched_tokens(joined.withColumn("diagonal", F.expr("doc_at - at")), occurrence, window)
     filled = F.collect_set(F.when(F.col("kind") != LITERAL, F.struct("token", "kind", "old", "new")))
     gathered = tokens.groupBy(*occurrence).agg(F.collect_set("token").alias("tokens"), filled.alias("filled"))
 
@@ -178,7 +194,21 @@ def contamination(
     )
 
 
-def _windows(texts: DataFrame, width: int, known: Broadcast | None) -> DataFrame:
+def _matched_tokens(joined: DataFrame, columns: Sequence[str], width: int) -> DataFrame:
+    """A row for each ``token`` of two equal windows, and of their surroundings up to the first difference each way."""
+    there = "i + doc_lead - lead"
+    differs = f"kinds[i] <> doc_kinds[{there}] OR (kinds[i] = {LITERAL} AND values[i] <> doc_values[{there}])"
+    low, high = "greatest(lead - doc_lead, 0)", "least(size(kinds), size(doc_kinds) + lead - doc_lead) - 1"
+    compared = joined.withColumn("breaks", F.expr(f"filter(sequence({low}, {high}), i -> {differs})"))
+    first = f"coalesce(array_max(filter(breaks, i -> i < lead)) + 1, {low})"
+    last = f"coalesce(array_min(filter(breaks, i -> i >= lead + {width})) - 1, {high})"
+    aligned = compared.withColumn("span", F.expr(f"sequence({first}, {last})")).withColumn("i", F.explode("span"))
+    return aligned.selectExpr(
+        *columns, "at - lead + i AS token", "kinds[i] AS kind", "values[i] AS old", f"doc_values[{there}] AS new"
+    )
+
+
+def _windows(texts: DataFrame, width: int, known: Broadcast | None, reach: int = sys.maxsize) -> DataFrame:
     """The template windows of ``(id, text)`` rows: all of them, or those that pass the filter ``known``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,10 +217,11 @@ def _windows(texts: DataFrame, width: int, known: Broadcast | None) -> DataFrame
             for template in canonicaliser.templates(chunk["text"].to_pylist()):
                 keys = template.window_keys(width)
                 starts = np.arange(len(keys)) if known is None else _passing(keys, known.value)
-                yield template.windows(chunk["id"], keys, starts, width)
+                yield template.windows(chunk["id"], keys, starts, width, reach)
 
-    columns = "key bigint, view bigint, at bigint, length bigint, kinds array<tinyint>, values array<bigint>"
-    return texts.mapInArrow(cut, f"id {dict(texts.dtypes)['id']}, {columns}")
+    columns = "key bigint, view bigint, at bigint, length bigint, lead bigint"
+    tokens = "kinds array<tinyint>, values array<bigint>"
+    return texts.mapInArrow(cut, f"id {dict(texts.dtypes)['id']}, {columns}, {tokens}")
 
 
 def _window_filter(windows: DataFrame) -> np.ndarray:

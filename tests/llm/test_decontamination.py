@@ -46,6 +46,32 @@ def test_changed_parameters_are_caught_only_if_they_are_consistent(frame, as_if_
     }
 
 
+def test_a_match_runs_on_through_dense_slots(frame, as_if_huge):
+    def numbers(first: int, count: int = 9) -> str:
+        return ", ".join(str(first + 3 * n) for n in range(count))
+
+    # Benchmark items made up for the test.
+    mean, median = "What is the mean of {}?", "Take {} and give their median."
+    both = "Add up all of {} and then take away {} again."
+    items = [mean.format(numbers(12)), median.format(numbers(12)), both.format(numbers(12), numbers(12))]
+    texts = {
+        mean.format(numbers(50)): (0, 1.0, 9),
+        mean.format(numbers(50, 500)): (0, 1.0, 9),
+        median.format(numbers(50)): (1, 1.0, 9),
+        both.format(numbers(50), numbers(50)): (2, 1.0, 18),
+        both.format(numbers(50), numbers(51)): None,
+        mean.format(numbers(50, 7)): None,
+        mean.format(f"{numbers(50, 6)} or {numbers(80)}"): None,
+        median.format(numbers(50, 8)): None,
+        numbers(50, 30): None,
+    }
+    rows = [*texts, *(f"{prose(1, 9)}. {text} {prose(2, 9)}" for text in texts)]
+    found = contamination(frame(enumerate(rows), DOCUMENTS), frame(enumerate(items), ITEMS))
+    assert by_key(found, "doc_id", "item_id", "coverage", "changed_slots") == {
+        n: match or (None, 0.0, None) for n, match in enumerate([*texts.values()] * 2)
+    }
+
+
 def test_each_occurrence_may_fill_the_slots_its_own_way(frame):
     twice = f"{question('Carl', 'Dora', '3', 'cups')} {question('Dora', 'Erin', '4', 'tons')}"
     found = contamination(frame([(1, twice)], DOCUMENTS), frame([(7, ORIGINAL)], ITEMS))
