@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopline.llm.arrays import CHUNK_ROWS, changes, run_bounds, text_chunks, to_lists
-from hopline.llm.frames import stage, text_bytes
+from hopline.llm.frames import lookup, stage, text_bytes
 from hopline.llm.words import HashSet, Words
 from hopline.runtime.storage import temporary_tables
 from hopline.sources.tables import spread
@@ -102,7 +102,7 @@ def train_toxicity(
         raise ValueError("The prior is a share from 0 to 1")
     texts = documents.select("doc_id", text_bytes())
     ids = stage(confirmed.select("doc_id").distinct().join(documents.select("doc_id"), "doc_id", "left_semi"))
-    toxic = stage(texts.join(F.broadcast(_sample(ids, ids.count(), max_confirmed)), "doc_id", "left_semi"))
+    toxic = stage(lookup(texts, ids, ["doc_id"], ["text"], "left_semi"))
     toxic_count, total = toxic.count(), texts.count()
     if not toxic_count or not prior:
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -math.inf)

@@ -33,6 +33,14 @@ def test_unconfirmed_and_inflected_insults_are_found_anywhere_in_a_text(frame, c
     assert scores[500] == scores[501] == min(scores.values())
 
 
+def test_features_are_counted_in_all_confirmed_documents(frame, as_if_huge):
+    # Twenty insults made up for the test, each in five documents and too short to have stems.
+    rows = [(n, f"plain text zq{chr(ord('a') + n % 20)}" if n < 100 else "plain text") for n in range(1000)]
+    documents = frame(rows, DOCUMENTS)
+    model = train_toxicity(documents, documents.where("doc_id < 100"), prior=0.1, max_confirmed=10)
+    assert len(model.features) == 20
+
+
 def test_the_risk_on_clean_text_is_held_near_zero():
     # Each positive has a feature of its own that no unlabelled text has. Memorising them would give a risk of -0.3.
     positives = Examples.of(pa.array([[feature] for feature in range(20)]), np.ones(20))
