@@ -6,6 +6,7 @@ from hopline.operators import ordering
 from hopline.operators.embeddings import walks
 from hopline.operators.graph import adjacency
 from hopline.operators.graph.model import Graph
+from hopline.runtime.loops import Loop
 from hopline.runtime.storage import small_frame
 from hopline.session import build_session
 from tests import brute_force
@@ -63,3 +64,17 @@ def low_limits(spark, monkeypatch):
 def any_limits(request):
     if request.param == "low_limits":
         request.getfixturevalue("low_limits")
+
+
+@pytest.fixture
+def saved_rows(monkeypatch) -> list[int]:
+    """The number of rows in each checkpoint that a loop writes."""
+    counts, save = [], Loop.save
+
+    def save_and_count(loop: Loop, rows):
+        saved = save(loop, rows)
+        counts.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(Loop, "save", save_and_count)
+    return counts

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def utc(text: str) -> datetime:
@@ -78,3 +78,9 @@ def read_csv_rows(folder: Path) -> list[dict[str, str]]:
         with part.open(newline="", encoding="utf-8") as lines:
             records += csv.DictReader(lines)
     return records
+
+
+def live_shuffles(spark: SparkSession) -> set[str]:
+    """The ids of the shuffles whose files Spark still keeps."""
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    return set(tracker.shuffleStatuses().keySet().mkString(" ").split())

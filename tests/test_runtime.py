@@ -15,7 +15,7 @@ from hopline.runtime.loops import Loop
 from hopline.runtime.parallel import run_together
 from hopline.runtime.storage import shared_folder
 from tests import brute_force
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, live_shuffles, rows_of
 
 
 def session_without_checkpoint_folder(master: str, settings: dict) -> SimpleNamespace:
@@ -105,3 +105,14 @@ def test_an_attempt_keeps_its_log_and_its_error(spark, tmp_path):
     assert attempt(spark, "job", lambda: logging.getLogger("hopline.job").info("halfway"), str(tmp_path)).succeeded
     assert (tmp_path / "job.log").read_text() == "halfway\njob completed\n"
     assert (tmp_path / "job.error.log").read_text() == ""
+
+
+def test_a_checkpoint_frees_the_shuffles_of_all_steps_that_made_it(spark):
+    def regroup(state):
+        return state.selectExpr("id DIV 2 AS id").distinct()
+
+    before = live_shuffles(spark)
+    with Loop(spark, partitions=2) as loop:
+        saved = loop.save(loop.repeat(loop.enter(spark.range(16)), regroup, 3))
+        assert not live_shuffles(spark) - before
+        assert rows_of(saved) == [(0,), (1,)]
