@@ -3,6 +3,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from hopline.operators.graph.adjacency import Adjacency
 from hopline.operators.resilience.cascade import cascade_failure
 from hopline.operators.resilience.health import network_health
 from hopline.operators.resilience.removal import removal_curves
@@ -49,6 +50,20 @@ def test_health_is_estimated_closely_from_a_sample(graph_of):
     assert estimate == pytest.approx(true_health(brute_force.neighbours(pairs)), abs=0.01)
 
 
+def test_health_is_searched_without_a_row_for_every_node(graph_of, monkeypatch):
+    held, gather = [], Adjacency.gather
+
+    def counting(links, state, *arguments, **columns):
+        if "lane" in state.columns:
+            held.append(state.count())
+        return gather(links, state, *arguments, **columns)
+
+    monkeypatch.setattr(Adjacency, "gather", counting)
+    couples = graph_of([(node, node + 1) for node in range(0, 100, 2)])
+    assert_rows(network_health(couples, sources=1), [(100, 2, 1 / 99, 1.0, 0.0)])
+    assert max(held) == 2
+
+
 @pytest.mark.parametrize("cumulative", [True, False])
 def test_cascades_pass_through_sharded_hubs(village, low_limits, cumulative):
     found = cascade_failure(village, initial_share=0.4, max_rounds=3, cumulative=cumulative)
