@@ -110,6 +110,14 @@ def test_closeness_adds_up_over_lanes_and_waves(graph_of, spark, monkeypatch):
     assert_rows(centrality.closeness(graph_of(pairs), 0.75), [(node, *values) for node, values in expected.items()])
 
 
+def test_closeness_stores_a_row_per_node_only_for_its_sums(graph_of, saved_rows):
+    pairs = [(0, leaf) for leaf in range(1, 100)]
+    star = brute_force.neighbours(pairs)
+    expected = brute_force.closeness(star, list(star))
+    assert_rows(centrality.closeness(graph_of(pairs), 1.0), [(node, *values) for node, values in expected.items()])
+    assert len(saved_rows) > 1 and max(saved_rows[:-1]) < 10 and saved_rows[-1] == 100
+
+
 @pytest.mark.parametrize(("max_iterations", "tolerance"), [(100, 0.01), (14, 1e-6)])
 def test_eigenvector_centrality_stops_at_the_right_iteration(village, max_iterations, tolerance):
     found = centrality.eigenvector_centrality(village, max_iterations, tolerance)
